@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakecurate.operators import access, clusters, gold, history, sketches
+from lakecurate.operators import access, cleanse, clusters, gold, history, sketches
+from lakecurate.plans import jobs
+from lakecurate.session import fresh_path
 from lakecurate.plans.tables import REFERENCE_DATE, changes, policy_columns, policy_rows, snapshot, versions
 
 GOLD_VIEW = "gold_clientes"
@@ -60,3 +65,42 @@ def duplicate_customer_clusters(spark: SparkSession, tables_dir: str) -> DataFra
 def current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current row per customer of the raw history (used by role views of Silver)."""
     return history.latest_per_key(versions(spark, tables_dir))
+
+
+def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold view and metrics rebuilt from the current Silver state, replacing the
+    previous Gold; returns the metrics table as stored."""
+    state = gold.curate_state(gold.current_state_with_versions(snapshot(spark, tables_dir), changes(spark, tables_dir)))
+    root = fresh_path(spark, "gold")
+    jobs.gold_refresh(state, f"{root}/{GOLD_VIEW}", f"{root}/{GOLD_METRICS}", REFERENCE_DATE)
+    return spark.read.parquet(f"{root}/{GOLD_METRICS}")
+
+
+def role_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every role's views of Bronze, Silver and Gold; returns one row per
+    published view with its row count and columns."""
+    raw = versions(spark, tables_dir)
+    bronze_rows = cleanse.bronze(raw, REFERENCE_DATE)
+    view = gold_customer_view(spark, tables_dir)
+    tables = {
+        "bronze_clientes": bronze_rows,
+        "silver_clientes": jobs.silver(bronze_rows),
+        GOLD_VIEW: view,
+        GOLD_METRICS: gold.gold_metrics(view),
+    }
+    published = jobs.publish_role_views(
+        tables, policy_columns(spark, tables_dir), policy_rows(spark, tables_dir), fresh_path(spark, "role_views")
+    )
+    parts = []
+    for role, table, path in published:
+        stored = spark.read.parquet(path)
+        parts.append(
+            stored.agg(F.count(F.lit(1)).alias("num_linhas")).select(
+                F.lit(role).alias("perfil"),
+                F.lit(table).alias("tabela"),
+                "num_linhas",
+                F.lit(len(stored.columns)).alias("num_colunas"),
+                F.array(*[F.lit(c) for c in stored.columns]).alias("colunas"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

@@ -1,0 +1,71 @@
+"""Versioned folders for state kept across micro-batches.
+
+Batch ``n`` of a streaming job reads the newest complete version written by
+an earlier batch and writes ``<root>/v=<n>``, so it never overwrites the data
+it reads.  A batch that is replayed after a failure rewrites its own folder
+from the same inputs, which makes the update idempotent; a version counts as
+complete once Spark's ``_SUCCESS`` marker is in it.  All listing goes through
+the Hadoop file system of the path, so any shared storage works.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+class VersionedFolder:
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
+
+    def _fs(self):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/{_PREFIX}{version:012d}"
+
+    def complete_versions(self) -> list[int]:
+        fs, Path = self._fs()
+        root = Path(self.root)
+        if not fs.exists(root):
+            return []
+        versions = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_PREFIX):
+                if fs.exists(Path(status.getPath(), "_SUCCESS")):
+                    versions.append(int(name[len(_PREFIX):]))
+        return sorted(versions)
+
+    def latest_before(self, version: int | None = None) -> int | None:
+        done = [v for v in self.complete_versions() if version is None or v < version]
+        return done[-1] if done else None
+
+    def read(self, version: int, schema=None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(version))
+
+    def write(self, df: DataFrame, version: int) -> str:
+        """Write ``df`` as ``version`` (replacing a partial write of the same
+        version), then drop older versions this object wrote itself."""
+        target = self.path(version)
+        df.write.mode("overwrite").parquet(target)
+        self._written.append(version)
+        self._prune()
+        return target
+
+    def _prune(self) -> None:
+        written = sorted(set(self._written))
+        stale = written[: max(0, len(written) - self.keep)]
+        if not stale:
+            return
+        fs, Path = self._fs()
+        for version in stale:
+            fs.delete(Path(self.path(version)), True)
+        self._written = [v for v in self._written if v not in stale]
