@@ -3,15 +3,17 @@
 Semantics shared by every operator:
 
 * an *event* is identified by ``change_seq``; copies sharing it (re-deliveries
-  in a later landing file, rows repeated inside one file) are one event and
-  carry the same content;
+  in a later landing file, rows repeated inside one file) are one event.  They
+  agree on the event's identity (op, commit time, key); where a re-delivered
+  row image differs, the first-landed copy (earliest ``ingest_ts``, then file
+  name) is the event's image;
 * a *key* is ``(source_table, cod_cliente)``;
 * events of a key are totally ordered by ``(commit_ts, change_seq)``; landing
   time (``ingest_ts``) and landing file never decide order;
 * the greatest event of a key wins; a winning ``D`` is a tombstone, so an
   older update that lands late can never revive a deleted key.
 
-Because the order is total and copies are identical, "greatest event per key"
+Because the order is total and copies resolve to their first landing, "greatest event per key"
 gives the same answer for any split of the log into batches, any batch order
 and any replay -- the merge is a pure function of the set of events.
 
@@ -36,8 +38,13 @@ from lakecurate.operators.history import latest_per_key, top_n
 EVENT_COLUMNS = [S.CHANGE_SEQ, S.OP, S.COMMIT_TS, S.SOURCE_TABLE, S.KEY]
 
 
-def snapshot_events(snapshot: DataFrame) -> DataFrame:
+def snapshot_events(snapshot: DataFrame, with_landing: bool = False) -> DataFrame:
     """A full load as events: every row an insert at ``snapshot_ts`` with ``change_seq`` 0."""
+    landing = (
+        [F.col(S.SNAPSHOT_TS).alias(S.INGEST_TS), F.lit(None).cast("string").alias(S.LANDING_FILE)]
+        if with_landing
+        else []
+    )
     return snapshot.select(
         F.lit(0).cast("bigint").alias(S.CHANGE_SEQ),
         F.lit(S.OP_INSERT).alias(S.OP),
@@ -45,31 +52,47 @@ def snapshot_events(snapshot: DataFrame) -> DataFrame:
         S.SOURCE_TABLE,
         S.KEY,
         *S.IMAGE_COLUMNS,
+        *landing,
     )
 
 
+LANDING_COLUMNS = [S.INGEST_TS, S.LANDING_FILE]
+
+
 def log_events(cdc: DataFrame) -> DataFrame:
-    """The columns of the log that define an event and its row image."""
-    return cdc.select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS)
+    """The columns of the log that define an event, its row image and its landing."""
+    return cdc.select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS, *LANDING_COLUMNS)
 
 
 def dedupe_events(cdc: DataFrame, with_image: bool = True) -> DataFrame:
     """One row per ``change_seq`` with its first landing and number of deliveries.
 
-    Copies agree on every event column, so grouping on them is grouping on
-    ``change_seq``; the aggregation buffers are fixed-width (a minimum and a
-    count), so Spark runs it as a hash aggregate with a map-side partial step.
+    Copies agree on the event columns, so grouping on them is grouping on
+    ``change_seq``.  Without the image the buffers are fixed-width (a minimum
+    and a count) and Spark runs a hash aggregate with a map-side partial step;
+    with it, the image of the first-landed copy is kept by a minimum over
+    (ingest_ts, file, image).
     """
-    group = EVENT_COLUMNS + (S.IMAGE_COLUMNS if with_image else [])
-    return cdc.groupBy(*group).agg(
-        F.min(S.INGEST_TS).alias("first_ingest_ts"),
-        F.count(F.lit(1)).alias("num_entregas"),
+    deliveries = F.count(F.lit(1)).alias("num_entregas")
+    if not with_image:
+        return cdc.groupBy(*EVENT_COLUMNS).agg(F.min(S.INGEST_TS).alias("first_ingest_ts"), deliveries)
+    first = F.min(F.struct(*LANDING_COLUMNS, *S.IMAGE_COLUMNS)).alias("__first")
+    grouped = cdc.groupBy(*EVENT_COLUMNS).agg(first, deliveries)
+    return grouped.select(
+        *EVENT_COLUMNS,
+        *[F.col(f"__first.{c}").alias(c) for c in S.IMAGE_COLUMNS],
+        F.col(f"__first.{S.INGEST_TS}").alias("first_ingest_ts"),
+        "num_entregas",
     )
 
 
 def greatest_event_per_key(events: DataFrame, keys: Sequence[str] = tuple(S.CDC_KEY)) -> DataFrame:
-    """The greatest event of every key by ``(commit_ts, change_seq)``, deletes included."""
-    return latest_per_key(events, keys, [S.COMMIT_TS, S.CHANGE_SEQ], tiebreak=[])
+    """The greatest event of every key by ``(commit_ts, change_seq)``, deletes included.
+
+    Among copies of the winning event the first-landed one is kept.
+    """
+    landing = [c for c in LANDING_COLUMNS if c in events.columns]
+    return latest_per_key(events, keys, [S.COMMIT_TS, S.CHANGE_SEQ], tiebreak=landing)
 
 
 def consolidate(cdc: DataFrame) -> DataFrame:
@@ -94,7 +117,7 @@ def merge_events(snapshot: DataFrame | None, cdc: DataFrame, at: dt.datetime | N
     """All events of a full load followed by its change log, up to ``at`` if given."""
     events = log_events(cdc)
     if snapshot is not None:
-        events = snapshot_events(snapshot).unionByName(events)
+        events = snapshot_events(snapshot, with_landing=True).unionByName(events)
     if at is not None:
         events = events.where(F.col(S.COMMIT_TS) <= utc_instant(at))
     return events
@@ -117,7 +140,7 @@ def apply_changes(state_events: DataFrame, changes: DataFrame) -> DataFrame:
     ``change_seq``, key and image); the result has the same shape.  Applying
     the same changes twice, or in any split, gives the same state.
     """
-    cols = EVENT_COLUMNS + S.IMAGE_COLUMNS
+    cols = EVENT_COLUMNS + S.IMAGE_COLUMNS + LANDING_COLUMNS
     return greatest_event_per_key(state_events.select(*cols).unionByName(changes.select(*cols)))
 
 

@@ -43,7 +43,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField(S.CHANGE_SEQ, T.LongType()),
     ]
     + [f for f in S.CUSTOMER_SCHEMA.fields if f.name in S.IMAGE_COLUMNS]
-    + [T.StructField("num_eventos", T.LongType())]
+    + [T.StructField("first_ingest_ts", T.TimestampType()), T.StructField("num_eventos", T.LongType())]
 )
 STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
 
@@ -80,7 +80,11 @@ def fold_into_state(previous: DataFrame, events: DataFrame) -> DataFrame:
     aggregation keeps a hot key cheap.
     """
     rows = previous.select(*STATE_COLUMNS).unionByName(events.select(*STATE_COLUMNS))
-    winner = F.max(F.struct(S.COMMIT_TS, S.CHANGE_SEQ, S.OP, *S.IMAGE_COLUMNS)).alias("__w")
+    # Among copies of one event the earlier landing ranks higher.
+    earlier = F.negative(F.unix_micros("first_ingest_ts")).alias("__earlier")
+    winner = F.max(
+        F.struct(S.COMMIT_TS, S.CHANGE_SEQ, earlier, S.OP, *S.IMAGE_COLUMNS, "first_ingest_ts")
+    ).alias("__w")
     merged = rows.groupBy(*S.CDC_KEY).agg(F.sum("num_eventos").cast("bigint").alias("num_eventos"), winner)
     return merged.select(
         *S.CDC_KEY,
@@ -88,6 +92,7 @@ def fold_into_state(previous: DataFrame, events: DataFrame) -> DataFrame:
         F.col(f"__w.{S.COMMIT_TS}").alias(S.COMMIT_TS),
         F.col(f"__w.{S.CHANGE_SEQ}").alias(S.CHANGE_SEQ),
         *[F.col(f"__w.{c}").alias(c) for c in S.IMAGE_COLUMNS],
+        F.col("__w.first_ingest_ts").alias("first_ingest_ts"),
         "num_eventos",
     )
 
@@ -96,7 +101,9 @@ def initial_state(spark: SparkSession, snapshot: DataFrame | None) -> DataFrame:
     """The state before any change file: the full load as insert events, or empty."""
     if snapshot is None:
         return spark.createDataFrame([], STATE_SCHEMA)
-    events = snapshot_events(snapshot).withColumn("num_eventos", F.lit(1).cast("bigint"))
+    events = snapshot_events(snapshot).withColumns(
+        {"first_ingest_ts": F.col(S.COMMIT_TS), "num_eventos": F.lit(1).cast("bigint")}
+    )
     return events.select(*STATE_COLUMNS)
 
 
@@ -126,7 +133,7 @@ class StateUpdater:
         return self.state.read(version, STATE_SCHEMA)
 
     def new_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        events = dedupe_events(batch).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS)
+        events = dedupe_events(batch).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS, "first_ingest_ts")
         if not self.count_events:
             return events.withColumn("num_eventos", F.lit(0).cast("bigint"))
         # Keep only events no earlier batch applied, and record them in the
