@@ -6,10 +6,17 @@ the countries whose rows it may see (``*`` for every country).  Everything not
 listed is denied.  The view filters rows first and drops columns after, so a
 restricted column can still restrict rows.  This shapes data for consumers; it
 is not a security boundary.
+
+The policy is configuration, not data: it is read once to the driver (its
+size is checked) and turned into a projection and a literal ``IN`` filter
+that Spark pushes down to the Parquet scan.  A scope too long for a literal
+list is applied as a semi join instead.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,39 +24,71 @@ from lakecurate import schema as S
 
 ALL_COUNTRIES = "*"
 
-# Largest country list turned into an IN-list literal; a longer one is applied
-# as a semi join, so the plan never embeds an unbounded literal.
+# Largest policy read to the driver; a larger one is refused.
+MAX_POLICY_ROWS = 1_000_000
+# Largest country list turned into an IN-list literal.
 MAX_LITERAL_SCOPE = 10_000
 
 
-def allowed_columns(df: DataFrame, policy_columns: DataFrame, role: str, table: str) -> list[str]:
-    """Columns of ``df`` granted to ``role`` on ``table``, once each, in ``df`` order.
-
-    The grant list of one (role, table) is bounded by the table's width, so it
-    is read to the driver to build the projection.
-    """
-    granted = {
-        r[0]
-        for r in policy_columns.where((F.col("perfil") == role) & (F.col("tabela") == table))
-        .select("coluna")
-        .distinct()
-        .limit(len(df.columns) + 1_000)
-        .collect()
-    }
-    return [c for c in df.columns if c in granted]
-
-
-def restrict_rows(df: DataFrame, policy_rows: DataFrame, role: str, country: str = S.COUNTRY) -> DataFrame:
-    """Rows whose ``country`` equals one of the role's countries exactly; none
-    if the role has no scope; all if its scope holds ``*``."""
-    scope = policy_rows.where(F.col("perfil") == role).select(F.col(S.COUNTRY).alias("__country")).distinct()
-    listed = [r[0] for r in scope.limit(MAX_LITERAL_SCOPE + 1).collect()]
-    if ALL_COUNTRIES in listed:
-        return df
-    if len(listed) <= MAX_LITERAL_SCOPE:
-        # A literal IN list is pushed down to the Parquet scan as a filter.
-        return df.where(F.col(country).isin(*listed)) if listed else df.where(F.lit(False))
-    return df.join(scope, df[country] == scope["__country"], "left_semi")
+@dataclass
+class Policy:
+    """Grants per (role, table) and country scope per role."""
+
+    columns: dict[tuple[str, str], set[str]] = field(default_factory=dict)
+    countries: dict[str, set[str]] = field(default_factory=dict)
+    rows_source: DataFrame | None = None
+
+    @classmethod
+    def load(cls, policy_columns: DataFrame, policy_rows: DataFrame) -> Policy:
+        grants = policy_columns.select("perfil", "tabela", "coluna").distinct().limit(MAX_POLICY_ROWS + 1).collect()
+        scopes = policy_rows.select("perfil", S.COUNTRY).distinct().limit(MAX_POLICY_ROWS + 1).collect()
+        if len(grants) > MAX_POLICY_ROWS or len(scopes) > MAX_POLICY_ROWS:
+            raise ValueError(f"access policy larger than {MAX_POLICY_ROWS} rows")
+        policy = cls(rows_source=policy_rows)
+        for role, table, column in grants:
+            policy.columns.setdefault((role, table), set()).add(column)
+        for role, country in scopes:
+            policy.countries.setdefault(role, set()).add(country)
+        return policy
+
+    def roles(self) -> list[str]:
+        return sorted({role for role, _ in self.columns})
+
+    def tables_of(self, role: str) -> list[str]:
+        return sorted(table for r, table in self.columns if r == role)
+
+    def allowed_columns(self, df: DataFrame, role: str, table: str) -> list[str]:
+        granted = self.columns.get((role, table), set())
+        return [c for c in df.columns if c in granted]
+
+    def sees_everything(self, role: str) -> bool:
+        return ALL_COUNTRIES in self.countries.get(role, set())
+
+    def restrict_rows(self, df: DataFrame, role: str, country: str = S.COUNTRY) -> DataFrame:
+        """Rows whose ``country`` equals one of the role's countries exactly;
+        none without a scope; all with ``*``.  NULL never matches."""
+        if self.sees_everything(role):
+            return df
+        listed = sorted(self.countries.get(role, set()))
+        if not listed:
+            return df.where(F.lit(False))
+        if len(listed) <= MAX_LITERAL_SCOPE:
+            return df.where(F.col(country).isin(*listed))
+        scope = self.rows_source.where(F.col("perfil") == role).select(F.col(S.COUNTRY).alias("__country"))
+        return df.join(scope.distinct(), df[country] == F.col("__country"), "left_semi")
+
+    def view(self, df: DataFrame, table: str, role: str, country: str = S.COUNTRY) -> DataFrame:
+        """``role``'s view of ``table``: its rows, then only its columns."""
+        columns = self.allowed_columns(df, role, table)
+        if not columns:
+            return df.where(F.lit(False)).select()
+        if country in df.columns:
+            df = self.restrict_rows(df, role, country)
+        elif not self.sees_everything(role):
+            # A table without the scope column (e.g. fully aggregated) is shown
+            # only to roles whose scope is every country.
+            df = df.where(F.lit(False))
+        return df.select(*columns)
 
 
 def role_view(
@@ -60,29 +99,5 @@ def role_view(
     role: str,
     country: str = S.COUNTRY,
 ) -> DataFrame:
-    """``role``'s view of ``table``: its rows, then only its columns.
-
-    A role with no grant on the table, or no country scope, gets no rows.
-    """
-    columns = allowed_columns(df, policy_columns, role, table)
-    if not columns:
-        return df.where(F.lit(False)).select()
-    if country in df.columns:
-        df = restrict_rows(df, policy_rows, role, country)
-    else:
-        # A table without the scope column (e.g. a fully aggregated one) is
-        # shown whole only to roles whose scope is every country.
-        has_all = policy_rows.where((F.col("perfil") == role) & (F.col(S.COUNTRY) == ALL_COUNTRIES)).limit(1).count()
-        df = df if has_all else df.where(F.lit(False))
-    return df.select(*columns)
-
-
-def roles(policy_columns: DataFrame) -> list[str]:
-    """Every role named by the policy (a small, fixed list)."""
-    return sorted(r[0] for r in policy_columns.select("perfil").distinct().collect())
-
-
-def tables_of(policy_columns: DataFrame, role: str) -> list[str]:
-    return sorted(
-        r[0] for r in policy_columns.where(F.col("perfil") == role).select("tabela").distinct().collect()
-    )
+    """``role``'s view of ``table`` under the policy tables (deny by default)."""
+    return Policy.load(policy_columns, policy_rows).view(df, table, role, country)

@@ -79,28 +79,33 @@ def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def role_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every role's views of Bronze, Silver and Gold; returns one row per
     published view with its row count and columns."""
-    raw = versions(spark, tables_dir)
-    bronze_rows = cleanse.bronze(raw, REFERENCE_DATE)
-    view = gold_customer_view(spark, tables_dir)
-    tables = {
+    root = fresh_path(spark, "role_views")
+    bronze_rows = cleanse.bronze(versions(spark, tables_dir), REFERENCE_DATE)
+    # Each layer is computed and stored once; every role's view then scans the
+    # stored table with its own filter and projection.
+    layers = {
         "bronze_clientes": bronze_rows,
         "silver_clientes": jobs.silver(bronze_rows),
-        GOLD_VIEW: view,
-        GOLD_METRICS: gold.gold_metrics(view),
+        GOLD_VIEW: gold_customer_view(spark, tables_dir),
     }
+    for name, df in layers.items():
+        df.write.parquet(f"{root}/lake/{name}")
+    stored = {name: spark.read.parquet(f"{root}/lake/{name}") for name in layers}
+    gold.gold_metrics(stored[GOLD_VIEW]).write.parquet(f"{root}/lake/{GOLD_METRICS}")
+    stored[GOLD_METRICS] = spark.read.parquet(f"{root}/lake/{GOLD_METRICS}")
     published = jobs.publish_role_views(
-        tables, policy_columns(spark, tables_dir), policy_rows(spark, tables_dir), fresh_path(spark, "role_views")
+        stored, policy_columns(spark, tables_dir), policy_rows(spark, tables_dir), f"{root}/views"
     )
     parts = []
     for role, table, path in published:
-        stored = spark.read.parquet(path)
+        view = spark.read.parquet(path)
         parts.append(
-            stored.agg(F.count(F.lit(1)).alias("num_linhas")).select(
+            view.agg(F.count(F.lit(1)).alias("num_linhas")).select(
                 F.lit(role).alias("perfil"),
                 F.lit(table).alias("tabela"),
                 "num_linhas",
-                F.lit(len(stored.columns)).alias("num_colunas"),
-                F.array(*[F.lit(c) for c in stored.columns]).alias("colunas"),
+                F.lit(len(view.columns)).alias("num_colunas"),
+                F.array(*[F.lit(c) for c in view.columns]).alias("colunas"),
             )
         )
     return reduce(DataFrame.unionByName, parts)

@@ -118,7 +118,7 @@ def snapshot_load_job(sources: Mapping[str, DataFrame] | DataFrame, bronze_path:
     The write replaces the partitions it holds, so repeating the load for the
     same instant replaces rather than duplicates.
     """
-    overwrite_partitions(snapshot_bronze_rows(sources), bronze_path, LANDING_PARTITIONS)
+    overwrite_partitions(snapshot_bronze_rows(sources), bronze_path, LANDING_PARTITIONS, cluster_by=[S.KEY])
 
 
 def land_changes(changes: DataFrame, bronze_path: str) -> None:
@@ -128,7 +128,7 @@ def land_changes(changes: DataFrame, bronze_path: str) -> None:
     full change history.  Appending never rewrites an earlier partition.
     """
     landed = changes.withColumn("dt_particao", yyyymmdd(utc_date(S.INGEST_TS)))
-    append_partitioned(landed, bronze_path, LANDING_PARTITIONS)
+    append_partitioned(landed, bronze_path, LANDING_PARTITIONS, cluster_by=[S.CHANGE_SEQ])
 
 
 # Gold and role views -----------------------------------------------------------
@@ -160,12 +160,13 @@ def publish_role_views(
     Returns the (role, table, path) of each published view; a table a role is
     not granted is never written for it.
     """
+    policy = access.Policy.load(policy_columns, policy_rows)
     published = []
-    for role in access.roles(policy_columns):
-        for table in access.tables_of(policy_columns, role):
+    for role in policy.roles():
+        for table in policy.tables_of(role):
             if table not in tables:
                 continue
-            view = access.role_view(tables[table], table, policy_columns, policy_rows, role)
+            view = policy.view(tables[table], table, role)
             path = f"{out_root}/{role}/{table}"
             view.write.mode("overwrite").parquet(path)
             published.append((role, table, path))

@@ -70,18 +70,19 @@ def parse_csv_lines(
     return data.select(parse_csv_line(line, schema).alias("__r")).select("__r.*")
 
 
-def _split_fields(line: str | Column) -> Column:
-    """The raw text fields of a line, split as the CSV parser does (quotes honoured)."""
+def field_count(line: str | Column) -> Column:
+    """Number of fields of a CSV line: commas outside double-quoted sections, plus one.
+
+    Quoted sections (escaped quotes ``""`` pair up on their own) are removed
+    first, so commas inside quoted values do not count.  Linear in the line.
+    """
     column = F.col(line) if isinstance(line, str) else line
-    # Commas outside double quotes separate fields.
-    parts = F.split(column, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
-    # Remove enclosing quotes and undouble escaped quotes inside a quoted field.
-    return F.transform(
-        parts,
-        lambda p: F.when(
-            p.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(p, r'^"(.*)"$', 1), '""', '"')
-        ).otherwise(p),
-    )
+    unquoted = F.regexp_replace(column, '"[^"]*"', "")
+    return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
+
+
+def _as_text(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
 def csv_reject_report(
@@ -97,31 +98,27 @@ def csv_reject_report(
     parser the load uses, so the report and the load never disagree.  String
     fields never fail; fields beyond the declared ones are not checked.
     """
-    names = [f.name for f in schema.fields]
+    width = len(schema.fields)
     typed = [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
     data = lines.where(F.col(line_number) > 1)
     parsed = data.select(
         file,
         line_number,
         line,
-        _split_fields(line).alias("__raw"),
+        field_count(line).alias("num_campos"),
+        parse_csv_line(line, _as_text(schema)).alias("__raw"),
         parse_csv_line(line, schema).alias("__typed"),
     )
-    failed = F.array(
-        *[
-            F.when(
-                (F.coalesce(F.get(F.col("__raw"), names.index(c)), F.lit("")) != "")
-                & F.col(f"__typed.{c}").isNull(),
-                F.lit(c),
-            )
-            for c in typed
-        ]
-    )
+    # The text parse gives NULL for an empty or missing field (and "" for a
+    # quoted empty one), so a field fails when its text is non-empty but its
+    # typed value is NULL.
+    present = lambda c: F.coalesce(F.col(f"__raw.{c}"), F.lit("")) != ""
+    failed = F.array(*[F.when(present(c) & F.col(f"__typed.{c}").isNull(), F.lit(c)) for c in typed])
     report = parsed.select(
         file,
         line_number,
         line,
-        F.size("__raw").cast("int").alias("num_campos"),
+        "num_campos",
         F.filter(failed, lambda x: x.isNotNull()).alias("campos_invalidos"),
     )
-    return report.where((F.col("num_campos") != len(names)) | (F.size("campos_invalidos") > 0))
+    return report.where((F.col("num_campos") != width) | (F.size("campos_invalidos") > 0))

@@ -16,24 +16,48 @@ from pyspark.sql import types as T
 from lakecurate.schema import CURATED_SCHEMA, RUN_DATE
 
 
-def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = (RUN_DATE,)) -> None:
+def _clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """Range-partition rows on (partition columns, ``cluster_by``) before a write.
+
+    Each task then holds a contiguous, evenly sized slice: it writes few
+    partition folders, and a partition value with very many rows is still
+    spread over several tasks.
+    """
+    if not cluster_by:
+        return df
+    return df.repartitionByRange(*partition_by, *cluster_by)
+
+
+def append_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (RUN_DATE,),
+    cluster_by: Sequence[str] = (),
+) -> None:
     """Append ``df`` under its partition folders; earlier data is never replaced.
 
-    No shuffle is added: each task writes one file per partition value it
-    holds, so a run-date column that is constant within a run gives one file
-    per task.
+    Without ``cluster_by`` no shuffle is added: each task writes one file per
+    partition value it holds, which suits a run-date column that is constant
+    within a run.  With many partition values per run, ``cluster_by`` bounds
+    the number of files by range-partitioning first.
     """
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    _clustered(df, partition_by, cluster_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (RUN_DATE,)) -> None:
+def overwrite_partitions(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (RUN_DATE,),
+    cluster_by: Sequence[str] = (),
+) -> None:
     """Replace only the partitions present in ``df``; other partitions stay intact.
 
     Uses dynamic partition overwrite, so a re-run of one day replaces that
     day and nothing else (a static overwrite would wipe the whole folder).
     """
     (
-        df.write.mode("overwrite")
+        _clustered(df, partition_by, cluster_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
