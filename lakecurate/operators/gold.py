@@ -2,9 +2,11 @@
 
 The view is built from the current source state (full load + change log):
 one row per live key with its number of versions, age and quality score.
-Versions are counted and the winning event is chosen in the same grouped
-aggregation, so the view costs one shuffle on ``change_seq`` (to count each
-event once) and one on the key, with map-side partial aggregation in both.
+Only the winning event of a key needs its row image, so the image-carrying
+side is ``row_number() == 1`` per key (each map task forwards at most one row
+per key), while versions are counted from the narrow event columns (hash
+aggregation on ``change_seq``, then per key).  Both results are partitioned
+by the key, so their join needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakecurate import schema as S
 from lakecurate.functions.columns import age_in_years, keep_if_shaped
-from lakecurate.operators.cdc import EVENT_COLUMNS, dedupe_events, snapshot_events
+from lakecurate.operators.cdc import dedupe_events, greatest_event_per_key, live_rows, merge_events
 from lakecurate.operators.quality import SCORE, customer_rules, score_of, add_flags
 
 VIEW_COLUMNS = [
@@ -44,16 +46,13 @@ def current_state_with_versions(snapshot: DataFrame | None, cdc: DataFrame) -> D
     ``num_atualizacoes`` counts the key's distinct log events plus one for its
     full-load row.  The winner is the greatest (commit_ts, change_seq).
     """
-    events = dedupe_events(cdc).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS)
+    winners = live_rows(greatest_event_per_key(merge_events(snapshot, cdc)))
+    keys = dedupe_events(cdc, with_image=False).select(*S.CDC_KEY)
     if snapshot is not None:
-        events = snapshot_events(snapshot).unionByName(events)
-    winner = F.max(F.struct(S.COMMIT_TS, S.CHANGE_SEQ, S.OP, *S.IMAGE_COLUMNS)).alias("__w")
-    per_key = events.groupBy(*S.CDC_KEY).agg(F.count(F.lit(1)).alias("num_atualizacoes"), winner)
-    return per_key.where(F.col("__w.op") != S.OP_DELETE).select(
-        *S.CDC_KEY,
-        *[F.col(f"__w.{c}").alias(c) for c in S.IMAGE_COLUMNS],
-        F.col("__w.commit_ts").alias("last_commit_ts"),
-        "num_atualizacoes",
+        keys = keys.unionByName(snapshot.select(*S.CDC_KEY))
+    versions = keys.groupBy(*S.CDC_KEY).agg(F.count(F.lit(1)).alias("num_atualizacoes"))
+    return winners.join(versions, S.CDC_KEY, "inner").select(
+        *S.CDC_KEY, *S.IMAGE_COLUMNS, "last_commit_ts", "num_atualizacoes"
     )
 
 
