@@ -241,3 +241,50 @@ def replay_free(cdc: DataFrame) -> DataFrame:
     return dedupe_events(cdc).select(
         S.CHANGE_SEQ, S.OP, S.COMMIT_TS, S.SOURCE_TABLE, S.KEY, *S.IMAGE_COLUMNS, "first_ingest_ts", "num_entregas"
     )
+
+
+ABSENT, LIVE, DELETED = "ausente", "vivo", "removido"
+
+
+def prior_states(snapshot: DataFrame | None, cdc: DataFrame) -> DataFrame:
+    """Every log event with the state of its key just before it: absent, live or deleted.
+
+    The state before an event is set by the key's previous event in
+    (commit_ts, change_seq) order, the full load counting as inserts.  The
+    previous event is found in two bounded pieces, as for late arrivals:
+    within the event's (key, commit day) group, else the last event of the
+    key's latest earlier day, taken from a (key, day) table.
+    """
+    keys = list(S.CDC_KEY)
+    events = dedupe_events(cdc, with_image=False).select(*EVENT_COLUMNS)
+    if snapshot is not None:
+        events = snapshot_events(snapshot).select(*EVENT_COLUMNS).unionByName(events)
+    events = events.withColumn("__day", utc_date(S.COMMIT_TS))
+    in_day = Window.partitionBy(*keys, "__day").orderBy(S.COMMIT_TS, S.CHANGE_SEQ)
+    events = events.withColumn("__prev_same_day", F.lag(S.OP).over(in_day))
+    earlier_days = Window.partitionBy(*keys).orderBy("__day")
+    per_day = (
+        events.groupBy(*keys, "__day")
+        .agg(F.max(F.struct(S.COMMIT_TS, S.CHANGE_SEQ, S.OP)).alias("__last"))
+        .withColumn("__prev_day", F.lag("__last.op").over(earlier_days))
+        .drop("__last")
+    )
+    prev = F.coalesce("__prev_same_day", "__prev_day")
+    state = F.when(prev.isNull(), ABSENT).when(prev == S.OP_DELETE, DELETED).otherwise(LIVE)
+    joined = events.join(per_day, keys + ["__day"], "inner")
+    return joined.where(F.col(S.CHANGE_SEQ) > 0).select(*EVENT_COLUMNS, state.alias("estado_anterior"))
+
+
+def transition_counts(snapshot: DataFrame | None, cdc: DataFrame) -> DataFrame:
+    """Events per source table, op and prior key state.
+
+    Healthy capture has inserts on absent or deleted keys and updates and
+    deletes on live keys; any other cell points at lost or duplicated
+    changes upstream.
+    """
+    transitions = prior_states(snapshot, cdc)
+    consistent = (
+        (F.col(S.OP) == S.OP_INSERT) & F.col("estado_anterior").isin(ABSENT, DELETED)
+    ) | ((F.col(S.OP) != S.OP_INSERT) & (F.col("estado_anterior") == LIVE))
+    counts = transitions.groupBy(S.SOURCE_TABLE, S.OP, "estado_anterior").agg(F.count(F.lit(1)).alias("num_eventos"))
+    return counts.withColumn("consistente", consistent)

@@ -87,3 +87,8 @@ def cdc_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_path(spark, "bronze_changes")
     jobs.land_changes(changes(spark, tables_dir), path)
     return spark.read.schema(jobs.LANDED_SCHEMA).parquet(path).select(*S.CDC_COLUMNS, "dt_particao")
+
+
+def cdc_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change-capture health: events per table, op and the key's prior state."""
+    return cdc.transition_counts(snapshot(spark, tables_dir), changes(spark, tables_dir))

@@ -96,3 +96,20 @@ def test_late_arrivals_match_brute_force(change_log):
             if e[6] == f[6] and (f[2], f[0]) > (e[2], e[0]) and f[3] < e[3]:
                 expected.add(e[0])
     assert got == expected
+
+
+def test_prior_states_match_brute_force(change_log):
+    rng = random.Random(19)
+    log = []
+    for seq in range(1, 160):
+        commit = dt.datetime(2024, 1, 1) + dt.timedelta(hours=rng.randint(0, 120))
+        log.append(change_row(seq, rng.choice(["I", "U", "U", "D"]), commit.isoformat(" "), rng.randint(1, 4)))
+    got = {r[S.CHANGE_SEQ]: r["estado_anterior"] for r in cdc.prior_states(None, change_log(log)).collect()}
+    expected = {}
+    for e in log:
+        earlier = [f for f in log if f[6] == e[6] and (f[2], f[0]) < (e[2], e[0])]
+        if not earlier:
+            expected[e[0]] = "ausente"
+        else:
+            expected[e[0]] = "removido" if max(earlier, key=lambda f: (f[2], f[0]))[1] == "D" else "vivo"
+    assert got == expected
