@@ -237,7 +237,7 @@ def late_arrivals(cdc: DataFrame) -> DataFrame:
 
 
 def replay_free(cdc: DataFrame) -> DataFrame:
-    """Each event once with its first landing and delivery count, in contract column order."""
+    """Each event once with its first landing and delivery count, in published column order."""
     return dedupe_events(cdc).select(
         S.CHANGE_SEQ, S.OP, S.COMMIT_TS, S.SOURCE_TABLE, S.KEY, *S.IMAGE_COLUMNS, "first_ingest_ts", "num_entregas"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecurate import schema as S
-from lakecurate.functions.columns import PHONE_PATTERN, age_in_years, keep_if_shaped, yyyymmdd, date_lit
+from lakecurate.functions.columns import PHONE_PATTERN, age_in_years, keep_if_shaped
 
 
 def uppercase_columns(df: DataFrame, columns: Iterable[str] = (S.NAME,)) -> DataFrame:
@@ -63,14 +63,6 @@ def bronze(df: DataFrame, as_of: dt.date) -> DataFrame:
     return df.transform(uppercase_columns).transform(rename_columns).transform(stamp_processing_date, as_of)
 
 
-def not_after(column: str, day: dt.date):
-    return F.col(column) <= date_lit(day)
-
-
-def run_date_string(day: dt.date) -> str:
-    return day.strftime("%Y%m%d")
-
-
 __all__ = [
     "uppercase_columns",
     "rename_columns",
@@ -79,5 +71,4 @@ __all__ = [
     "filter_not_null",
     "add_age",
     "bronze",
-    "yyyymmdd",
 ]

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.operators import access, cleanse, clusters, gold, history, sketches
+from lakecurate.operators import access, cleanse, clusters, gold, sketches
 from lakecurate.plans import jobs
 from lakecurate.session import fresh_path
 from lakecurate.plans.tables import REFERENCE_DATE, changes, policy_columns, policy_rows, snapshot, versions
@@ -62,11 +62,6 @@ def duplicate_customer_clusters(spark: SparkSession, tables_dir: str) -> DataFra
     return clusters.duplicate_customer_clusters(snapshot(spark, tables_dir))
 
 
-def current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current row per customer of the raw history (used by role views of Silver)."""
-    return history.latest_per_key(versions(spark, tables_dir))
-
-
 def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold view and metrics rebuilt from the current Silver state, replacing the
     previous Gold; returns the metrics table as stored."""

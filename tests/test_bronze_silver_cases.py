@@ -1,4 +1,4 @@
-"""The registry's original unit cases: Bronze then Silver on one or two rows."""
+"""Bronze then Silver on one or two rows: current version, phone validation, ties, NULL phones."""
 
 import datetime as dt
 
