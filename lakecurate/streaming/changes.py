@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from lakecurate import schema as S
 from lakecurate.functions.columns import PHONE_PATTERN, has_shape
 from lakecurate.operators.cdc import EVENT_COLUMNS, dedupe_events, snapshot_events
+from lakecurate.streaming.ledger import EventLedger, read_if_present
 from lakecurate.streaming.versions import VersionedFolder
 
 STATE_SCHEMA = T.StructType(
@@ -47,14 +48,6 @@ STATE_SCHEMA = T.StructType(
 )
 STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
 
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField(S.CHANGE_SEQ, T.LongType()),
-        T.StructField("lote", T.LongType()),
-    ]
-)
-
-
 def change_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder as a stream of change rows (declared schema, new files only)."""
     reader = spark.readStream.schema(S.CDC_SCHEMA).option("recursiveFileLookup", "true")
@@ -123,7 +116,7 @@ class StateUpdater:
         self.state = VersionedFolder(spark, state_root)
         self.snapshot = snapshot
         self.count_events = count_events
-        self.ledger_root = ledger_root
+        self.ledger = EventLedger(spark, ledger_root) if count_events else None
         self.after_update = after_update
 
     def previous(self, batch_id: int) -> DataFrame:
@@ -138,38 +131,25 @@ class StateUpdater:
             return events.withColumn("num_eventos", F.lit(0).cast("bigint"))
         # Keep only events no earlier batch applied, and record them in the
         # ledger under this batch id (a replay overwrites its own entry).
-        seen = _read_if_present(self.spark, self.ledger_root, LEDGER_SCHEMA).where(F.col("lote") < batch_id)
-        fresh = events.join(seen.select(S.CHANGE_SEQ), S.CHANGE_SEQ, "left_anti").persist()
-        self._cached = fresh
-        (
-            fresh.select(S.CHANGE_SEQ, F.lit(batch_id).cast("bigint").alias("lote"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("lote")
-            .parquet(self.ledger_root)
-        )
+        fresh = self.ledger.unseen(events, batch_id).persist()
+        self._cached.append(fresh)
+        self.ledger.record(fresh, batch_id)
         return fresh.withColumn("num_eventos", F.lit(1).cast("bigint"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._cached = None
-        events = self.new_events(batch, batch_id)
-        state = fold_into_state(self.previous(batch_id), events)
-        self.state.write(state, batch_id)
-        if self._cached is not None:
-            self._cached.unpersist()
+        batch = batch.persist()
+        self._cached = [batch]
+        try:
+            events = self.new_events(batch, batch_id)
+            state = fold_into_state(self.previous(batch_id), events)
+            self.state.write(state, batch_id)
+        finally:
+            for frame in self._cached:
+                frame.unpersist()
         if self.after_update is not None:
             self.after_update(self.spark, self.state.read(batch_id, STATE_SCHEMA), batch_id)
 
 
-def _read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet folder at ``path``, or an empty frame when nothing was written yet."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def run_current_state(
     spark: SparkSession,
     landing: str,
@@ -209,28 +189,32 @@ def live_from_state(state: DataFrame) -> DataFrame:
 class DedupeWriter:
     """Emit each event once: the copy with the earliest ``ingest_ts``.
 
-    Within a batch the earliest copy per ``change_seq`` is kept; events that an
-    earlier batch already emitted are removed by an anti join against the
-    output of those batches.  Batch ``n`` writes ``<out>/lote=n`` (a replay
-    replaces it), so restarts neither lose nor duplicate events.
+    Within a batch the earliest copy per ``change_seq`` is kept; events an
+    earlier batch already emitted are removed with the event ledger.  Batch
+    ``n`` writes ``<out>/lote=n`` and its ledger entry (a replay replaces
+    both), so restarts neither lose nor duplicate events.
     """
 
-    def __init__(self, spark: SparkSession, out_root: str):
+    def __init__(self, spark: SparkSession, out_root: str, ledger_root: str):
         self.spark = spark
         self.out_root = out_root.rstrip("/")
+        self.ledger = EventLedger(spark, ledger_root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         first = Window.partitionBy(S.CHANGE_SEQ).orderBy(S.INGEST_TS, S.LANDING_FILE)
         earliest = batch.withColumn("__r", F.row_number().over(first)).where(F.col("__r") == 1).drop("__r")
-        emitted = read_dedupe_output(self.spark, self.out_root).where(F.col("lote") < batch_id)
-        fresh = earliest.join(emitted.select(S.CHANGE_SEQ), S.CHANGE_SEQ, "left_anti")
-        (
-            fresh.withColumn("lote", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("lote")
-            .parquet(self.out_root)
-        )
+        fresh = self.ledger.unseen(earliest, batch_id).persist()
+        try:
+            (
+                fresh.withColumn("lote", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("lote")
+                .parquet(self.out_root)
+            )
+            self.ledger.record(fresh, batch_id)
+        finally:
+            fresh.unpersist()
 
 
 DEDUPE_SCHEMA = T.StructType(list(S.CDC_SCHEMA.fields) + [T.StructField("lote", T.LongType())])
@@ -238,11 +222,20 @@ DEDUPE_SCHEMA = T.StructType(list(S.CDC_SCHEMA.fields) + [T.StructField("lote",
 
 def read_dedupe_output(spark: SparkSession, out_root: str) -> DataFrame:
     """Every event emitted so far, with the batch (``lote``) that emitted it."""
-    return _read_if_present(spark, out_root, DEDUPE_SCHEMA)
+    return read_if_present(spark, out_root, DEDUPE_SCHEMA)
 
 
-def run_dedupe(spark: SparkSession, landing: str, out_root: str, checkpoint: str, files_per_batch: int | None = None):
-    query = _start(change_stream(spark, landing, files_per_batch), DedupeWriter(spark, out_root), checkpoint)
+def run_dedupe(
+    spark: SparkSession,
+    landing: str,
+    out_root: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    ledger_root: str | None = None,
+):
+    """Emit every newly landed event once; the ledger defaults to ``<out_root>_ledger``."""
+    writer = DedupeWriter(spark, out_root, ledger_root or f"{out_root.rstrip('/')}_ledger")
+    query = _start(change_stream(spark, landing, files_per_batch), writer, checkpoint)
     query.awaitTermination()
 
 
