@@ -147,16 +147,18 @@ def quality_summary_by(report: DataFrame, by: Sequence[str]) -> DataFrame:
     return report.groupBy(*by).agg(*_measures("is_telefone_valido", "is_endereco_minimo", "has_contato"))
 
 
-def rule_failures(report: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: its dimension, rows failing it and rows it leaves undecided.
+def rule_failures(report: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """One row per rule (and group of ``by``): its dimension, rows failing it and
+    rows it leaves undecided.
 
     All counts come from one aggregation pass; the row per rule is produced by
-    exploding the single result row.
+    exploding the aggregated row of each group.
     """
-    counts = report.agg(
+    measures = [
         *[F.count_if(~F.col(r.name)).alias(f"f{i}") for i, r in enumerate(rules)],
         *[F.count_if(F.col(r.name).isNull()).alias(f"n{i}") for i, r in enumerate(rules)],
-    )
+    ]
+    counts = report.groupBy(*by).agg(*measures) if by else report.agg(*measures)
     rows = F.array(
         *[
             F.struct(
@@ -168,7 +170,7 @@ def rule_failures(report: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             for i, r in enumerate(rules)
         ]
     )
-    return counts.select(F.inline(rows))
+    return counts.select(*by, F.inline(rows))
 
 
 def quarantine_columns(rules: Sequence[Rule]) -> dict[str, Column]:

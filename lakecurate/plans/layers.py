@@ -138,6 +138,12 @@ def dq_rule_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rule_failures(report, rules)
 
 
+def dq_rule_failures_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures and undecided rows per rule and Silver run date, to follow each rule over time."""
+    report, rules = _silver_report(spark, tables_dir)
+    return quality.rule_failures(report, rules, by=[S.RUN_DATE])
+
+
 def dq_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows that are not good records, written apart from the good ones."""
     report, rules = _silver_report(spark, tables_dir)
