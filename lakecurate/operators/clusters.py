@@ -7,8 +7,10 @@ joined to its link groups (a bipartite membership table) and minimum labels
 are propagated customer -> group -> customer until nothing changes.  Each
 round is two grouped aggregations with map-side partial steps, so a link value
 shared by a very large number of customers never needs one task to hold it,
-and the label of a component converges to its smallest customer id.  Every
-round's labels are checkpointed to cut the lineage.
+and the label of a component converges to its smallest customer id.  After
+propagating, every node also takes its label's label (pointer jumping), which
+halves long chains each round instead of advancing one hop.  Every round's
+labels are checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from lakecurate import schema as S
 from lakecurate.functions.columns import PHONE_PATTERN, has_shape, name_key
 from lakecurate.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
+# Rounds allowed before giving up loudly (never returning unconverged labels).
+MAX_ROUNDS = 256
 
 
 def link_memberships(customers: DataFrame) -> DataFrame:
@@ -48,10 +51,18 @@ def connected_components(members: DataFrame, node: str = S.KEY, group: str = "gr
             members.join(labels, node).groupBy(group).agg(F.min("__label").alias("__glabel"))
         )
         proposed = members.join(group_label, group).groupBy(node).agg(F.min("__glabel").alias("__new"))
+        hooked = labels.join(proposed, node, "left").select(
+            node, "__label", F.least("__label", F.coalesce("__new", "__label")).alias("__hooked")
+        )
+        # Pointer jumping: adopt the current label of the node named by the new label.
+        parents = labels.select(F.col(node).alias("__parent"), F.col("__label").alias("__parent_label"))
         updated = (
-            labels.join(proposed, node, "left")
-            .select(node, F.least("__label", F.coalesce("__new", "__label")).alias("__label_new"),
-                    "__label")
+            hooked.join(parents, hooked["__hooked"] == parents["__parent"], "left")
+            .select(
+                node,
+                "__label",
+                F.least("__hooked", F.coalesce("__parent_label", "__hooked")).alias("__label_new"),
+            )
             .checkpoint()
         )
         changed = updated.where(F.col("__label_new") != F.col("__label")).limit(1).count()

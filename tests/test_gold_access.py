@@ -132,3 +132,15 @@ def test_approximate_aggregates_stay_within_their_bounds(spark, data_root):
     assert len(top) <= 10
     assert all(abs(est - counts[k]) <= 0.001 * total for k, est in top.items())
     assert all(k in top for k, c in counts.items() if c > tenth + 0.002 * total)
+
+
+def test_long_chain_of_links_converges(customers):
+    # made-up chain: customer 100 + k shares name and birth with k and a phone with k + 1,
+    # so 1 - 101 - 2 - 102 - ... - 40 is one component of 79 customers
+    import datetime as dt
+
+    born = dt.date(1990, 1, 1)
+    rows = [customer_row(k, name=f"P{k}", phone=f"(11)9{k:04d}-0000", born=born) for k in range(1, 41)]
+    rows += [customer_row(100 + k, name=f"P{k}", phone=f"(11)9{k + 1:04d}-0000", born=born) for k in range(1, 40)]
+    got = clusters.duplicate_customer_clusters(customers(rows)).collect()
+    assert {r["cluster_id"] for r in got} == {1} and {r["tamanho"] for r in got} == {79} and len(got) == 79
