@@ -18,50 +18,62 @@ POINT_IN_TIME = dt.datetime(2024, 7, 1)
 
 
 def cdc_dedupe_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change event once, with its first landing and delivery count."""
     return cdc.replay_free(changes(spark, tables_dir))
 
 
 def cdc_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last event of every key, deletes kept as tombstones."""
     return cdc.consolidate(changes(spark, tables_dir))
 
 
 def cdc_live_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows from the change log alone, deleted keys removed."""
     return cdc.live_state(changes(spark, tables_dir))
 
 
 def cdc_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full load with every logged change applied: the current source tables."""
     return cdc.merge(snapshot(spark, tables_dir), changes(spark, tables_dir))
 
 
 def cdc_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source tables as they stood at the past instant."""
     return cdc.merge(snapshot(spark, tables_dir), changes(spark, tables_dir), at=POINT_IN_TIME)
 
 
 def cdc_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that landed after a later event of their key had landed."""
     return cdc.late_arrivals(changes(spark, tables_dir))
 
 
 def cdc_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, keys and deliveries per commit day, table and op."""
     return cdc.daily_stats(changes(spark, tables_dir))
 
 
 def cdc_deleted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys currently deleted, with the delete time and their event count."""
     return cdc.deleted_keys(changes(spark, tables_dir))
 
 
 def cdc_resurrected_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys inserted again after a delete."""
     return cdc.resurrected_keys(changes(spark, tables_dir))
 
 
 def cdc_most_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keys with the most distinct events."""
     return cdc.most_changed(changes(spark, tables_dir), 10)
 
 
 def cdc_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture latency per source table."""
     return cdc.lag_stats(changes(spark, tables_dir))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct keys changed per commit month."""
     return sketches.approx_distinct_by_month(changes(spark, tables_dir))
 
 

@@ -17,18 +17,22 @@ GOLD_METRICS = "gold_clientes_metricas"
 
 
 def gold_customer_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Gold customer view over the current source state."""
     return gold.gold_customer_view(snapshot(spark, tables_dir), changes(spark, tables_dir), REFERENCE_DATE)
 
 
 def gold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold metrics per country and person type."""
     return gold.gold_metrics(gold_customer_view(spark, tables_dir))
 
 
 def gold_metrics_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold metrics with per-country and overall subtotals."""
     return gold.gold_metrics_rollup(gold_customer_view(spark, tables_dir))
 
 
 def age_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live customers per ten-year age band."""
     return gold.age_band_distribution(gold_customer_view(spark, tables_dir))
 
 
@@ -55,10 +59,12 @@ def marketing_metrics_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_income_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate income quantiles over the history."""
     return sketches.approx_quantiles(versions(spark, tables_dir))
 
 
 def duplicate_customer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-load customers grouped into probable-duplicate clusters."""
     return clusters.duplicate_customer_clusters(snapshot(spark, tables_dir))
 
 

@@ -126,14 +126,17 @@ def _silver_report(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, lis
 
 
 def dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Silver row with its eight rule flags, score and verdict."""
     return _silver_report(spark, tables_dir)[0]
 
 
 def dq_summary_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality summary per Silver run date."""
     return quality.quality_summary_by(_silver_report(spark, tables_dir)[0], [S.RUN_DATE])
 
 
 def dq_rule_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures and undecided rows per quality rule over Silver."""
     report, rules = _silver_report(spark, tables_dir)
     return quality.rule_failures(report, rules)
 
