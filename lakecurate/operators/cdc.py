@@ -39,16 +39,21 @@ EVENT_COLUMNS = [S.CHANGE_SEQ, S.OP, S.COMMIT_TS, S.SOURCE_TABLE, S.KEY]
 
 
 def snapshot_events(snapshot: DataFrame, with_landing: bool = False) -> DataFrame:
-    """A full load as events: every row an insert at ``snapshot_ts`` with ``change_seq`` 0."""
+    """A full load as events: every row an insert at the load time with ``change_seq`` 0.
+
+    Takes the full load as read (load time in ``snapshot_ts``) or as landed in
+    Bronze by the snapshot load (load time already in ``commit_ts``).
+    """
+    loaded_at = S.SNAPSHOT_TS if S.SNAPSHOT_TS in snapshot.columns else S.COMMIT_TS
     landing = (
-        [F.col(S.SNAPSHOT_TS).alias(S.INGEST_TS), F.lit(None).cast("string").alias(S.LANDING_FILE)]
+        [F.col(loaded_at).alias(S.INGEST_TS), F.lit(None).cast("string").alias(S.LANDING_FILE)]
         if with_landing
         else []
     )
     return snapshot.select(
         F.lit(0).cast("bigint").alias(S.CHANGE_SEQ),
         F.lit(S.OP_INSERT).alias(S.OP),
-        F.col(S.SNAPSHOT_TS).alias(S.COMMIT_TS),
+        F.col(loaded_at).alias(S.COMMIT_TS),
         S.SOURCE_TABLE,
         S.KEY,
         *S.IMAGE_COLUMNS,

@@ -113,3 +113,19 @@ def test_prior_states_match_brute_force(change_log):
         else:
             expected[e[0]] = "removido" if max(earlier, key=lambda f: (f[2], f[0]))[1] == "D" else "vivo"
     assert got == expected
+
+
+def test_merge_accepts_the_landed_full_load(spark, change_log, tmp_path):
+    from lakecurate.plans import jobs
+
+    snap = spark.createDataFrame(
+        [(5, "clientes_pf", "SNAP", None, None, None, None, None, None, None, "PF", None, dt.datetime(2024, 1, 1, 3))],
+        "cod_cliente bigint, source_table string, nm_cliente string, nm_pais_cliente string, "
+        "nm_cidade_cliente string, nm_rua_cliente string, num_casa_cliente int, telefone_cliente string, "
+        "dt_nascimento_cliente date, dt_atualizacao date, tp_pessoa string, vl_renda double, snapshot_ts timestamp",
+    )
+    path = str(tmp_path / "bronze_snapshot")
+    jobs.snapshot_load_job(snap, path)
+    landed = spark.read.parquet(path)
+    log = change_log([change_row(1, "U", "2024-02-01 00:00:00", 5, name="NOVO")])
+    assert rows_of(cdc.merge(landed, log).select(S.NAME)) == rows_of(cdc.merge(snap, log).select(S.NAME)) == [("NOVO",)]
