@@ -33,6 +33,7 @@ def spark():
     return session
 
 
+# Customers, phones and change events built by these helpers are made up for the tests.
 def customer_row(
     key=1,
     name="ANA",

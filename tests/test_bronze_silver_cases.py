@@ -7,6 +7,7 @@ from lakecurate.plans.jobs import silver
 from conftest import customer_row
 
 AS_OF = dt.date(2025, 1, 1)
+# The customers below (names, phones, dates) are made up for the tests.
 
 
 def bronze_silver(customers, rows):

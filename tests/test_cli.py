@@ -15,6 +15,7 @@ def test_query_command_writes_the_query_result(spark, data_root, tmp_path):
 
 
 def test_etl_command_appends_bronze_and_silver(spark, tmp_path):
+    # a made-up export with two versions of one customer
     exports = tmp_path / "exports"
     exports.mkdir()
     header = ",".join(S.CUSTOMER_COLUMNS)
