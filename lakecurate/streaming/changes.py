@@ -14,9 +14,8 @@ scheduler, or continuously.
   re-delivery is never counted twice, and calls a hook after each update
   (e.g. a Gold refresh).
 * :func:`run_dedupe` passes every event on once: the first-landed copy.
-* :func:`run_hourly_counts` counts distinct events per commit hour and table
-  with Spark's own stateful de-duplication and windowed aggregation; late
-  events still update their window.
+* :func:`run_hourly_counts` counts distinct events per commit hour and table;
+  re-deliveries count once and late events still update their window.
 * :func:`run_file_quality` reports on each landed file; a file is always read
   whole within one batch, so per-batch aggregation is exact.
 """
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecurate import schema as S
-from lakecurate.functions.columns import PHONE_PATTERN, has_shape
+from lakecurate.functions.columns import PHONE_PATTERN, has_shape, utc_hour_start
 from lakecurate.operators.cdc import EVENT_COLUMNS, dedupe_events, snapshot_events
 from lakecurate.streaming.ledger import EventLedger, read_if_present
 from lakecurate.streaming.versions import VersionedFolder
@@ -241,40 +240,84 @@ def run_dedupe(
 
 # Hourly counts -------------------------------------------------------------------
 
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField(S.SOURCE_TABLE, T.StringType()),
+        T.StructField("num_eventos", T.LongType()),
+        T.StructField("num_delecoes", T.LongType()),
+    ]
+)
 
-def hourly_counts(stream: DataFrame) -> DataFrame:
-    """Distinct events and deletes per one-hour commit window and table.
 
-    ``dropDuplicates`` keeps every seen ``change_seq`` in the state store, so a
-    re-delivery is ignored however late it lands; without a watermark a late
-    event still updates its (small, bounded-by-calendar) window state.
-    """
-    events = stream.dropDuplicates([S.CHANGE_SEQ])
-    return events.groupBy(F.window(S.COMMIT_TS, "1 hour").alias("__w"), S.SOURCE_TABLE).agg(
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """Events and deletes per one-hour commit window (UTC, aligned to the hour) and table."""
+    start = utc_hour_start(S.COMMIT_TS)
+    return events.groupBy(start.alias("window_start"), S.SOURCE_TABLE).agg(
         F.count(F.lit(1)).alias("num_eventos"),
         F.count_if(F.col(S.OP) == S.OP_DELETE).alias("num_delecoes"),
+    ).select(
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        S.SOURCE_TABLE,
+        "num_eventos",
+        "num_delecoes",
     )
 
 
-def run_hourly_counts(
-    spark: SparkSession, landing: str, out_root: str, checkpoint: str, files_per_batch: int | None = None
-) -> None:
-    """Keep the complete hourly table as versioned folders (one per batch)."""
-    folder = VersionedFolder(spark, out_root)
+class HourlyCounter:
+    """``foreachBatch`` handler adding each batch's new events to the hourly table.
 
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        folder.write(
-            batch.select(
-                F.col("__w.start").alias("window_start"),
-                F.col("__w.end").alias("window_end"),
-                S.SOURCE_TABLE,
-                "num_eventos",
-                "num_delecoes",
-            ),
-            batch_id,
-        )
+    Copies are folded inside the batch by a hash aggregation with a map-side
+    step (so even a very often re-delivered event never sits in one task),
+    events counted by an earlier batch are dropped through the ledger, and
+    the batch's counts are added to the previous version of the (small,
+    calendar-bounded) hourly table.  Late events update their own window.
+    """
+
+    def __init__(self, spark: SparkSession, out_root: str, ledger_root: str):
+        self.spark = spark
+        self.table = VersionedFolder(spark, out_root)
+        self.ledger = EventLedger(spark, ledger_root)
 
-    query = _start(hourly_counts(change_stream(spark, landing, files_per_batch)), handler, checkpoint, "complete")
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        events = dedupe_events(batch, with_image=False).persist()
+        try:
+            fresh = self.ledger.unseen(events, batch_id).persist()
+            self.ledger.record(fresh, batch_id)
+            version = self.table.latest_before(batch_id)
+            previous = (
+                self.table.read(version, HOURLY_SCHEMA)
+                if version is not None
+                else self.spark.createDataFrame([], HOURLY_SCHEMA)
+            )
+            merged = (
+                previous.unionByName(hourly_counts(fresh))
+                .groupBy("window_start", "window_end", S.SOURCE_TABLE)
+                .agg(
+                    F.sum("num_eventos").cast("bigint").alias("num_eventos"),
+                    F.sum("num_delecoes").cast("bigint").alias("num_delecoes"),
+                )
+            )
+            self.table.write(merged, batch_id)
+            fresh.unpersist()
+        finally:
+            events.unpersist()
+
+
+def run_hourly_counts(
+    spark: SparkSession,
+    landing: str,
+    out_root: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    ledger_root: str | None = None,
+) -> None:
+    """Keep the hourly table as versioned folders (one per batch); the ledger
+    defaults to ``<out_root>_ledger``."""
+    counter = HourlyCounter(spark, out_root, ledger_root or f"{out_root.rstrip('/')}_ledger")
+    query = _start(change_stream(spark, landing, files_per_batch), counter, checkpoint)
     query.awaitTermination()
 
 
