@@ -17,7 +17,7 @@ import datetime as dt
 
 from lakecurate.plans import changes, gold, jobs, layers, registry
 from lakecurate.session import build_session
-from lakecurate.sources import csv
+from lakecurate.sources import csv, jdbc
 from lakecurate.sources.parquet import overwrite_table
 from lakecurate.streaming import incremental
 
@@ -63,7 +63,12 @@ def build_parser() -> argparse.ArgumentParser:
     land.add_argument("--bronze", required=True)
 
     snap = sub.add_parser("snapshot-load", help="Full load of the source tables into Bronze")
-    snap.add_argument("--snapshot", required=True)
+    source = snap.add_mutually_exclusive_group(required=True)
+    source.add_argument("--snapshot", help="a full load already stored as Parquet")
+    source.add_argument("--jdbc-url", help="read the source tables over JDBC in key ranges")
+    snap.add_argument("--tables", default="clientes_pf=cod_cliente,clientes_pj=cod_cliente",
+                      help="table=split_column pairs for --jdbc-url")
+    snap.add_argument("--partitions", type=int, default=64, help="key ranges per table for --jdbc-url")
     snap.add_argument("--bronze", required=True)
 
     inc = sub.add_parser("incremental-silver", help="Apply newly landed change files to Silver, then refresh Gold")
@@ -95,7 +100,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "land-changes":
         jobs.land_changes(spark.read.parquet(args.changes), args.bronze)
     elif args.command == "snapshot-load":
-        jobs.snapshot_load_job(spark.read.parquet(args.snapshot), args.bronze)
+        if args.snapshot:
+            full_load = spark.read.parquet(args.snapshot)
+        else:
+            tables = dict(pair.split("=", 1) for pair in args.tables.split(","))
+            full_load = jdbc.read_full_load(spark, args.jdbc_url, tables, args.partitions)
+        jobs.snapshot_load_job(full_load, args.bronze)
     elif args.command == "incremental-silver":
         incremental.incremental_silver_job(
             spark,

@@ -92,3 +92,17 @@ def test_register_partitions_is_idempotent(customers, tmp_path):
     catalog.register_partitions(spark, table)
     counts = {r[0]: r[1] for r in spark.table(table).groupBy(S.RUN_DATE).count().collect()}
     assert counts == {"20250101": 3, "20250102": 3}
+
+
+def test_full_load_tags_tables_with_one_load_time(customers):
+    from lakecurate.sources.jdbc import tag_full_load
+
+    pf = customers([customer_row(1), customer_row(2)])
+    pj = customers([customer_row(3, person_type="PJ")])
+    loaded = tag_full_load({"clientes_pf": pf, "clientes_pj": pj}, dt.datetime(2024, 1, 1, 3))
+    rows = sorted((r[S.KEY], r[S.SOURCE_TABLE], r[S.SNAPSHOT_TS]) for r in loaded.collect())
+    assert rows == [
+        (1, "clientes_pf", dt.datetime(2024, 1, 1, 3)),
+        (2, "clientes_pf", dt.datetime(2024, 1, 1, 3)),
+        (3, "clientes_pj", dt.datetime(2024, 1, 1, 3)),
+    ]
