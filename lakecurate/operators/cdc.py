@@ -220,7 +220,13 @@ def late_arrivals(cdc: DataFrame) -> DataFrame:
     (key, day) table whose size per key is bounded by the calendar.
     """
     keys = list(S.CDC_KEY)
-    events = dedupe_events(cdc, with_image=False).withColumn("__day", utc_date(S.COMMIT_TS))
+    # The explicit filter (always true: commit times are never NULL) keeps both
+    # join sides' plans identical below the shuffle, so Spark reuses one exchange.
+    events = (
+        dedupe_events(cdc, with_image=False)
+        .withColumn("__day", utc_date(S.COMMIT_TS))
+        .where(F.col("__day").isNotNull())
+    )
     later_in_day = Window.partitionBy(*keys, "__day").orderBy(S.COMMIT_TS, S.CHANGE_SEQ).rowsBetween(
         1, Window.unboundedFollowing
     )
@@ -264,7 +270,9 @@ def prior_states(snapshot: DataFrame | None, cdc: DataFrame) -> DataFrame:
     events = dedupe_events(cdc, with_image=False).select(*EVENT_COLUMNS)
     if snapshot is not None:
         events = snapshot_events(snapshot).select(*EVENT_COLUMNS).unionByName(events)
-    events = events.withColumn("__day", utc_date(S.COMMIT_TS))
+    # Always true (commit times are never NULL); keeps both join sides' plans
+    # identical below the shuffle so Spark reuses one exchange.
+    events = events.withColumn("__day", utc_date(S.COMMIT_TS)).where(F.col("__day").isNotNull())
     in_day = Window.partitionBy(*keys, "__day").orderBy(S.COMMIT_TS, S.CHANGE_SEQ)
     events = events.withColumn("__prev_same_day", F.lag(S.OP).over(in_day))
     earlier_days = Window.partitionBy(*keys).orderBy("__day")

@@ -45,3 +45,9 @@ def test_change_log_queries_run_without_python(spark, data_root):
     ):
         text = df._jdf.queryExecution().sparkPlan().toString()
         assert "EvalPython" not in text and "InPandas" not in text
+
+
+def test_late_arrivals_read_and_shuffle_the_log_once(spark, data_root):
+    df = changes.cdc_late_arrivals(spark, f"{data_root}/sf0.001")
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
