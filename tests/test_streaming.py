@@ -112,3 +112,18 @@ def test_csv_ingest_is_exactly_once_across_restarts(spark, tmp_path):
     rows = spark.read.schema(S.CURATED_SCHEMA).parquet(bronze).collect()
     assert sorted(r[S.KEY] for r in rows) == [0, 1, 2]
     assert {r[S.NAME] for r in rows} == {"ANA"} and {r[S.RUN_DATE] for r in rows} == {"20250101"}
+
+
+def test_ledger_returns_unseen_events_and_prunes_ranges(spark, tmp_path):
+    from lakecurate.streaming.ledger import EventLedger
+
+    ledger = EventLedger(spark, str(tmp_path / "ledger"), range_width=10)
+    first = spark.range(0, 25).withColumnRenamed("id", S.CHANGE_SEQ)
+    ledger.record(first, 0)
+    second = spark.range(20, 32).withColumnRenamed("id", S.CHANGE_SEQ)
+    unseen = ledger.unseen(second, 1)
+    assert sorted(r[0] for r in unseen.collect()) == list(range(25, 32))
+    # a replay of batch 0 sees nothing as already recorded by an earlier batch
+    assert ledger.unseen(first, 0).count() == 25
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "faixa" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
