@@ -7,6 +7,7 @@ from oracle import compare
 
 PLAN_MODULES = [registry, layers, changes, gold]
 STATEMENTS = reference_sql.statements()
+QUERY_STATEMENTS = {n: s for n, s in STATEMENTS.items() if not n.endswith("_measures")}
 
 
 def plan(name):
@@ -17,8 +18,26 @@ def plan(name):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
+@pytest.mark.parametrize("name", sorted(QUERY_STATEMENTS))
 def test_query_matches_reference_sql(spark, data_root, name, scale):
     tables_dir = f"{data_root}/{scale}"
     problems = compare(plan(name)(spark, tables_dir), tables_dir, STATEMENTS[name])
     assert not problems, problems
+
+
+MEASURES = {
+    "dq_summary_measures": registry.dq_summary,
+    "quality_job_measures": layers.quality_job,
+    "dq_metrics_sink_measures": layers.dq_metrics_sink_job,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(MEASURES))
+def test_summary_measures_match_reference_sql(spark, data_root, name, scale):
+    tables_dir = f"{data_root}/{scale}"
+    sql_name = "quality_job_measures" if name == "dq_metrics_sink_measures" else name
+    summary = MEASURES[name](spark, tables_dir)
+    assert summary.count() == 1 and summary.first()["dt_referencia"] is not None
+    problems = compare(summary.drop("dt_referencia"), tables_dir, STATEMENTS[sql_name])
+    assert not problems, problems
