@@ -14,6 +14,7 @@ Gold.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from lakecurate import schema as S
 from lakecurate.operators.gold import curate_state
 from lakecurate.plans.jobs import gold_refresh
 from lakecurate.session import resolve_as_of
-from lakecurate.streaming.changes import latest_state, run_current_state
+from lakecurate.streaming.changes import STATE_SCHEMA, latest_state, run_current_state
+from lakecurate.streaming.versions import VersionedFolder
 
 SILVER_COLUMNS = (
     [S.SOURCE_TABLE, S.KEY, S.NAME, S.COUNTRY, S.CITY, S.STREET, S.HOUSE_NUMBER, S.PHONE]
@@ -76,3 +78,26 @@ def incremental_silver_job(
 def current_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     """Silver as of the newest complete state version."""
     return silver_rows(latest_state(spark, f"{silver_root}/state"))
+
+
+def state_versions(spark: SparkSession, silver_root: str) -> DataFrame:
+    """Audit of the stored Silver state versions: batch, keys, live keys, tombstones.
+
+    One aggregation per complete version (the version list is a folder
+    listing); lets an operator see how the streaming upkeep advanced.
+    """
+    folder = VersionedFolder(spark, f"{silver_root}/state")
+    parts = [
+        folder.read(version, STATE_SCHEMA).agg(
+            F.lit(version).cast("bigint").alias("lote"),
+            F.count(F.lit(1)).alias("num_chaves"),
+            F.count_if(F.col(S.OP) != S.OP_DELETE).alias("num_vivas"),
+            F.count_if(F.col(S.OP) == S.OP_DELETE).alias("num_removidas"),
+            F.max(S.COMMIT_TS).alias("ultimo_commit_ts"),
+        )
+        for version in folder.complete_versions()
+    ]
+    if not parts:
+        schema = "lote bigint, num_chaves bigint, num_vivas bigint, num_removidas bigint, ultimo_commit_ts timestamp"
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, parts)
