@@ -72,3 +72,39 @@ def test_reject_report_matches_brute_force(spark, data_root, scale):
     report = lake_csv.csv_reject_report(spark.read.parquet(f"{tables_dir}/cadastro_csv.parquet")).collect()
     got = {(r["arquivo"], r["num_linha"]): (r["num_campos"], list(r["campos_invalidos"])) for r in report}
     assert got == expected
+
+
+PHONE = re.compile(r"\([0-9]{2}\)[0-9]{5}-[0-9]{4}")
+
+
+def _ascending_nulls_first(value):
+    return (0,) if value is None else (1, value)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_etl_job_silver_matches_brute_force(spark, data_root, scale):
+    from lakecurate.plans import layers
+
+    tables_dir = f"{data_root}/{scale}"
+    parsed = []
+    for _, _, line in data_lines(tables_dir):
+        fields = (next(csv.reader([line])) + [None] * 11)[:11]
+        parsed.append([typed(c, v) for c, v in zip(S.CUSTOMER_COLUMNS, fields)])
+    by_key = {}
+    for row in parsed:
+        row[1] = row[1].upper() if row[1] is not None else None
+        by_key.setdefault(row[0], []).append(row)
+    expected = []
+    for rows in by_key.values():
+        # newest update date first (NULL dates last), then the other columns ascending, NULLs first
+        def order(r):
+            date = r[8]
+            newest = (1, dt.date.max.toordinal() - date.toordinal()) if date is not None else (2,)
+            rest = tuple(_ascending_nulls_first(v) for i, v in enumerate(r) if i not in (0, 8))
+            return (newest, rest)
+
+        best = list(min(rows, key=order))
+        best[6] = best[6] if best[6] is not None and PHONE.fullmatch(best[6]) else None
+        expected.append(tuple(best) + ("20250101",))
+    got = [tuple(r) for r in layers.etl_job(spark, tables_dir).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
