@@ -81,6 +81,13 @@ def _ascending_nulls_first(value):
     return (0,) if value is None else (1, value)
 
 
+def current_row_order(row):
+    """Newest update date first (NULL dates last), then the other columns ascending, NULLs first."""
+    date = row[8]
+    newest = (1, dt.date.max.toordinal() - date.toordinal()) if date is not None else (2,)
+    return (newest, tuple(_ascending_nulls_first(v) for i, v in enumerate(row) if i not in (0, 8)))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_etl_job_silver_matches_brute_force(spark, data_root, scale):
     from lakecurate.plans import layers
@@ -96,15 +103,35 @@ def test_etl_job_silver_matches_brute_force(spark, data_root, scale):
         by_key.setdefault(row[0], []).append(row)
     expected = []
     for rows in by_key.values():
-        # newest update date first (NULL dates last), then the other columns ascending, NULLs first
-        def order(r):
-            date = r[8]
-            newest = (1, dt.date.max.toordinal() - date.toordinal()) if date is not None else (2,)
-            rest = tuple(_ascending_nulls_first(v) for i, v in enumerate(r) if i not in (0, 8))
-            return (newest, rest)
-
-        best = list(min(rows, key=order))
+        best = list(min(rows, key=current_row_order))
         best[6] = best[6] if best[6] is not None and PHONE.fullmatch(best[6]) else None
         expected.append(tuple(best) + ("20250101",))
     got = [tuple(r) for r in layers.etl_job(spark, tables_dir).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_analysis_job_matches_brute_force(spark, data_root, scale):
+    from collections import Counter
+
+    from lakecurate.plans import layers
+
+    tables_dir = f"{data_root}/{scale}"
+    rows = []
+    for _, _, line in data_lines(tables_dir):
+        fields = (next(csv.reader([line])) + [None] * 11)[:11]
+        rows.append([typed(c, v) for c, v in zip(S.CUSTOMER_COLUMNS, fields)])
+    counts = Counter(r[0] for r in rows)
+    # most rows first; ties to the lower id, the NULL-id group after all ids
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] if kv[0] is not None else 0))[:5]
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    current = [min(versions, key=current_row_order) for versions in by_key.values()]
+    ages = [(dt.date(2025, 1, 1) - r[7]).days // 365.25 for r in current if r[7] is not None]
+    got = layers.analysis_job(spark, tables_dir).orderBy("posicao").collect()
+    assert [(r["cod_cliente"], r["num_atualizacoes"]) for r in got] == ranked
+    assert [r["posicao"] for r in got] == list(range(1, len(ranked) + 1))
+    mean = got[0]["idade_media"]
+    assert all(r["idade_media"] == mean for r in got)
+    assert mean == pytest.approx(sum(ages) / len(ages), abs=1e-9)
