@@ -144,3 +144,17 @@ def test_long_chain_of_links_converges(customers):
     rows += [customer_row(100 + k, name=f"P{k}", phone=f"(11)9{k + 1:04d}-0000", born=born) for k in range(1, 40)]
     got = clusters.duplicate_customer_clusters(customers(rows)).collect()
     assert {r["cluster_id"] for r in got} == {1} and {r["tamanho"] for r in got} == {79} and len(got) == 79
+
+
+def test_role_view_job_publishes_exactly_the_granted_views(spark, data_root):
+    from lakecurate.plans import gold as gold_plans
+    from lakecurate.plans import registry
+
+    tables_dir = f"{data_root}/sf0.001"
+    inventory = {(r["perfil"], r["tabela"]): r for r in gold_plans.role_view_job(spark, tables_dir).collect()}
+    grants = spark.read.parquet(f"{tables_dir}/perfil_colunas.parquet").select("perfil", "tabela").distinct().collect()
+    assert set(inventory) == {(g[0], g[1]) for g in grants}
+    assert inventory[("tecnico", "bronze_clientes")]["num_linhas"] == registry.bronze_layer(spark, tables_dir).count()
+    assert inventory[("operacoes_sul", "gold_clientes")]["num_linhas"] == gold_plans.role_view(spark, tables_dir).count()
+    assert inventory[("marketing", "gold_clientes_metricas")]["num_linhas"] == gold_plans.gold_metrics(spark, tables_dir).count()
+    assert "vl_renda" not in inventory[("marketing", "gold_clientes_metricas")]["colunas"]
