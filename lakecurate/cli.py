@@ -57,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     quality.add_argument("--silver", required=True)
     quality.add_argument("--out", required=True)
     quality.add_argument("--as-of")
+    quality.add_argument("--run-dates", help="comma-separated yyyyMMdd runs to score (default: all)")
 
     land = sub.add_parser("land-changes", help="Append change events to the Bronze change area")
     land.add_argument("--changes", required=True)
@@ -96,7 +97,8 @@ def main(argv: list[str] | None = None) -> None:
         report = jobs.analysis_report(csv.read_csv_typed(spark, args.csv), _date(args.as_of), args.n)
         overwrite_table(report, args.out)
     elif args.command == "quality":
-        jobs.dq_metrics_sink(jobs.quality_job(spark, args.silver, _date(args.as_of)), args.out)
+        runs = args.run_dates.split(",") if args.run_dates else None
+        jobs.dq_metrics_sink(jobs.quality_job(spark, args.silver, _date(args.as_of), run_dates=runs), args.out)
     elif args.command == "land-changes":
         jobs.land_changes(spark.read.parquet(args.changes), args.bronze)
     elif args.command == "snapshot-load":

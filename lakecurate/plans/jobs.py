@@ -67,11 +67,19 @@ def quality_job(
     silver_path: str,
     as_of: dt.date | None = None,
     evaluated_at: dt.datetime | None = None,
+    run_dates: list[str] | None = None,
 ) -> DataFrame:
-    """Score every stored Silver row (every run) and reduce to the one-row summary."""
+    """Score stored Silver rows and reduce them to the one-row summary.
+
+    By default every run is scored; ``run_dates`` (``yyyyMMdd`` values)
+    restricts the job to those runs, which Spark applies as a partition
+    filter so other runs' files are never read.
+    """
     day = resolve_as_of(as_of)
     stamp = utc_instant(resolve_instant(evaluated_at))
     rows = read_partitioned(spark, silver_path)
+    if run_dates is not None:
+        rows = rows.where(F.col(S.RUN_DATE).isin(*run_dates))
     return quality.quality_summary(quality.quality_report(rows, quality.customer_rules(day)), stamp)
 
 

@@ -51,3 +51,18 @@ def test_late_arrivals_read_and_shuffle_the_log_once(spark, data_root):
     df = changes.cdc_late_arrivals(spark, f"{data_root}/sf0.001")
     df.collect()
     assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quality_job_reads_only_the_selected_runs(spark, data_root, tmp_path):
+    import datetime as dt
+
+    from lakecurate.plans import jobs
+
+    path = str(tmp_path / "silver")
+    spark.read.parquet(f"{data_root}/sf0.001/cliente_silver.parquet").write.partitionBy("anomesdia").parquet(path)
+    run = spark.read.parquet(f"{data_root}/sf0.001/cliente_silver.parquet").select("anomesdia").first()[0]
+    summary = jobs.quality_job(spark, path, dt.date(2025, 1, 1), run_dates=[run])
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "anomesdia" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    expected = spark.read.parquet(f"{data_root}/sf0.001/cliente_silver.parquet").where(f"anomesdia = '{run}'").count()
+    assert summary.first()["total_registros"] == expected
