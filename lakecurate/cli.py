@@ -7,6 +7,8 @@ use with ``spark-submit`` or a scheduler:
     python -m lakecurate quality --silver ... --out ...
     python -m lakecurate land-changes --changes ... --bronze ...
     python -m lakecurate incremental-silver --landing ... --silver ... --checkpoint ... --snapshot ... --gold ...
+    python -m lakecurate gold-refresh --snapshot ... --changes ... --gold ...
+    python -m lakecurate role-views --table gold_clientes=... --policy-columns ... --policy-rows ... --out ...
     python -m lakecurate query top_n_most_updated --tables /data/registry --out ...
 """
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
+from lakecurate.operators import gold as gold_ops
 from lakecurate.plans import changes, gold, jobs, layers, registry
 from lakecurate.session import build_session
 from lakecurate.sources import csv, jdbc
@@ -81,6 +84,18 @@ def build_parser() -> argparse.ArgumentParser:
     inc.add_argument("--as-of")
     inc.add_argument("--files-per-batch", type=int)
 
+    refresh = sub.add_parser("gold-refresh", help="Rebuild the Gold view and metrics from the source state")
+    refresh.add_argument("--snapshot", required=True)
+    refresh.add_argument("--changes", required=True)
+    refresh.add_argument("--gold", required=True)
+    refresh.add_argument("--as-of")
+
+    views = sub.add_parser("role-views", help="Publish every role's views of stored lake tables")
+    views.add_argument("--table", action="append", required=True, help="name=path of a stored table (repeat)")
+    views.add_argument("--policy-columns", required=True)
+    views.add_argument("--policy-rows", required=True)
+    views.add_argument("--out", required=True)
+
     query = sub.add_parser("query", help="Run one named query over a folder of input tables")
     query.add_argument("name")
     query.add_argument("--tables", required=True)
@@ -119,5 +134,16 @@ def main(argv: list[str] | None = None) -> None:
             as_of=_date(args.as_of),
             files_per_batch=args.files_per_batch,
         )
+    elif args.command == "gold-refresh":
+        state = gold_ops.curate_state(
+            gold_ops.current_state_with_versions(spark.read.parquet(args.snapshot), spark.read.parquet(args.changes))
+        )
+        root = args.gold.rstrip("/")
+        jobs.gold_refresh(state, f"{root}/gold_clientes", f"{root}/gold_clientes_metricas", _date(args.as_of))
+    elif args.command == "role-views":
+        tables = {name: spark.read.parquet(path) for name, path in (t.split("=", 1) for t in args.table)}
+        jobs.publish_role_views(
+            tables, spark.read.parquet(args.policy_columns), spark.read.parquet(args.policy_rows), args.out
+        )
     elif args.command == "query":
         overwrite_table(_query(args.name)(spark, args.tables), args.out)

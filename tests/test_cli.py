@@ -29,3 +29,24 @@ def test_etl_command_appends_bronze_and_silver(spark, tmp_path):
     rows = read_partitioned(spark, silver).collect()
     assert len(rows) == 1 and rows[0][S.PHONE] is None and rows[0][S.UPDATED] == dt.date(2024, 2, 1)
     assert rows[0][S.RUN_DATE] == "20250101"
+
+
+def test_gold_refresh_and_role_view_commands(spark, data_root, tmp_path):
+    tables = f"{data_root}/sf0.001"
+    gold = str(tmp_path / "gold")
+    cli.main(
+        ["gold-refresh", "--snapshot", f"{tables}/cliente_snapshot.parquet",
+         "--changes", f"{tables}/cliente_cdc.parquet", "--gold", gold, "--as-of", "2025-01-01"]
+    )
+    view = spark.read.parquet(f"{gold}/gold_clientes")
+    metrics = spark.read.parquet(f"{gold}/gold_clientes_metricas")
+    assert view.count() > 0 and metrics.count() > 0
+    out = str(tmp_path / "views")
+    cli.main(
+        ["role-views", "--table", f"gold_clientes={gold}/gold_clientes",
+         "--policy-columns", f"{tables}/perfil_colunas.parquet",
+         "--policy-rows", f"{tables}/perfil_paises.parquet", "--out", out]
+    )
+    south = spark.read.parquet(f"{out}/operacoes_sul/gold_clientes")
+    assert "dt_atualizacao" not in south.columns
+    assert {r[0] for r in south.select("nm_pais_cliente").distinct().collect()} <= {"Brasil", "Uruguai", "Argentina", "Paraguai"}
