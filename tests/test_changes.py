@@ -129,3 +129,24 @@ def test_merge_accepts_the_landed_full_load(spark, change_log, tmp_path):
     landed = spark.read.parquet(path)
     log = change_log([change_row(1, "U", "2024-02-01 00:00:00", 5, name="NOVO")])
     assert rows_of(cdc.merge(landed, log).select(S.NAME)) == rows_of(cdc.merge(snap, log).select(S.NAME)) == [("NOVO",)]
+
+
+def test_landing_gives_the_same_rows_however_files_are_grouped(spark, change_log, tmp_path):
+    from lakecurate.plans import jobs
+
+    log = [
+        change_row(1, "I", "2024-01-01 00:00:00", 1, file="a"),
+        change_row(1, "I", "2024-01-01 00:00:00", 1, file="a"),
+        change_row(2, "U", "2024-01-02 00:00:00", 1, ingest="2024-01-03 00:00:00", file="b"),
+        change_row(2, "U", "2024-01-02 00:00:00", 1, ingest="2024-01-05 00:00:00", file="c"),
+        change_row(3, "D", "2024-01-04 00:00:00", 2, file="c", table="clientes_pj"),
+    ]
+    at_once, in_runs = str(tmp_path / "once"), str(tmp_path / "runs")
+    jobs.land_changes(change_log(log), at_once)
+    for name in ["a", "b", "c"]:
+        jobs.land_changes(change_log([r for r in log if r[4] == name]), in_runs)
+    read = lambda p: rows_of(spark.read.schema(jobs.LANDED_SCHEMA).parquet(p))
+    assert read(at_once) == read(in_runs)
+    assert len(read(in_runs)) == len(log)
+    partitions = {(r["dt_particao"], r["source_table"]) for r in spark.read.schema(jobs.LANDED_SCHEMA).parquet(in_runs).collect()}
+    assert ("20240103", "clientes_pf") in partitions and ("20240104", "clientes_pj") in partitions
