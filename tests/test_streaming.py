@@ -127,3 +127,19 @@ def test_ledger_returns_unseen_events_and_prunes_ranges(spark, tmp_path):
     assert ledger.unseen(first, 0).count() == 25
     plan = unseen._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "faixa" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_versioned_folder_keeps_complete_versions_and_prunes_its_own(spark, tmp_path):
+    from lakecurate.streaming.versions import VersionedFolder
+
+    root = str(tmp_path / "state")
+    earlier_run = VersionedFolder(spark, root, keep=2)
+    earlier_run.write(spark.range(1), 0)
+    run = VersionedFolder(spark, root, keep=2)
+    for version in (3, 4, 5):
+        run.write(spark.range(version), version)
+    # a partial write (no _SUCCESS marker) is not a complete version
+    (tmp_path / "state" / "v=000000000009").mkdir()
+    assert run.complete_versions() == [0, 4, 5]
+    assert run.latest_before(5) == 4 and run.latest_before(None) == 5
+    assert run.read(5).count() == 5
