@@ -16,7 +16,9 @@ Sub-packages:
 * ``sources``    CSV and Parquet sources and sinks, catalog registration,
   database full load
 * ``streaming``  Structured Streaming jobs over landed change and CSV files
-* ``plans``      runnable jobs over a folder of input tables
+* ``plans``      runnable jobs, and one query function per report over a
+  folder of input tables
+* ``cli``        command-line entry points (``python -m lakecurate``)
 """
 
 from lakecurate.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA
