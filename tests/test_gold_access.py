@@ -104,8 +104,9 @@ def test_duplicate_clusters_match_union_find(customers):
     assert got == union_find_clusters(rows)
 
 
-def test_approximate_aggregates_stay_within_their_bounds(spark, data_root):
-    tables = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_aggregates_stay_within_their_bounds(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
     log = spark.read.parquet(f"{tables}/cliente_cdc.parquet")
     approx = {r["mes"]: r["clientes_aprox"] for r in sketches.approx_distinct_by_month(log).collect()}
     exact = {
