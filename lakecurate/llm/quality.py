@@ -9,6 +9,8 @@ there is no shuffle before the ablation counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,60 +47,58 @@ def passes(policy: str, failures: str = "failures") -> Column:
     return F.col(failures).bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` refers to it, also for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many of ``words`` lie in a window of WINDOW_WORDS that occurs more than once."""
+    last = F.size(words) - WINDOW_WORDS
+    window = lambda i: F.xxhash64(*(F.get(words, i + ahead) for ahead in range(WINDOW_WORDS)))
+    windows = F.when(last > 0, F.transform(F.sequence(F.lit(0), last), window)).otherwise(F.array(F.lit(0).cast("bigint")))
+
+    def covered(found: Column) -> Column:
+        # Sorted by hash, equal windows are neighbours.
+        equal = lambda x, i: F.coalesce(x["h"] == F.get(found, i)["h"], F.lit(False))
+        places = F.transform(F.filter(found, lambda x, i: equal(x, i - 1) | equal(x, i + 1)), lambda x: x["i"])
+        return F.aggregate(
+            F.sort_array(places),
+            F.struct(F.lit(-WINDOW_WORDS).alias("last"), F.lit(0).alias("words")),
+            lambda seen, at: F.struct(
+                at.alias("last"), (seen["words"] + F.least(F.lit(WINDOW_WORDS), at - seen["last"])).alias("words")
+            ),
+            lambda seen: seen["words"],
+        )
+
+    def repeated(hashes: Column) -> Column:
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _with(placed, covered)).otherwise(0)
+
+    return _with(windows, repeated)
+
+
 def _measured(texts: DataFrame) -> DataFrame:
     """Adds the measurements to rows of ``__text`` (never null)."""
     trimmed = F.btrim("__text", F.lit(WHITESPACE))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+"))
     lines = F.transform(
         F.filter(F.split("__text", "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE)) != ""),
         lambda line: F.xxhash64(line),
     )
-    n = F.size("__words")
-    word = lambda i, ahead: F.get("__words", i + ahead)
-    texts = (
-        texts.withColumn("__words", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+")))
-        .withColumn("__lines", lines)
-        .withColumn(
-            "__windows",
-            F.when(
-                n >= WINDOW_WORDS,
-                F.transform(
-                    F.sequence(F.lit(0), F.greatest(n - WINDOW_WORDS, F.lit(0))),
-                    lambda i: F.xxhash64(*(word(i, ahead) for ahead in range(WINDOW_WORDS))),
-                ),
-            ).otherwise(F.array().cast("array<bigint>")),
-        )
-        # Only texts that repeat a window need its positions: sorted by hash, equal windows are neighbours.
-        .withColumn(
-            "__sorted",
-            F.when(
-                F.size(F.array_distinct("__windows")) < F.size("__windows"),
-                F.sort_array(F.transform("__windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
-            ),
-        )
-    )
-    same = lambda x, i: x["h"] == F.get("__sorted", i)["h"]
-    repeated = F.sort_array(
-        F.transform(
-            F.filter("__sorted", lambda x, i: F.coalesce(same(x, i - 1), F.lit(False)) | F.coalesce(same(x, i + 1), F.lit(False))),
-            lambda x: x["i"],
-        )
-    )
-    covered = F.aggregate(
-        repeated,
-        F.struct(F.lit(-WINDOW_WORDS).alias("last"), F.lit(0).alias("words")),
-        lambda seen, at: F.struct(
-            at.alias("last"), (seen["words"] + F.least(F.lit(WINDOW_WORDS), at - seen["last"])).alias("words")
-        ),
-        lambda seen: seen["words"],
+    of_words = lambda w: F.struct(
+        F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"), _repeated_words(w).alias("repeated")
     )
-    return texts.withColumns(
+    of_lines = lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"))
+    found = texts.withColumns({"__words": _with(words, of_words), "__lines": _with(lines, of_lines)})
+    return found.withColumns(
         {
-            "n_words": n.cast("long"),
-            "word_chars": F.length(F.array_join("__words", "")).cast("long"),
+            "n_words": F.col("__words.n").cast("long"),
+            "word_chars": F.col("__words.chars").cast("long"),
             "n_symbols": F.length(F.regexp_replace("__text", r"[^#*$%&|<>]+", "")).cast("long"),
-            "n_word_lines": F.size("__lines").cast("long"),
-            "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
-            "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
+            "n_word_lines": F.col("__lines.n").cast("long"),
+            "n_dup_lines": F.col("__lines.repeated").cast("long"),
+            "n_repeat_words": F.col("__words.repeated").cast("long"),
         }
     )
 
