@@ -82,7 +82,7 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed = []
         for dropped in batch.column(1).to_pylist():
-            keep = np.ones(max(dropped) + 1, bool)
+            keep = np.ones(-(-(max(dropped) + 1) // 8) * 8, bool)  # whole bytes
             keep[dropped] = False
             packed.append(zlib.compress(np.packbits(keep).tobytes(), 1))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(packed, pa.binary())], ["doc_id", "n_dropped", "keep"])
