@@ -94,7 +94,6 @@ def build_parser() -> argparse.ArgumentParser:
     views.add_argument("--table", action="append", required=True, help="name=path of a stored table (repeat)")
     views.add_argument("--policy-columns", required=True)
     views.add_argument("--policy-rows", required=True)
-    views.add_argument("--out", required=True)
 
     query = sub.add_parser("query", help="Run one named query over a folder of input tables")
     query.add_argument("name")
@@ -141,9 +140,7 @@ def main(argv: list[str] | None = None) -> None:
         root = args.gold.rstrip("/")
         jobs.gold_refresh(state, f"{root}/gold_clientes", f"{root}/gold_clientes_metricas", _date(args.as_of))
     elif args.command == "role-views":
-        tables = {name: spark.read.parquet(path) for name, path in (t.split("=", 1) for t in args.table)}
-        jobs.publish_role_views(
-            tables, spark.read.parquet(args.policy_columns), spark.read.parquet(args.policy_rows), args.out
-        )
+        paths = dict(t.split("=", 1) for t in args.table)
+        jobs.publish_role_views(spark, paths, spark.read.parquet(args.policy_columns), args.policy_rows)
     elif args.command == "query":
         overwrite_table(_query(args.name)(spark, args.tables), args.out)

@@ -7,88 +7,29 @@ listed is denied.  The view filters rows first and drops columns after, so a
 restricted column can still restrict rows.  This shapes data for consumers; it
 is not a security boundary.
 
-The policy is configuration, not data: it is read once to the driver (its
-size is checked) and turned into a projection and a literal ``IN`` filter
-that Spark pushes down to the Parquet scan.  A scope too long for a literal
-list is applied as a semi join instead.
+Only the grants on a table's own columns are read to the driver, to make the
+projection.  Countries stay in their table and restrict rows by a semi join.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate import schema as S
 
 ALL_COUNTRIES = "*"
 
-# Largest policy read to the driver; a larger one is refused.
-MAX_POLICY_ROWS = 1_000_000
-# Largest country list turned into an IN-list literal.
-MAX_LITERAL_SCOPE = 10_000
-
-
-@dataclass
-class Policy:
-    """Grants per (role, table) and country scope per role."""
-
-    columns: dict[tuple[str, str], set[str]] = field(default_factory=dict)
-    countries: dict[str, set[str]] = field(default_factory=dict)
-    rows_source: DataFrame | None = None
-
-    @classmethod
-    def load(cls, policy_columns: DataFrame, policy_rows: DataFrame) -> Policy:
-        grants = policy_columns.select("perfil", "tabela", "coluna").distinct().limit(MAX_POLICY_ROWS + 1).collect()
-        scopes = policy_rows.select("perfil", S.COUNTRY).distinct().limit(MAX_POLICY_ROWS + 1).collect()
-        if len(grants) > MAX_POLICY_ROWS or len(scopes) > MAX_POLICY_ROWS:
-            raise ValueError(f"access policy larger than {MAX_POLICY_ROWS} rows")
-        policy = cls(rows_source=policy_rows)
-        for role, table, column in grants:
-            policy.columns.setdefault((role, table), set()).add(column)
-        for role, country in scopes:
-            policy.countries.setdefault(role, set()).add(country)
-        return policy
-
-    def roles(self) -> list[str]:
-        return sorted({role for role, _ in self.columns})
-
-    def tables_of(self, role: str) -> list[str]:
-        return sorted(table for r, table in self.columns if r == role)
-
-    def allowed_columns(self, df: DataFrame, role: str, table: str) -> list[str]:
-        granted = self.columns.get((role, table), set())
-        return [c for c in df.columns if c in granted]
-
-    def sees_everything(self, role: str) -> bool:
-        return ALL_COUNTRIES in self.countries.get(role, set())
-
-    def restrict_rows(self, df: DataFrame, role: str, country: str = S.COUNTRY) -> DataFrame:
-        """Rows whose ``country`` equals one of the role's countries exactly;
-        none without a scope; all with ``*``.  NULL never matches."""
-        if self.sees_everything(role):
-            return df
-        listed = sorted(self.countries.get(role, set()))
-        if not listed:
-            return df.where(F.lit(False))
-        if len(listed) <= MAX_LITERAL_SCOPE:
-            return df.where(F.col(country).isin(*listed))
-        scope = self.rows_source.where(F.col("perfil") == role).select(F.col(S.COUNTRY).alias("__country"))
-        return df.join(scope.distinct(), df[country] == F.col("__country"), "left_semi")
-
-    def view(self, df: DataFrame, table: str, role: str, country: str = S.COUNTRY) -> DataFrame:
-        """``role``'s view of ``table``: its rows, then only its columns."""
-        columns = self.allowed_columns(df, role, table)
-        if not columns:
-            return df.where(F.lit(False)).select()
-        if country in df.columns:
-            df = self.restrict_rows(df, role, country)
-        elif not self.sees_everything(role):
-            # A table without the scope column (e.g. fully aggregated) is shown
-            # only to roles whose scope is every country.
-            df = df.where(F.lit(False))
-        return df.select(*columns)
+
+def granted_columns(policy_columns: DataFrame, table: str, columns: list[str]) -> dict[str, list[str]]:
+    """Role -> those of ``columns`` it may read in ``table``, in their order; roles without any are left out."""
+    listed = policy_columns.where((F.col("tabela") == table) & F.col("coluna").isin(*columns))
+    grants = {(r[0], r[1]) for r in listed.select("perfil", "coluna").distinct().collect()}
+    return {role: [c for c in columns if (role, c) in grants] for role in sorted({role for role, _ in grants})}
+
+
+def _sees_everything(policy_rows: DataFrame, role: str) -> bool:
+    return not policy_rows.where((F.col("perfil") == role) & (F.col(S.COUNTRY) == ALL_COUNTRIES)).isEmpty()
 
 
 def role_view(
@@ -99,5 +40,41 @@ def role_view(
     role: str,
     country: str = S.COUNTRY,
 ) -> DataFrame:
-    """``role``'s view of ``table`` under the policy tables (deny by default)."""
-    return Policy.load(policy_columns, policy_rows).view(df, table, role, country)
+    """``role``'s view of ``table``: its rows, then only its columns (deny by default).
+
+    A row is seen if its ``country`` equals one of the role's countries exactly,
+    or the role has ``*``; NULL never matches a country.  A table without the
+    country column (e.g. fully aggregated) is shown only to roles with ``*``.
+    """
+    columns = granted_columns(policy_columns, table, df.columns).get(role, [])
+    if not columns:
+        return df.where(F.lit(False)).select()
+    if not _sees_everything(policy_rows, role):
+        if country in df.columns:
+            scope = policy_rows.where(F.col("perfil") == role).select(F.col(S.COUNTRY).alias("__country"))
+            df = df.join(scope, df[country] == F.col("__country"), "left_semi")
+        else:
+            df = df.where(F.lit(False))
+    return df.select(*columns)
+
+
+def _name(text: str) -> str:
+    return "`" + text.replace("`", "``") + "`"
+
+
+def publish_view(
+    spark: SparkSession, view: str, path: str, columns: list[str], policy_rows_path: str, role: str, country: str = S.COUNTRY
+) -> None:
+    """Create or replace a catalog view of the table stored at ``path``; nothing is copied.
+
+    The role's countries are looked up when the view is read, so a changed scope
+    takes effect at once.
+    """
+    where = ""
+    if not _sees_everything(spark.read.parquet(policy_rows_path), role):
+        known = country in spark.read.parquet(path).columns
+        told = role.replace("\\", "\\\\").replace("'", "\\'")
+        scope = f"SELECT {_name(S.COUNTRY)} FROM parquet.{_name(policy_rows_path)} WHERE perfil = '{told}'"
+        where = f" WHERE {_name(country)} IN ({scope})" if known else " WHERE false"
+    shown = ", ".join(_name(c) for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {_name(view)} AS SELECT {shown} FROM parquet.{_name(path)}{where}")

@@ -216,30 +216,30 @@ def late_arrivals(cdc: DataFrame) -> DataFrame:
     and landed strictly before E.  That needs, per event, the earliest landing
     among all greater events of its key -- a suffix minimum.  It is computed in
     two bounded pieces so that no key ever has to sit in one task: within the
-    event's (key, commit day) group, and across the key's later days from a
-    (key, day) table whose size per key is bounded by the calendar.
+    event's (key, commit minute) group, and across the key's later minutes from a
+    (key, minute) table whose size per key is bounded by the calendar.
     """
     keys = list(S.CDC_KEY)
     # The explicit filter (always true: commit times are never NULL) keeps both
     # join sides' plans identical below the shuffle, so Spark reuses one exchange.
     events = (
         dedupe_events(cdc, with_image=False)
-        .withColumn("__day", utc_date(S.COMMIT_TS))
-        .where(F.col("__day").isNotNull())
+        .withColumn("__minute", F.date_trunc("minute", S.COMMIT_TS))
+        .where(F.col("__minute").isNotNull())
     )
-    later_in_day = Window.partitionBy(*keys, "__day").orderBy(S.COMMIT_TS, S.CHANGE_SEQ).rowsBetween(
+    later_in_minute = Window.partitionBy(*keys, "__minute").orderBy(S.COMMIT_TS, S.CHANGE_SEQ).rowsBetween(
         1, Window.unboundedFollowing
     )
-    events = events.withColumn("__later_same_day", F.min("first_ingest_ts").over(later_in_day))
-    later_days = Window.partitionBy(*keys).orderBy("__day").rowsBetween(1, Window.unboundedFollowing)
-    per_day = (
-        events.groupBy(*keys, "__day")
-        .agg(F.min("first_ingest_ts").alias("__day_first"))
-        .withColumn("__later_days", F.min("__day_first").over(later_days))
-        .drop("__day_first")
+    events = events.withColumn("__later_same_minute", F.min("first_ingest_ts").over(later_in_minute))
+    later_minutes = Window.partitionBy(*keys).orderBy("__minute").rowsBetween(1, Window.unboundedFollowing)
+    per_minute = (
+        events.groupBy(*keys, "__minute")
+        .agg(F.min("first_ingest_ts").alias("__minute_first"))
+        .withColumn("__later_minutes", F.min("__minute_first").over(later_minutes))
+        .drop("__minute_first")
     )
-    joined = events.join(per_day, keys + ["__day"], "inner")
-    earliest_later = F.least("__later_same_day", "__later_days")
+    joined = events.join(per_minute, keys + ["__minute"], "inner")
+    earliest_later = F.least("__later_same_minute", "__later_minutes")
     late = joined.where(earliest_later < F.col("first_ingest_ts"))
     lag_s = F.floor(seconds_between(S.COMMIT_TS, "first_ingest_ts")).cast("bigint")
     return late.select(
@@ -263,8 +263,8 @@ def prior_states(snapshot: DataFrame | None, cdc: DataFrame) -> DataFrame:
     The state before an event is set by the key's previous event in
     (commit_ts, change_seq) order, the full load counting as inserts.  The
     previous event is found in two bounded pieces, as for late arrivals:
-    within the event's (key, commit day) group, else the last event of the
-    key's latest earlier day, taken from a (key, day) table.
+    within the event's (key, commit minute) group, else the last event of the
+    key's latest earlier minute, taken from a (key, minute) table.
     """
     keys = list(S.CDC_KEY)
     events = dedupe_events(cdc, with_image=False).select(*EVENT_COLUMNS)
@@ -272,19 +272,19 @@ def prior_states(snapshot: DataFrame | None, cdc: DataFrame) -> DataFrame:
         events = snapshot_events(snapshot).select(*EVENT_COLUMNS).unionByName(events)
     # Always true (commit times are never NULL); keeps both join sides' plans
     # identical below the shuffle so Spark reuses one exchange.
-    events = events.withColumn("__day", utc_date(S.COMMIT_TS)).where(F.col("__day").isNotNull())
-    in_day = Window.partitionBy(*keys, "__day").orderBy(S.COMMIT_TS, S.CHANGE_SEQ)
-    events = events.withColumn("__prev_same_day", F.lag(S.OP).over(in_day))
-    earlier_days = Window.partitionBy(*keys).orderBy("__day")
-    per_day = (
-        events.groupBy(*keys, "__day")
+    events = events.withColumn("__minute", F.date_trunc("minute", S.COMMIT_TS)).where(F.col("__minute").isNotNull())
+    in_minute = Window.partitionBy(*keys, "__minute").orderBy(S.COMMIT_TS, S.CHANGE_SEQ)
+    events = events.withColumn("__prev_same_minute", F.lag(S.OP).over(in_minute))
+    earlier_minutes = Window.partitionBy(*keys).orderBy("__minute")
+    per_minute = (
+        events.groupBy(*keys, "__minute")
         .agg(F.max(F.struct(S.COMMIT_TS, S.CHANGE_SEQ, S.OP)).alias("__last"))
-        .withColumn("__prev_day", F.lag("__last.op").over(earlier_days))
+        .withColumn("__prev_minute", F.lag("__last.op").over(earlier_minutes))
         .drop("__last")
     )
-    prev = F.coalesce("__prev_same_day", "__prev_day")
+    prev = F.coalesce("__prev_same_minute", "__prev_minute")
     state = F.when(prev.isNull(), ABSENT).when(prev == S.OP_DELETE, DELETED).otherwise(LIVE)
-    joined = events.join(per_day, keys + ["__day"], "inner")
+    joined = events.join(per_minute, keys + ["__minute"], "inner")
     return joined.where(F.col(S.CHANGE_SEQ) > 0).select(*EVENT_COLUMNS, state.alias("estado_anterior"))
 
 

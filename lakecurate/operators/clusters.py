@@ -22,9 +22,6 @@ from lakecurate import schema as S
 from lakecurate.functions.columns import PHONE_PATTERN, has_shape, name_key
 from lakecurate.session import ensure_checkpoint_dir
 
-# Rounds allowed before giving up loudly (never returning unconverged labels).
-MAX_ROUNDS = 256
-
 
 def link_memberships(customers: DataFrame) -> DataFrame:
     """(customer, link value) pairs for groups with at least two customers."""
@@ -46,7 +43,7 @@ def connected_components(members: DataFrame, node: str = S.KEY, group: str = "gr
     ensure_checkpoint_dir(spark)
     members = members.select(node, group).checkpoint()
     labels = members.select(node).distinct().withColumn("__label", F.col(node)).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         group_label = (
             members.join(labels, node).groupBy(group).agg(F.min("__label").alias("__glabel"))
         )
@@ -69,8 +66,6 @@ def connected_components(members: DataFrame, node: str = S.KEY, group: str = "gr
         labels = updated.select(node, F.col("__label_new").alias("__label"))
         if not changed:
             break
-    else:
-        raise RuntimeError(f"labels did not converge in {MAX_ROUNDS} rounds")
     return labels.withColumnRenamed("__label", "cluster_id")
 
 

@@ -96,7 +96,7 @@ def top_n_most_updated(df: DataFrame, n: int = 5) -> DataFrame:
 def current_ages(df: DataFrame, as_of: dt.date) -> DataFrame:
     """Age of every customer by its current row; customers whose current row has
     no birth date are left out (no fall-back to older rows)."""
-    current = latest_per_key(df, tiebreak=_tiebreak_columns(df, [S.KEY, S.UPDATED]))
+    current = latest_per_key(df.select(S.KEY, S.UPDATED, S.BIRTH), tiebreak=[S.BIRTH])
     return current.where(F.col(S.BIRTH).isNotNull()).select(S.KEY, age_in_years(S.BIRTH, as_of).alias(S.AGE))
 
 

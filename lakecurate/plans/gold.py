@@ -82,24 +82,21 @@ def role_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     published view with its row count and columns."""
     root = fresh_path(spark, "role_views")
     bronze_rows = cleanse.bronze(versions(spark, tables_dir), REFERENCE_DATE)
-    # Each layer is computed and stored once; every role's view then scans the
-    # stored table with its own filter and projection.
+    # Each layer is stored once; every role's view reads it with its own filter and projection.
     layers = {
         "bronze_clientes": bronze_rows,
         "silver_clientes": jobs.silver(bronze_rows),
         GOLD_VIEW: gold_customer_view(spark, tables_dir),
     }
+    paths = {name: f"{root}/{name}" for name in (*layers, GOLD_METRICS)}
     for name, df in layers.items():
-        df.write.parquet(f"{root}/lake/{name}")
-    stored = {name: spark.read.parquet(f"{root}/lake/{name}") for name in layers}
-    gold.gold_metrics(stored[GOLD_VIEW]).write.parquet(f"{root}/lake/{GOLD_METRICS}")
-    stored[GOLD_METRICS] = spark.read.parquet(f"{root}/lake/{GOLD_METRICS}")
-    published = jobs.publish_role_views(
-        stored, policy_columns(spark, tables_dir), policy_rows(spark, tables_dir), f"{root}/views"
-    )
+        df.write.parquet(paths[name])
+    gold.gold_metrics(spark.read.parquet(paths[GOLD_VIEW])).write.parquet(paths[GOLD_METRICS])
+    countries = f"{tables_dir.rstrip('/')}/perfil_paises.parquet"
+    published = jobs.publish_role_views(spark, paths, policy_columns(spark, tables_dir), countries)
     parts = []
-    for role, table, path in published:
-        view = spark.read.parquet(path)
+    for role, table, name in published:
+        view = spark.table(f"`{name}`")
         parts.append(
             view.agg(F.count(F.lit(1)).alias("num_linhas")).select(
                 F.lit(role).alias("perfil"),

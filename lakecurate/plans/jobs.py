@@ -16,7 +16,9 @@ from lakecurate.functions.columns import utc_date, utc_instant, yyyymmdd
 from lakecurate.operators import access, cleanse, gold, history, quality
 from lakecurate.operators.cdc import snapshot_events
 from lakecurate.session import resolve_as_of, resolve_instant
-from lakecurate.sources.parquet import append_partitioned, overwrite_partitions, overwrite_table, read_partitioned
+from lakecurate.sources.catalog import register_partitions
+from lakecurate.sources.parquet import append_partitioned, overwrite_table, read_partitioned
+from lakecurate.streaming.ledger import exists
 
 LANDING_PARTITIONS = ["dt_particao", S.SOURCE_TABLE]
 # The Bronze change area: the change log plus its landing-date partition.
@@ -35,19 +37,26 @@ def silver(bronze_rows: DataFrame) -> DataFrame:
     return history.latest_per_key(bronze_rows).transform(cleanse.null_unless_matches, S.PHONE)
 
 
-def etl_job(raw: DataFrame, bronze_path: str, silver_path: str, as_of: dt.date | None = None) -> None:
+def etl_job(
+    raw: DataFrame,
+    bronze_path: str,
+    silver_path: str,
+    as_of: dt.date | None = None,
+    bronze_table: str | None = None,
+    silver_table: str | None = None,
+) -> None:
     """Raw versions -> Bronze (every row) and Silver (current row per customer).
 
-    Both layers are appended under the same run date.  The parsed input is
-    persisted once so the two writes do not parse the source twice.
+    Both layers are appended under the same run date.  With the layers' catalog
+    tables given, the run's partition is registered in them, so their readers see
+    the new run at once.
     """
     day = resolve_as_of(as_of)
-    bronze_rows = cleanse.bronze(raw, day).persist()
-    try:
-        append_partitioned(bronze_rows, bronze_path)
-        append_partitioned(silver(bronze_rows), silver_path)
-    finally:
-        bronze_rows.unpersist()
+    bronze_rows = cleanse.bronze(raw, day)
+    append_partitioned(bronze_rows, bronze_path)
+    append_partitioned(silver(bronze_rows), silver_path)
+    for table in filter(None, (bronze_table, silver_table)):
+        register_partitions(raw.sparkSession, table, [{S.RUN_DATE: f"{day:%Y%m%d}"}])
 
 
 def analysis_report(raw: DataFrame, as_of: dt.date | None = None, n: int = 5) -> DataFrame:
@@ -92,12 +101,8 @@ def split_quarantine(
     report: DataFrame, rules: list, good_path: str, quarantine_path: str, keep: list[str]
 ) -> None:
     """Write good records and quarantined ones (with their failing rules) apart."""
-    report = report.persist()
-    try:
-        report.where(quality.is_good()).select(*keep).write.mode("append").parquet(good_path)
-        quality.quarantine(report, rules, keep).write.mode("append").parquet(quarantine_path)
-    finally:
-        report.unpersist()
+    report.where(quality.is_good()).select(*keep).write.mode("append").parquet(good_path)
+    quality.quarantine(report, rules, keep).write.mode("append").parquet(quarantine_path)
 
 
 # Full load and change landing --------------------------------------------------
@@ -123,10 +128,16 @@ def snapshot_bronze_rows(sources: Mapping[str, DataFrame] | DataFrame) -> DataFr
 def snapshot_load_job(sources: Mapping[str, DataFrame] | DataFrame, bronze_path: str) -> None:
     """Write the full load to Bronze by (load date, source table).
 
-    The write replaces the partitions it holds, so repeating the load for the
-    same instant replaces rather than duplicates.
+    ``bronze_path`` belongs to the full load: a repeated load replaces the earlier
+    one, whatever its date.  A folder that also holds landed changes is refused.
     """
-    overwrite_partitions(snapshot_bronze_rows(sources), bronze_path, LANDING_PARTITIONS, cluster_by=[S.KEY])
+    rows = snapshot_bronze_rows(sources)
+    if exists(rows.sparkSession, bronze_path):
+        held = rows.sparkSession.read.schema(LANDED_SCHEMA).parquet(bronze_path)
+        if not held.where(F.col(S.CHANGE_SEQ) > 0).isEmpty():
+            raise ValueError(f"{bronze_path} holds landed changes; give the full load its own folder")
+    by_table = rows.repartitionByRange(*LANDING_PARTITIONS, S.KEY)
+    by_table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*LANDING_PARTITIONS).parquet(bronze_path)
 
 
 def land_changes(changes: DataFrame, bronze_path: str) -> None:
@@ -158,24 +169,18 @@ def gold_refresh(
 
 
 def publish_role_views(
-    tables: Mapping[str, DataFrame],
-    policy_columns: DataFrame,
-    policy_rows: DataFrame,
-    out_root: str,
+    spark: SparkSession, table_paths: Mapping[str, str], policy_columns: DataFrame, policy_rows_path: str
 ) -> list[tuple[str, str, str]]:
-    """Write every role's restricted view of every table it is granted.
+    """Publish every role's restricted view of every stored table it is granted.
 
-    Returns the (role, table, path) of each published view; a table a role is
-    not granted is never written for it.
+    Views are named ``<role>_<table>`` in the catalog's current database and read
+    the stored tables, which are never copied.  Returns (role, table, view).  A
+    role whose grants name none of a table's columns gets no view of it.
     """
-    policy = access.Policy.load(policy_columns, policy_rows)
     published = []
-    for role in policy.roles():
-        for table in policy.tables_of(role):
-            if table not in tables:
-                continue
-            view = policy.view(tables[table], table, role)
-            path = f"{out_root}/{role}/{table}"
-            view.write.mode("overwrite").parquet(path)
-            published.append((role, table, path))
+    for table, path in table_paths.items():
+        grants = access.granted_columns(policy_columns, table, spark.read.parquet(path).columns)
+        for role, columns in grants.items():
+            access.publish_view(spark, f"{role}_{table}", path, columns, policy_rows_path, role)
+            published.append((role, table, f"{role}_{table}"))
     return published

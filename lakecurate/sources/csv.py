@@ -1,8 +1,8 @@
 """Typed CSV sources for raw customer exports.
 
 Files are read against the declared eleven-column schema, never an inferred
-one.  Spark's CSV parser in PERMISSIVE mode gives exactly the load semantics
-the registry needs: an empty or unparsable field becomes NULL (``zz`` as an
+one.  Spark's CSV parser splits the fields as text, and one set of guarded
+conversions types them for every reader: an empty or unparsable field becomes NULL (``zz`` as an
 id, ``s/n`` as a house number, ``1,5`` as an amount, ``05/01/2024`` or
 ``2024-02-30`` as a date), dates are taken as ``yyyy-M-d`` optionally followed
 by a time of day, short rows are padded with NULLs, extra fields are dropped,
@@ -39,6 +39,27 @@ CSV_OPTIONS = {
 }
 
 
+# What a field must look like before it is converted.
+INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+
+
+def typed_field(text: Column, kind: T.DataType) -> Column:
+    """``text`` as ``kind``; NULL unless it is written in the declared form."""
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.DateType):
+        return F.when(text.rlike(DATE), F.regexp_extract(text, "^[0-9-]+", 0).try_cast(kind))
+    pattern = INTEGER if isinstance(kind, T.IntegralType) else DECIMAL
+    return F.when(text.rlike(pattern), text.try_cast(kind))
+
+
+def typed_fields(rows: DataFrame, schema: T.StructType = CUSTOMER_SCHEMA) -> DataFrame:
+    """Rows of text fields converted to the declared types."""
+    return rows.select(*(typed_field(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields))
+
+
 def read_csv_typed(
     spark: SparkSession,
     path: str,
@@ -46,17 +67,14 @@ def read_csv_typed(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read headed CSV files under ``path`` with a declared schema."""
-    return (
-        spark.read.options(**{**CSV_OPTIONS, "header": "true", **(options or {})})
-        .schema(schema)
-        .csv(path)
-    )
+    reader = spark.read.options(**{**CSV_OPTIONS, "header": "true", **(options or {})})
+    return typed_fields(reader.schema(as_text(schema)).csv(path), schema)
 
 
 def parse_csv_line(line: str | Column, schema: T.StructType = CUSTOMER_SCHEMA) -> Column:
-    """A struct of the typed fields of one CSV line."""
+    """A struct of the fields of one CSV line, as text."""
     column = F.col(line) if isinstance(line, str) else line
-    return F.from_csv(column, schema.simpleString(), CSV_OPTIONS)
+    return F.from_csv(column, as_text(schema).simpleString(), CSV_OPTIONS)
 
 
 def parse_csv_lines(
@@ -67,7 +85,7 @@ def parse_csv_lines(
 ) -> DataFrame:
     """Typed rows of a table of CSV lines; line 1 of every file is its header."""
     data = lines.where(F.col(line_number) > 1) if line_number else lines
-    return data.select(parse_csv_line(line, schema).alias("__r")).select("__r.*")
+    return typed_fields(data.select(parse_csv_line(line, schema).alias("__r")).select("__r.*"), schema)
 
 
 def field_count(line: str | Column) -> Column:
@@ -81,7 +99,7 @@ def field_count(line: str | Column) -> Column:
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 
-def _as_text(schema: T.StructType) -> T.StructType:
+def as_text(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
@@ -94,26 +112,23 @@ def csv_reject_report(
 ) -> DataFrame:
     """Data lines whose field count is wrong or holding a field that fails its type.
 
-    A typed field fails when it is non-empty yet parses to NULL with the same
-    parser the load uses, so the report and the load never disagree.  String
+    A typed field fails when it is non-empty yet converts to NULL as in the load, so the report and the load never disagree.  String
     fields never fail; fields beyond the declared ones are not checked.
     """
     width = len(schema.fields)
-    typed = [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    typed = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
     data = lines.where(F.col(line_number) > 1)
     parsed = data.select(
         file,
         line_number,
         line,
         field_count(line).alias("num_campos"),
-        parse_csv_line(line, _as_text(schema)).alias("__raw"),
-        parse_csv_line(line, schema).alias("__typed"),
+        parse_csv_line(line, schema).alias("__raw"),
     )
-    # The text parse gives NULL for an empty or missing field (and "" for a
-    # quoted empty one), so a field fails when its text is non-empty but its
-    # typed value is NULL.
-    present = lambda c: F.coalesce(F.col(f"__raw.{c}"), F.lit("")) != ""
-    failed = F.array(*[F.when(present(c) & F.col(f"__typed.{c}").isNull(), F.lit(c)) for c in typed])
+    # The parse gives NULL for an empty or missing field, and "" for a quoted empty one.
+    text = lambda f: F.col(f"__raw.{f.name}")
+    fails = lambda f: (F.coalesce(text(f), F.lit("")) != "") & typed_field(text(f), f.dataType).isNull()
+    failed = F.array(*[F.when(fails(f), F.lit(f.name)) for f in typed])
     report = parsed.select(
         file,
         line_number,

@@ -18,18 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lakecurate import schema as S
 from lakecurate.operators.cleanse import bronze
 from lakecurate.session import resolve_as_of
-from lakecurate.sources.csv import CSV_OPTIONS
+from lakecurate.sources.csv import CSV_OPTIONS, as_text, typed_fields
 
 
 def csv_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     reader = (
         spark.readStream.options(**{**CSV_OPTIONS, "header": "true"})
         .option("recursiveFileLookup", "true")
-        .schema(S.CUSTOMER_SCHEMA)
+        .schema(as_text(S.CUSTOMER_SCHEMA))
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.csv(landing)
+    return typed_fields(reader.csv(landing))
 
 
 def run_csv_bronze_ingest(

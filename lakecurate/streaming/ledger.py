@@ -25,16 +25,15 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
-# Widest list of ranges turned into a partition filter; beyond it the whole
-# ledger is scanned (still correct, only slower).
-MAX_PRUNED_RANGES = 10_000
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet folder at ``path``, or an empty frame when nothing was written yet."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -50,13 +49,12 @@ class EventLedger:
 
     def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
         """``events`` whose ``change_seq`` no earlier batch recorded."""
-        ranges = [
-            r[0]
-            for r in events.select(self._range().alias("faixa")).distinct().limit(MAX_PRUNED_RANGES + 1).collect()
-        ]
-        seen = read_if_present(self.spark, self.root, LEDGER_SCHEMA).where(F.col("lote") < batch_id)
-        if len(ranges) <= MAX_PRUNED_RANGES:
-            seen = seen.where(F.col("faixa").isin(*ranges)) if ranges else seen.where(F.lit(False))
+        ranges = [r[0] for r in events.select(self._range().alias("faixa")).distinct().collect()]
+        folders = [f for f in (f"{self.root}/faixa={r}" for r in ranges) if exists(self.spark, f)]
+        if not folders:
+            return events
+        ledger = self.spark.read.schema(LEDGER_SCHEMA).option("basePath", self.root).parquet(*folders)
+        seen = ledger.where(F.col("lote") < batch_id)
         return events.join(seen.select(S.CHANGE_SEQ), S.CHANGE_SEQ, "left_anti")
 
     def record(self, events: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 import tempfile
 import time
@@ -33,23 +32,6 @@ def spark():
     return session
 
 
-# Customers, phones and change events built by these helpers are made up for the tests.
-def customer_row(
-    key=1,
-    name="ANA",
-    country=None,
-    city="SP",
-    street="Rua A",
-    number=10,
-    phone="(11)91234-5678",
-    born=dt.date(1990, 1, 1),
-    updated=dt.date(2024, 1, 1),
-    person_type="PF",
-    income=1000.0,
-):
-    return (key, name, country, city, street, number, phone, born, updated, person_type, income)
-
-
 @pytest.fixture
 def customers(spark):
     def make(rows):
@@ -58,15 +40,6 @@ def customers(spark):
     return make
 
 
-def change_row(seq, op, commit, key, ingest=None, file="f0", table="clientes_pf", name="ANA", phone="(11)91234-5678"):
-    commit_ts = dt.datetime.fromisoformat(commit)
-    ingest_ts = dt.datetime.fromisoformat(ingest) if ingest else commit_ts + dt.timedelta(seconds=5)
-    image = (name, "Brasil", "SP", "Rua A", 10, phone, dt.date(1990, 1, 1), commit_ts.date(), "PF", 100.0)
-    if op == "D":
-        image = (None,) * 10
-    return (seq, op, commit_ts, ingest_ts, file, table, key) + image
-
-
 @pytest.fixture
 def change_log(spark):
     def make(rows):

@@ -1,50 +1,34 @@
-"""Bronze then Silver on one or two rows: current version, phone validation, ties, NULL phones."""
+"""Bronze then Silver: which version of a customer stays, and what becomes of its phone."""
 
 import datetime as dt
 
+import pytest
+from made_up_rows import customer_row
+
 from lakecurate.operators import cleanse
 from lakecurate.plans.jobs import silver
-from conftest import customer_row
-
-AS_OF = dt.date(2025, 1, 1)
-# The customers below (names, phones, dates) are made up for the tests.
-
-
-def bronze_silver(customers, rows):
-    return silver(cleanse.bronze(customers(rows), AS_OF)).collect()
 
 
-def test_newest_version_kept_with_its_phone(customers):
-    rows = bronze_silver(
-        customers,
-        [
-            customer_row(1, "Ana", phone="(11)99999-1234", updated=dt.date(2024, 1, 1), income=1000.0),
-            customer_row(1, "Ana", phone="(11)88888-0000", updated=dt.date(2023, 1, 1), income=900.0),
-        ],
-    )
-    assert len(rows) == 1
-    assert rows[0]["cod_cliente"] == 1
-    assert rows[0]["num_telefone_cliente"] == "(11)99999-1234"
-    assert rows[0]["nm_cliente"] == "ANA"
-    assert rows[0]["anomesdia"] == "20250101"
+def curated(customers, *versions):
+    """Silver of one customer (made up) whose versions are (day of March 2022, phone)."""
+    rows = [customer_row(70, "Iracema dos Anjos", phone=p, updated=dt.date(2022, 3, day), number=i) for i, (day, p) in enumerate(versions)]
+    return silver(cleanse.bronze(customers(rows), dt.date(2022, 4, 9))).collect()
 
 
-def test_digits_only_phone_becomes_null(customers):
-    rows = bronze_silver(customers, [customer_row(2, "Bruno", phone="11999991234")])
-    assert len(rows) == 1 and rows[0]["num_telefone_cliente"] is None
+def test_later_version_wins_whatever_the_row_order(customers):
+    versions = [(8, "(85)97310-2264"), (21, "(85)98122-7045"), (15, None)]
+    for order in (versions, versions[::-1]):
+        (row,) = curated(customers, *order)
+        assert (row["nm_cliente"], row["num_telefone_cliente"], row["anomesdia"]) == ("IRACEMA DOS ANJOS", "(85)98122-7045", "20220409")
 
 
-def test_two_versions_on_the_same_date_leave_one(customers):
-    rows = bronze_silver(
-        customers,
-        [
-            customer_row(3, "Carla", phone="(31)99999-0000", income=3000.0),
-            customer_row(3, "Carla", phone="(31)99999-1111", income=3100.0),
-        ],
-    )
-    assert len(rows) == 1
+@pytest.mark.parametrize("phone", ["85973102264", "(85) 97310-2264", "+55(85)97310-2264", "(85)7310-2264", "", None])
+def test_newest_phone_out_of_shape_is_null_even_if_an_older_one_was_good(customers, phone):
+    (row,) = curated(customers, (2, "(85)97310-2264"), (3, phone))
+    assert row["num_telefone_cliente"] is None
 
 
-def test_null_phone_stays_null(customers):
-    rows = bronze_silver(customers, [customer_row(4, "Daniela", phone=None)])
-    assert len(rows) == 1 and rows[0]["num_telefone_cliente"] is None
+def test_versions_of_one_day_leave_a_single_whole_row(customers):
+    phones = ["(85)97310-2264", "(85)98122-7045", "(85)99654-3108"]
+    (row,) = curated(customers, *((30, p) for p in phones))
+    assert row["num_telefone_cliente"] == phones[row["num_casa_cliente"]]

@@ -6,7 +6,9 @@ import random
 
 from lakecurate import schema as S
 from lakecurate.operators import cdc
-from conftest import change_row
+from pyspark.sql import functions as F
+
+from made_up_rows import change_row
 
 
 def rows_of(df):
@@ -125,8 +127,11 @@ def test_merge_accepts_the_landed_full_load(spark, change_log, tmp_path):
         "dt_nascimento_cliente date, dt_atualizacao date, tp_pessoa string, vl_renda double, snapshot_ts timestamp",
     )
     path = str(tmp_path / "bronze_snapshot")
-    jobs.snapshot_load_job(snap, path)
+    earlier = snap.withColumn("snapshot_ts", F.lit(dt.datetime(2023, 12, 30, 3)))
+    for load in (earlier, snap):
+        jobs.snapshot_load_job(load, path)
     landed = spark.read.parquet(path)
+    assert landed.count() == 1
     log = change_log([change_row(1, "U", "2024-02-01 00:00:00", 5, name="NOVO")])
     assert rows_of(cdc.merge(landed, log).select(S.NAME)) == rows_of(cdc.merge(snap, log).select(S.NAME)) == [("NOVO",)]
 

@@ -41,12 +41,11 @@ def test_gold_refresh_and_role_view_commands(spark, data_root, tmp_path):
     view = spark.read.parquet(f"{gold}/gold_clientes")
     metrics = spark.read.parquet(f"{gold}/gold_clientes_metricas")
     assert view.count() > 0 and metrics.count() > 0
-    out = str(tmp_path / "views")
     cli.main(
         ["role-views", "--table", f"gold_clientes={gold}/gold_clientes",
          "--policy-columns", f"{tables}/perfil_colunas.parquet",
-         "--policy-rows", f"{tables}/perfil_paises.parquet", "--out", out]
+         "--policy-rows", f"{tables}/perfil_paises.parquet"]
     )
-    south = spark.read.parquet(f"{out}/operacoes_sul/gold_clientes")
+    south = spark.table("operacoes_sul_gold_clientes")
     assert "dt_atualizacao" not in south.columns
     assert {r[0] for r in south.select("nm_pais_cliente").distinct().collect()} <= {"Brasil", "Uruguai", "Argentina", "Paraguai"}

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakecurate import schema as S
+from lakecurate.plans import jobs
 from lakecurate.operators import access, clusters, sketches
-from conftest import customer_row
+from made_up_rows import customer_row
 
 
 @pytest.fixture
@@ -46,13 +47,17 @@ def test_unknown_role_or_missing_scope_gets_nothing(customers, policy):
     assert access.role_view(df, "other_table", *policy, "ops").count() == 0
 
 
-def test_filter_uses_a_pushed_down_in_list(customers, policy, tmp_path):
-    path = str(tmp_path / "t")
-    customers([customer_row(1, country="Brasil")]).write.parquet(path)
-    df = customers([]).sparkSession.read.parquet(path)
-    plan = access.role_view(df, "t", *policy, "ops")._jdf.queryExecution().executedPlan().toString()
-    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
-    assert "nm_pais_cliente,Brasil" in pushed
+def test_views_read_the_stored_table_and_skip_empty_grants(spark, customers, policy, tmp_path):
+    path, countries = str(tmp_path / "t"), str(tmp_path / "countries")
+    customers([customer_row(1, country="Brasil"), customer_row(2, country="Chile")]).write.parquet(path)
+    columns, rows = policy
+    rows.write.parquet(countries)
+    absent = spark.createDataFrame([("lost", "t", "no_such_column")], columns.schema)
+    published = jobs.publish_role_views(spark, {"t": path}, columns.unionByName(absent), countries)
+    assert [(role, table) for role, table, _ in published] == [("all", "t"), ("noscope", "t"), ("ops", "t")]
+    seen = {role: spark.table(view) for role, _, view in published}
+    assert [r["cod_cliente"] for r in seen["ops"].collect()] == [1]
+    assert (seen["all"].columns, seen["all"].count(), seen["noscope"].count()) == (["vl_renda"], 2, 0)
 
 
 def union_find_clusters(rows):

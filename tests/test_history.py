@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakecurate import schema as S
 from lakecurate.functions.columns import age_in_years
 from lakecurate.operators import history
-from conftest import customer_row
+from made_up_rows import customer_row
 
 AS_OF = dt.date(2025, 1, 1)
 

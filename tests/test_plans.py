@@ -21,7 +21,8 @@ def test_top_n_avoids_a_full_sort(spark, data_root):
 def test_birth_filter_and_columns_reach_the_scan(spark, data_root):
     df = registry.average_current_age(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().sparkPlan().toString()
-    assert "ReadSchema" in text
+    read = text.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
+    assert {field.split(":")[0] for field in read.split(",")} == {"cod_cliente", "dt_atualizacao", "dt_nascimento_cliente"}
 
 
 def test_filter_is_pushed_to_parquet(spark, data_root):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from lakecurate import schema as S
 from lakecurate.operators import cdc, quality
-from conftest import change_row, customer_row
+from made_up_rows import change_row, customer_row
 
 AS_OF = dt.date(2025, 1, 1)
 SLOW = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -6,7 +6,7 @@ import pytest
 
 from lakecurate import schema as S
 from lakecurate.operators import quality
-from conftest import customer_row
+from made_up_rows import customer_row
 
 AS_OF = dt.date(2025, 1, 1)
 FLAGS = [

@@ -7,8 +7,9 @@ import uuid
 from lakecurate import schema as S
 from lakecurate.operators import cleanse
 from lakecurate.sources import catalog, csv
+from lakecurate.schema import CUSTOMER_SCHEMA
 from lakecurate.sources.parquet import append_partitioned, overwrite_partitions, read_partitioned
-from conftest import customer_row
+from made_up_rows import customer_row
 
 HEADER = ",".join(S.CUSTOMER_COLUMNS)
 # Made-up export lines with typical defects: bad id, bad dates, decimal comma,
@@ -106,3 +107,24 @@ def test_full_load_tags_tables_with_one_load_time(customers):
         (2, "clientes_pf", dt.datetime(2024, 1, 1, 3)),
         (3, "clientes_pj", dt.datetime(2024, 1, 1, 3)),
     ]
+
+
+# Fields made up for the test: none is written in its declared form.
+WRONG = {
+    "dt_atualizacao": ["2024", "2024-05", "2024-01-05 lixo", "2024-02-30"],
+    "num_casa_cliente": ["\uff11\uff12", "1.0", "s/n"],
+    "vl_renda": ["1e3", "1.5d", "NaN", "Infinity", "1,5"],
+}
+
+
+def test_values_in_another_form_are_null_and_reported(spark):
+    names = CUSTOMER_SCHEMA.fieldNames()
+    good = dict.fromkeys(names, "") | {"cod_cliente": "7", "dt_atualizacao": "2024-1-5 10:20:30", "num_casa_cliente": "-3", "vl_renda": "12.50"}
+    cases = [(None, good)] + [(field, good | {field: value}) for field, values in WRONG.items() for value in values]
+    lines = [("f.csv", i + 2, ",".join(f'"{v}"' if "," in v else v for v in row.values())) for i, (_, row) in enumerate(cases)]
+    table = spark.createDataFrame(lines, "arquivo string, num_linha int, linha string")
+    first, *others = csv.parse_csv_lines(table).collect()
+    assert (str(first["dt_atualizacao"]), first["num_casa_cliente"], first["vl_renda"]) == ("2024-01-05", -3, 12.5)
+    assert [row[field] for row, (field, _) in zip(others, cases[1:])] == [None] * len(others)
+    report = {r["num_linha"]: r["campos_invalidos"] for r in csv.csv_reject_report(table).collect()}
+    assert report == {i + 2: [field] for i, (field, _) in enumerate(cases) if field}

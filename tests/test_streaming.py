@@ -8,7 +8,7 @@ from lakecurate import schema as S
 from lakecurate.operators import cdc
 from lakecurate.streaming import changes as stream
 from lakecurate.streaming import csv_ingest
-from conftest import change_row
+from made_up_rows import change_row
 
 WAVES = [
     [
@@ -125,8 +125,8 @@ def test_ledger_returns_unseen_events_and_prunes_ranges(spark, tmp_path):
     assert sorted(r[0] for r in unseen.collect()) == list(range(25, 32))
     # a replay of batch 0 sees nothing as already recorded by an earlier batch
     assert ledger.unseen(first, 0).count() == 25
-    plan = unseen._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "faixa" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    opened = unseen.inputFiles()
+    assert opened and all("/faixa=2/" in file for file in opened)
 
 
 def test_versioned_folder_keeps_complete_versions_and_prunes_its_own(spark, tmp_path):
