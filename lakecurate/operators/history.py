@@ -109,6 +109,18 @@ def average_current_age(df: DataFrame, as_of: dt.date) -> DataFrame:
     return current_ages(df, as_of).agg(F.avg(S.AGE).cast("double").alias("idade_media"))
 
 
+def customer_summary(df: DataFrame) -> DataFrame:
+    """Per customer the number of stored versions and the birth date of the current row, in one pass.
+
+    The current row is the one that :func:`current_ages` takes.
+    """
+    born = F.col(S.BIRTH)
+    # Among rows of the newest date a missing birth date comes first, then the earliest.
+    ranked = F.struct(S.UPDATED, born.isNull().alias("missing"), F.negative(F.unix_date(born)).alias("earlier"), S.BIRTH)
+    counted = df.groupBy(S.KEY).agg(F.count(F.lit(1)).alias("num_atualizacoes"), F.max(ranked).alias("__current"))
+    return counted.select(S.KEY, "num_atualizacoes", F.col(f"__current.{S.BIRTH}").alias(S.BIRTH))
+
+
 def version_count_distribution(df: DataFrame) -> DataFrame:
     """Customers per number of stored versions."""
     return (

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecurate import schema as S
-from lakecurate.functions.columns import utc_date, utc_instant, yyyymmdd
+from lakecurate.functions.columns import age_in_years, utc_date, utc_instant, yyyymmdd
 from lakecurate.operators import access, cleanse, gold, history, quality
 from lakecurate.operators.cdc import snapshot_events
-from lakecurate.session import resolve_as_of, resolve_instant
+from lakecurate.session import fresh_path, resolve_as_of, resolve_instant
 from lakecurate.sources.catalog import register_partitions
 from lakecurate.sources.parquet import append_partitioned, overwrite_table, read_partitioned
 from lakecurate.streaming.ledger import exists
@@ -62,13 +62,17 @@ def etl_job(
 def analysis_report(raw: DataFrame, as_of: dt.date | None = None, n: int = 5) -> DataFrame:
     """The ``n`` most updated customers, each row carrying the mean current age.
 
-    The mean is a one-row aggregate attached as a scalar subquery, so it is
-    computed once and never joined row by row.
+    Raw versions are read once, into a stored row per customer that both
+    results come from.
     """
     day = resolve_as_of(as_of)
-    top = history.top_n_most_updated(raw, n)
-    mean_age = history.average_current_age(raw, day)
-    return top.withColumn("idade_media", mean_age.scalar())
+    summary = history.customer_summary(raw)
+    path = fresh_path(raw.sparkSession, "customer_summary")
+    summary.write.parquet(path)
+    customers = raw.sparkSession.read.schema(summary.schema).parquet(path)
+    top = history.top_n(customers, n, "num_atualizacoes", [S.KEY])
+    ages = customers.where(F.col(S.BIRTH).isNotNull()).select(age_in_years(S.BIRTH, day).alias(S.AGE))
+    return top.withColumn("idade_media", ages.agg(F.avg(S.AGE).cast("double")).scalar())
 
 
 def quality_job(

@@ -5,11 +5,11 @@ checkpoint records which files were consumed, so a restart resumes where the
 last committed batch ended) and is run with ``availableNow`` triggers by a
 scheduler, or continuously.
 
-* :func:`run_current_state` keeps the current source tables.  Every batch is
-  folded into the previous state version with the same merge as the batch
-  operators -- greatest (commit_ts, change_seq) per key, deletes kept as
-  tombstones -- so late, re-delivered and out-of-order events settle
-  correctly and a replayed batch changes nothing.  Optionally it also counts
+* :func:`run_current_state` keeps the current source tables.  Every batch adds
+  its winning events, which readers merge like the batch operators do --
+  greatest (commit_ts, change_seq) per key, deletes kept as tombstones -- so
+  late, re-delivered and out-of-order events settle correctly, a batch writes
+  no more than it brought, and a replayed one changes nothing.  Optionally it also counts
   each key's distinct events, keeping a ledger of applied ``change_seq`` so a
   re-delivery is never counted twice, and calls a hook after each update
   (e.g. a Gold refresh).
@@ -30,22 +30,11 @@ from pyspark.sql import types as T
 
 from lakecurate import schema as S
 from lakecurate.functions.columns import PHONE_PATTERN, has_shape, utc_hour_start
-from lakecurate.operators.cdc import EVENT_COLUMNS, dedupe_events, snapshot_events
+from lakecurate.operators.cdc import EVENT_COLUMNS, dedupe_events
 from lakecurate.streaming.ledger import EventLedger, read_if_present
+from lakecurate.streaming.state import FULL_LOAD, StateStore
 from lakecurate.streaming.versions import VersionedFolder
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField(S.SOURCE_TABLE, T.StringType()),
-        T.StructField(S.KEY, T.LongType()),
-        T.StructField(S.OP, T.StringType()),
-        T.StructField(S.COMMIT_TS, T.TimestampType()),
-        T.StructField(S.CHANGE_SEQ, T.LongType()),
-    ]
-    + [f for f in S.CUSTOMER_SCHEMA.fields if f.name in S.IMAGE_COLUMNS]
-    + [T.StructField("first_ingest_ts", T.TimestampType()), T.StructField("num_eventos", T.LongType())]
-)
-STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
 
 def change_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder as a stream of change rows (declared schema, new files only)."""
@@ -64,89 +53,38 @@ def _start(stream: DataFrame, handler, checkpoint: str, mode: str = "append", on
 # Current state ---------------------------------------------------------------
 
 
-def fold_into_state(previous: DataFrame, events: DataFrame) -> DataFrame:
-    """Merge new events (each with ``num_eventos``) into a state of winning events.
-
-    One grouped aggregation: the winner is the greatest (commit_ts,
-    change_seq) of the key, the count is summed.  Map-side partial
-    aggregation keeps a hot key cheap.
-    """
-    rows = previous.select(*STATE_COLUMNS).unionByName(events.select(*STATE_COLUMNS))
-    # Among copies of one event the earlier landing ranks higher.
-    earlier = F.negative(F.unix_micros("first_ingest_ts")).alias("__earlier")
-    winner = F.max(
-        F.struct(S.COMMIT_TS, S.CHANGE_SEQ, earlier, S.OP, *S.IMAGE_COLUMNS, "first_ingest_ts")
-    ).alias("__w")
-    merged = rows.groupBy(*S.CDC_KEY).agg(F.sum("num_eventos").cast("bigint").alias("num_eventos"), winner)
-    return merged.select(
-        *S.CDC_KEY,
-        F.col("__w.op").alias(S.OP),
-        F.col(f"__w.{S.COMMIT_TS}").alias(S.COMMIT_TS),
-        F.col(f"__w.{S.CHANGE_SEQ}").alias(S.CHANGE_SEQ),
-        *[F.col(f"__w.{c}").alias(c) for c in S.IMAGE_COLUMNS],
-        F.col("__w.first_ingest_ts").alias("first_ingest_ts"),
-        "num_eventos",
-    )
-
-
-def initial_state(spark: SparkSession, snapshot: DataFrame | None) -> DataFrame:
-    """The state before any change file: the full load as insert events, or empty."""
-    if snapshot is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    events = snapshot_events(snapshot).withColumns(
-        {"first_ingest_ts": F.col(S.COMMIT_TS), "num_eventos": F.lit(1).cast("bigint")}
-    )
-    return events.select(*STATE_COLUMNS)
-
-
 class StateUpdater:
-    """``foreachBatch`` handler folding each batch into versioned state folders."""
+    """``foreachBatch`` handler adding each batch's winning events to the stored state."""
 
     def __init__(
         self,
         spark: SparkSession,
-        state_root: str,
-        snapshot: DataFrame | None = None,
-        count_events: bool = False,
-        ledger_root: str | None = None,
+        state: StateStore,
+        ledger: EventLedger | None = None,
         after_update: Callable[[SparkSession, DataFrame, int], None] | None = None,
     ):
         self.spark = spark
-        self.state = VersionedFolder(spark, state_root)
-        self.snapshot = snapshot
-        self.count_events = count_events
-        self.ledger = EventLedger(spark, ledger_root) if count_events else None
+        self.state = state
+        self.ledger = ledger
         self.after_update = after_update
 
-    def previous(self, batch_id: int) -> DataFrame:
-        version = self.state.latest_before(batch_id)
-        if version is None:
-            return initial_state(self.spark, self.snapshot)
-        return self.state.read(version, STATE_SCHEMA)
-
-    def new_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        events = dedupe_events(batch).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS, "first_ingest_ts")
-        if not self.count_events:
-            return events.withColumn("num_eventos", F.lit(0).cast("bigint"))
-        # Keep only events no earlier batch applied, and record them in the
-        # ledger under this batch id (a replay overwrites its own entry).
-        fresh = self.ledger.unseen(events, batch_id).persist()
-        self._cached.append(fresh)
-        self.ledger.record(fresh, batch_id)
-        return fresh.withColumn("num_eventos", F.lit(1).cast("bigint"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        self._cached = [batch]
-        try:
-            events = self.new_events(batch, batch_id)
-            state = fold_into_state(self.previous(batch_id), events)
-            self.state.write(state, batch_id)
-        finally:
-            for frame in self._cached:
-                frame.unpersist()
+        events = dedupe_events(batch).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS, "first_ingest_ts")
+        if self.ledger is None:
+            self.state.add(events.withColumn("num_eventos", F.lit(0).cast("bigint")), batch_id)
+        else:
+            # Only events that no earlier batch applied count; a replay
+            # overwrites its own entry in the ledger.
+            events = events.persist()
+            fresh = self.ledger.unseen(events, batch_id).persist()
+            try:
+                self.ledger.record(fresh, batch_id)
+                self.state.add(fresh.withColumn("num_eventos", F.lit(1).cast("bigint")), batch_id)
+            finally:
+                fresh.unpersist()
+                events.unpersist()
         if self.after_update is not None:
-            self.after_update(self.spark, self.state.read(batch_id, STATE_SCHEMA), batch_id)
+            self.after_update(self.spark, self.state.read(batch_id), batch_id)
 
 
 def run_current_state(
@@ -159,20 +97,27 @@ def run_current_state(
     count_events: bool = False,
     ledger_root: str | None = None,
     after_update: Callable[[SparkSession, DataFrame, int], None] | None = None,
+    compact_every: int = 16,
 ) -> None:
-    """Fold every newly landed change file into the state, then stop."""
-    updater = StateUpdater(spark, state_root, snapshot, count_events, ledger_root, after_update)
+    """Fold every newly landed change file into the state, then stop.
+
+    With a ``snapshot`` the state holds its rows from the start, also while no
+    change file has landed; ``after_update`` then runs for it as well.
+    """
+    state = StateStore(spark, state_root, compact_every)
+    if snapshot is not None:
+        state.start(snapshot)
+        if after_update is not None and state.stored_batches() == [FULL_LOAD]:
+            after_update(spark, state.read(), FULL_LOAD)
+    ledger = EventLedger(spark, ledger_root) if count_events else None
+    updater = StateUpdater(spark, state, ledger, after_update)
     query = _start(change_stream(spark, landing, files_per_batch), updater, checkpoint)
     query.awaitTermination()
 
 
 def latest_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The newest complete state version (tombstones included)."""
-    folder = VersionedFolder(spark, state_root)
-    version = folder.latest_before(None)
-    if version is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return folder.read(version, STATE_SCHEMA)
+    """The state after the newest complete batch (tombstones included)."""
+    return StateStore(spark, state_root).read()
 
 
 def live_from_state(state: DataFrame) -> DataFrame:
@@ -201,7 +146,7 @@ class DedupeWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         first = Window.partitionBy(S.CHANGE_SEQ).orderBy(S.INGEST_TS, S.LANDING_FILE)
-        earliest = batch.withColumn("__r", F.row_number().over(first)).where(F.col("__r") == 1).drop("__r")
+        earliest = batch.withColumn("__r", F.row_number().over(first)).where(F.col("__r") == 1).drop("__r").persist()
         fresh = self.ledger.unseen(earliest, batch_id).persist()
         try:
             (
@@ -214,6 +159,7 @@ class DedupeWriter:
             self.ledger.record(fresh, batch_id)
         finally:
             fresh.unpersist()
+            earliest.unpersist()
 
 
 DEDUPE_SCHEMA = T.StructType(list(S.CDC_SCHEMA.fields) + [T.StructField("lote", T.LongType())])

@@ -2,12 +2,11 @@
 files only, then refresh Gold after every successful update.
 
 The state starts from the database full load (each row an insert at the load
-time).  Each micro-batch reads only files the checkpoint has not consumed,
-folds their events into the previous state version (tombstones and per-key
-event counts kept, re-deliveries counted once through the applied-event
-ledger) and writes a new version beside it, never over the one it reads.
-After the new version is complete, the Gold view and metrics are rebuilt from
-it.  A stop, restart or replayed batch therefore leaves the same Silver and
+time).  Each micro-batch reads only files the checkpoint has not consumed
+and stores their winning events beside the earlier ones, never over what it
+reads (tombstones and per-key event counts kept, re-deliveries counted once
+through the applied-event ledger).  After the batch is stored, the Gold view
+and metrics are rebuilt.  A stop, restart or replayed batch therefore leaves the same Silver and
 Gold.
 """
 
@@ -23,8 +22,8 @@ from lakecurate import schema as S
 from lakecurate.operators.gold import curate_state
 from lakecurate.plans.jobs import gold_refresh
 from lakecurate.session import resolve_as_of
-from lakecurate.streaming.changes import STATE_SCHEMA, latest_state, run_current_state
-from lakecurate.streaming.versions import VersionedFolder
+from lakecurate.streaming.changes import latest_state, run_current_state
+from lakecurate.streaming.state import StateStore
 
 SILVER_COLUMNS = (
     [S.SOURCE_TABLE, S.KEY, S.NAME, S.COUNTRY, S.CITY, S.STREET, S.HOUSE_NUMBER, S.PHONE]
@@ -76,26 +75,25 @@ def incremental_silver_job(
 
 
 def current_silver(spark: SparkSession, silver_root: str) -> DataFrame:
-    """Silver as of the newest complete state version."""
+    """Silver after the newest complete batch."""
     return silver_rows(latest_state(spark, f"{silver_root}/state"))
 
 
 def state_versions(spark: SparkSession, silver_root: str) -> DataFrame:
-    """Audit of the stored Silver state versions: batch, keys, live keys, tombstones.
+    """Audit of the Silver state after each stored batch: keys, live keys, tombstones.
 
-    One aggregation per complete version (the version list is a folder
-    listing); lets an operator see how the streaming upkeep advanced.
+    ``lote`` -1 is the full load.  Lets an operator see how the upkeep advanced.
     """
-    folder = VersionedFolder(spark, f"{silver_root}/state")
+    state = StateStore(spark, f"{silver_root}/state")
     parts = [
-        folder.read(version, STATE_SCHEMA).agg(
-            F.lit(version).cast("bigint").alias("lote"),
+        state.read(batch_id).agg(
+            F.lit(batch_id).cast("bigint").alias("lote"),
             F.count(F.lit(1)).alias("num_chaves"),
             F.count_if(F.col(S.OP) != S.OP_DELETE).alias("num_vivas"),
             F.count_if(F.col(S.OP) == S.OP_DELETE).alias("num_removidas"),
             F.max(S.COMMIT_TS).alias("ultimo_commit_ts"),
         )
-        for version in folder.complete_versions()
+        for batch_id in state.stored_batches()
     ]
     if not parts:
         schema = "lote bigint, num_chaves bigint, num_vivas bigint, num_removidas bigint, ultimo_commit_ts timestamp"

@@ -69,6 +69,66 @@ def test_event_counts_ignore_redeliveries(spark, tmp_path):
     assert counts == {1: 2, 2: 3, 3: 1}
 
 
+def test_state_keeps_its_rows_over_compactions_and_replays(spark, tmp_path):
+    from lakecurate.streaming.state import StateStore
+
+    landing, state, ck = str(tmp_path / "land"), str(tmp_path / "state"), str(tmp_path / "ck")
+    for i in range(len(WAVES)):
+        land(spark, landing, i)
+        stream.run_current_state(spark, landing, state, ck, compact_every=1)
+    expected = sorted_rows(cdc.live_state(spark.createDataFrame(all_rows(), S.CDC_SCHEMA)))
+    store = StateStore(spark, state, compact_every=1)
+    assert store.full.complete_versions() == [0, 1, 2]
+    assert sorted_rows(stream.live_from_state(store.read())) == expected
+    # A replay of the newest batch reads only what clean-up keeps.
+    assert [path.split("/")[-2:] for path in store.superseded()] == [
+        ["completo", "v=000000000000"], ["lotes", "v=000000000000"], ["lotes", "v=000000000001"]
+    ]
+    last = spark.createDataFrame(WAVES[2], S.CDC_SCHEMA)
+    stream.StateUpdater(spark, store)(last, 2)
+    assert sorted_rows(stream.live_from_state(store.read())) == expected
+
+
+def test_a_batch_writes_only_its_own_keys(spark, tmp_path):
+    from lakecurate.streaming.state import StateStore
+
+    landing, state = str(tmp_path / "land"), str(tmp_path / "state")
+    for i in range(len(WAVES)):
+        land(spark, landing, i)
+        stream.run_current_state(spark, landing, state, str(tmp_path / "ck"))
+    batches = StateStore(spark, state).batches
+    assert [sorted(r[S.KEY] for r in batches.read(v).collect()) for v in batches.complete_versions()] == [[1, 2], [1, 2], [2, 3]]
+
+
+def test_silver_and_gold_follow_the_full_load_and_each_batch(spark, tmp_path):
+    from lakecurate.operators import gold
+    from lakecurate.streaming import incremental
+
+    image = change_row(0, "I", "2023-12-31 00:00:00", 0)[7:]
+    columns = ["source_table string", *(f"{f.name} {f.dataType.simpleString()}" for f in S.CUSTOMER_SCHEMA), "snapshot_ts timestamp"]
+    full_load = spark.createDataFrame(
+        [("clientes_pf", key, *image, dt.datetime(2023, 12, 31)) for key in (1, 9)], ", ".join(columns)
+    )
+    landing, root, day = tmp_path / "land", str(tmp_path / "lake"), dt.date(2025, 1, 1)
+    landing.mkdir()
+
+    def run():
+        incremental.incremental_silver_job(
+            spark, str(landing), f"{root}/silver", str(tmp_path / "ck"), full_load, gold_root=f"{root}/gold", as_of=day
+        )
+        return (
+            {r[S.KEY] for r in incremental.current_silver(spark, f"{root}/silver").collect()},
+            sorted_rows(spark.read.parquet(f"{root}/gold/gold_clientes")),
+        )
+
+    nothing = spark.createDataFrame([], S.CDC_SCHEMA)
+    assert run() == ({1, 9}, sorted_rows(gold.gold_customer_view(full_load, nothing, day)))
+    for i in range(len(WAVES)):
+        land(spark, str(landing), i)
+        landed = spark.createDataFrame([r for wave in WAVES[: i + 1] for r in wave], S.CDC_SCHEMA)
+        assert run()[1] == sorted_rows(gold.gold_customer_view(full_load, landed, day))
+
+
 def test_dedupe_passes_the_first_landed_copy_once(spark, tmp_path):
     landing = str(tmp_path / "land")
     for i in range(len(WAVES)):
