@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.storage import text_or_empty
+from lakecurate.llm.storage import text_or_empty, written
 
 MIN_WORDS = 50
 # Whitespace at which a unit ends: a line break, or before a capital letter.
@@ -68,6 +68,9 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
         .where("first <> last")
         .select("digest", "first")
     )
+    # Stored, so that the join below has a plain shuffle on both sides: only then
+    # does adaptive execution split a unit that very many documents share.
+    firsts = written(firsts, "repeated-units")
     later = units.join(firsts, "digest").where("struct(doc_id, unit) <> first").dropDuplicates(["doc_id", "unit"])
     order = F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
     return (
