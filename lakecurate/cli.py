@@ -8,6 +8,8 @@ use with ``spark-submit`` or a scheduler:
     python -m lakecurate land-changes --changes ... --bronze ...
     python -m lakecurate incremental-silver --landing ... --silver ... --checkpoint ... --snapshot ... --gold ...
     python -m lakecurate gold-refresh --snapshot ... --changes ... --gold ...
+    python -m lakecurate gold-from-silver --silver ... --gold ...
+    python -m lakecurate remove-deleted --snapshot ... --changes ... --silver ... --log ...
     python -m lakecurate role-views --table gold_clientes=... --policy-columns ... --policy-rows ... --out ...
     python -m lakecurate query top_n_most_updated --tables /data/registry --out ...
 """
@@ -21,7 +23,7 @@ from lakecurate.operators import gold as gold_ops
 from lakecurate.plans import changes, gold, jobs, layers, registry
 from lakecurate.session import build_session
 from lakecurate.sources import csv, jdbc
-from lakecurate.sources.parquet import overwrite_table
+from lakecurate.sources.parquet import overwrite_table, read_partitioned
 from lakecurate.streaming import incremental
 
 QUERY_MODULES = [registry, layers, changes, gold]
@@ -95,6 +97,15 @@ def build_parser() -> argparse.ArgumentParser:
     views.add_argument("--policy-columns", required=True)
     views.add_argument("--policy-rows", required=True)
 
+    from_silver = sub.add_parser("gold-from-silver", help="Rebuild Gold from the stored Silver runs alone")
+    from_silver.add_argument("--silver", required=True)
+    from_silver.add_argument("--gold", required=True)
+    from_silver.add_argument("--as-of")
+
+    deletes = sub.add_parser("remove-deleted", help="Take customers deleted at the source out of stored Silver")
+    for name in ("--snapshot", "--changes", "--silver", "--log"):
+        deletes.add_argument(name, required=True)
+
     query = sub.add_parser("query", help="Run one named query over a folder of input tables")
     query.add_argument("name")
     query.add_argument("--tables", required=True)
@@ -139,6 +150,12 @@ def main(argv: list[str] | None = None) -> None:
         )
         root = args.gold.rstrip("/")
         jobs.gold_refresh(state, f"{root}/gold_clientes", f"{root}/gold_clientes_metricas", _date(args.as_of))
+    elif args.command == "gold-from-silver":
+        root = args.gold.rstrip("/")
+        runs = read_partitioned(spark, args.silver)
+        jobs.gold_from_silver(runs, f"{root}/gold_clientes", f"{root}/gold_clientes_metricas", _date(args.as_of))
+    elif args.command == "remove-deleted":
+        jobs.remove_deleted(spark.read.parquet(args.snapshot), spark.read.parquet(args.changes), args.silver, args.log)
     elif args.command == "role-views":
         paths = dict(t.split("=", 1) for t in args.table)
         jobs.publish_role_views(spark, paths, spark.read.parquet(args.policy_columns), args.policy_rows)

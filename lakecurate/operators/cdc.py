@@ -28,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecurate import schema as S
@@ -257,35 +257,47 @@ def replay_free(cdc: DataFrame) -> DataFrame:
 ABSENT, LIVE, DELETED = "ausente", "vivo", "removido"
 
 
-def prior_states(snapshot: DataFrame | None, cdc: DataFrame) -> DataFrame:
-    """Every log event with the state of its key just before it: absent, live or deleted.
+def with_previous(events: DataFrame, value: str, name: str) -> DataFrame:
+    """Adds column ``name``: the ``value`` of the key's previous event, NULL if there is none.
 
-    The state before an event is set by the key's previous event in
-    (commit_ts, change_seq) order, the full load counting as inserts.  The
-    previous event is found in two bounded pieces, as for late arrivals:
-    within the event's (key, commit minute) group, else the last event of the
-    key's latest earlier minute, taken from a (key, minute) table.
+    ``value`` must never be NULL.  The previous event is found in two bounded
+    pieces, as for late arrivals: within the event's (key, commit minute)
+    group, else the last event of the key's latest earlier minute, taken from
+    a (key, minute) table.
     """
     keys = list(S.CDC_KEY)
-    events = dedupe_events(cdc, with_image=False).select(*EVENT_COLUMNS)
-    if snapshot is not None:
-        events = snapshot_events(snapshot).select(*EVENT_COLUMNS).unionByName(events)
     # Always true (commit times are never NULL); keeps both join sides' plans
     # identical below the shuffle so Spark reuses one exchange.
     events = events.withColumn("__minute", F.date_trunc("minute", S.COMMIT_TS)).where(F.col("__minute").isNotNull())
     in_minute = Window.partitionBy(*keys, "__minute").orderBy(S.COMMIT_TS, S.CHANGE_SEQ)
-    events = events.withColumn("__prev_same_minute", F.lag(S.OP).over(in_minute))
+    events = events.withColumn("__prev_same_minute", F.lag(value).over(in_minute))
     earlier_minutes = Window.partitionBy(*keys).orderBy("__minute")
+    last = F.struct(S.COMMIT_TS, S.CHANGE_SEQ, F.col(value).alias("value"))
     per_minute = (
         events.groupBy(*keys, "__minute")
-        .agg(F.max(F.struct(S.COMMIT_TS, S.CHANGE_SEQ, S.OP)).alias("__last"))
-        .withColumn("__prev_minute", F.lag("__last.op").over(earlier_minutes))
+        .agg(F.max(last).alias("__last"))
+        .withColumn("__prev_minute", F.lag("__last.value").over(earlier_minutes))
         .drop("__last")
     )
-    prev = F.coalesce("__prev_same_minute", "__prev_minute")
-    state = F.when(prev.isNull(), ABSENT).when(prev == S.OP_DELETE, DELETED).otherwise(LIVE)
     joined = events.join(per_minute, keys + ["__minute"], "inner")
-    return joined.where(F.col(S.CHANGE_SEQ) > 0).select(*EVENT_COLUMNS, state.alias("estado_anterior"))
+    return joined.withColumn(name, F.coalesce("__prev_same_minute", "__prev_minute")).drop(
+        "__minute", "__prev_same_minute", "__prev_minute"
+    )
+
+
+def prior_states(snapshot: DataFrame | None, cdc: DataFrame) -> DataFrame:
+    """Every log event with the state of its key just before it: absent, live or deleted.
+
+    The state before an event is set by the key's previous event in
+    (commit_ts, change_seq) order, the full load counting as inserts.
+    """
+    events = dedupe_events(cdc, with_image=False).select(*EVENT_COLUMNS)
+    if snapshot is not None:
+        events = snapshot_events(snapshot).select(*EVENT_COLUMNS).unionByName(events)
+    prev = F.col("__prev")
+    state = F.when(prev.isNull(), ABSENT).when(prev == S.OP_DELETE, DELETED).otherwise(LIVE)
+    told = with_previous(events, S.OP, "__prev").where(F.col(S.CHANGE_SEQ) > 0)
+    return told.select(*EVENT_COLUMNS, state.alias("estado_anterior"))
 
 
 def transition_counts(snapshot: DataFrame | None, cdc: DataFrame) -> DataFrame:
@@ -301,3 +313,115 @@ def transition_counts(snapshot: DataFrame | None, cdc: DataFrame) -> DataFrame:
     ) | ((F.col(S.OP) != S.OP_INSERT) & (F.col("estado_anterior") == LIVE))
     counts = transitions.groupBy(S.SOURCE_TABLE, S.OP, "estado_anterior").agg(F.count(F.lit(1)).alias("num_eventos"))
     return counts.withColumn("consistente", consistent)
+
+
+def audit_trail(snapshot: DataFrame, cdc: DataFrame) -> DataFrame:
+    """One row per log event and image column that the event changed, with both values.
+
+    An event is compared with its key's previous one, the full load counting as
+    inserts, and with NULLs where there is none.  Only event numbers go through
+    the search for the previous event; its row image is then joined by number,
+    so the images of a key with very many events spread over all tasks.
+    Income is given as a number (``renda_*``), every other column as text.
+    """
+    images = dedupe_events(cdc).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS)
+    events = snapshot_events(snapshot).unionByName(images)
+    order = dedupe_events(cdc, with_image=False).select(*EVENT_COLUMNS)
+    order = snapshot_events(snapshot).select(*EVENT_COLUMNS).unionByName(order)
+    numbered = with_previous(order, S.CHANGE_SEQ, "__prev").where(F.col(S.CHANGE_SEQ) > 0)
+    before = events.select(
+        *S.CDC_KEY, F.col(S.CHANGE_SEQ).alias("__prev"), F.struct(*S.IMAGE_COLUMNS).alias("__before")
+    )
+    pairs = (
+        images.join(numbered.select(S.CHANGE_SEQ, "__prev"), S.CHANGE_SEQ)
+        .join(before, [*S.CDC_KEY, "__prev"], "left")
+    )
+
+    def change(column: str) -> Column:
+        old, new = F.col(f"__before.{column}"), F.col(column)
+        is_income = column == S.INCOME
+        text = lambda c: F.lit(None).cast("string") if is_income else c.cast("string")
+        number = lambda c: c if is_income else F.lit(None).cast("double")
+        return F.when(
+            ~old.eqNullSafe(new),
+            F.struct(
+                F.lit(column).alias("coluna"),
+                text(old).alias("valor_antes"),
+                text(new).alias("valor_depois"),
+                number(old).alias("renda_antes"),
+                number(new).alias("renda_depois"),
+            ),
+        )
+
+    changes = F.array_compact(F.array(*[change(c) for c in S.IMAGE_COLUMNS]))
+    return pairs.select(S.CHANGE_SEQ, S.OP, S.COMMIT_TS, *S.CDC_KEY, F.explode(changes).alias("__change")).select(
+        S.CHANGE_SEQ, S.OP, S.COMMIT_TS, *S.CDC_KEY, "__change.*"
+    )
+
+
+def monthly_movement(snapshot: DataFrame, cdc: DataFrame) -> DataFrame:
+    """Live keys per source table and UTC month: at the start, gained, lost and at the end.
+
+    Every month from the full load to the last commit has a row.  The first
+    month starts with the keys of the full load.  Events are reduced to the last
+    one per key and month before any key is looked at as a whole.
+    """
+    columns = [*S.CDC_KEY, S.COMMIT_TS, S.CHANGE_SEQ, S.OP]
+    events = snapshot_events(snapshot).select(*columns).unionByName(cdc.select(*columns))
+    month = lambda ts: F.trunc(utc_date(ts), "month")
+    first = F.lit(snapshot.agg(F.min(month(S.SNAPSHOT_TS))).first()[0]).cast("date")
+    last = F.lit(events.agg(F.max(month(S.COMMIT_TS))).first()[0]).cast("date")
+    opening = F.add_months(first, -1)
+
+    per_month = events.groupBy(*S.CDC_KEY, F.greatest(month(S.COMMIT_TS), first).alias("mes")).agg(
+        (F.max(F.struct(S.COMMIT_TS, S.CHANGE_SEQ, S.OP))[S.OP] != S.OP_DELETE).alias("vivo")
+    )
+    loaded = snapshot.select(*S.CDC_KEY).distinct().select(*S.CDC_KEY, opening.alias("mes"), F.lit(True).alias("vivo"))
+    by_key = Window.partitionBy(*S.CDC_KEY).orderBy("mes")
+    was_live = F.coalesce(F.lag("vivo").over(by_key), F.lit(False))
+    moves = loaded.unionByName(per_month).withColumn("antes", was_live)
+    counted = moves.groupBy(S.SOURCE_TABLE, "mes").agg(
+        F.count_if(F.col("vivo") & ~F.col("antes")).alias("entradas"),
+        F.count_if(~F.col("vivo") & F.col("antes")).alias("saidas"),
+    )
+    months = events.select(S.SOURCE_TABLE).distinct().withColumn("mes", F.explode(F.sequence(opening, last, F.expr("INTERVAL 1 MONTH"))))
+    # A few rows per source table from here on: one per month.
+    so_far = Window.partitionBy(S.SOURCE_TABLE).orderBy("mes")
+    full = months.join(counted, [S.SOURCE_TABLE, "mes"], "left").na.fill(0, ["entradas", "saidas"])
+    full = full.withColumn("ativos_fim", F.sum(F.col("entradas") - F.col("saidas")).over(so_far))
+    return full.where(F.col("mes") >= first).select(
+        S.SOURCE_TABLE,
+        "mes",
+        (F.col("ativos_fim") - F.col("entradas") + F.col("saidas")).alias("ativos_inicio"),
+        "entradas",
+        "saidas",
+        "ativos_fim",
+    )
+
+
+def deleted_customers(snapshot: DataFrame, cdc: DataFrame) -> DataFrame:
+    """Customers (``cod_cliente``) whose last event is a delete in every source table that knows them."""
+    columns = [*S.CDC_KEY, S.COMMIT_TS, S.CHANGE_SEQ, S.OP]
+    events = snapshot_events(snapshot).select(*columns).unionByName(cdc.select(*columns))
+    last = events.groupBy(*S.CDC_KEY).agg(F.max(F.struct(S.COMMIT_TS, S.CHANGE_SEQ, S.OP))[S.OP].alias("last_op"))
+    return last.groupBy(S.KEY).agg(F.bool_and(F.col("last_op") == S.OP_DELETE).alias("gone")).where("gone").select(S.KEY)
+
+
+def reconcile(silver: DataFrame, snapshot: DataFrame, cdc: DataFrame) -> DataFrame:
+    """Customers on which stored Silver and the source disagree, with the newest update date of each side.
+
+    ``situacao``: ``ausente`` (live in the source, not in Silver), ``sobra`` (in
+    Silver, not live in the source), ``atrasado`` (Silver is older) or
+    ``adiantado`` (Silver is newer).  A missing date is older than any other.
+    """
+    newest = lambda rows, name: rows.groupBy(S.KEY).agg(F.max(S.UPDATED).alias(name), F.lit(True).alias(f"{name}__in"))
+    both = newest(silver, "dt_silver").join(newest(merge(snapshot, cdc), "dt_origem"), S.KEY, "full")
+    held, source = F.col("dt_silver"), F.col("dt_origem")
+    newer = lambda a, b: a.isNotNull() & (b.isNull() | (a > b))
+    state = (
+        F.when(F.col("dt_silver__in").isNull(), "ausente")
+        .when(F.col("dt_origem__in").isNull(), "sobra")
+        .when(newer(source, held), "atrasado")
+        .when(newer(held, source), "adiantado")
+    )
+    return both.withColumn("situacao", state).where("situacao IS NOT NULL").select(S.KEY, "situacao", held, source)

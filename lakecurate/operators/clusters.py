@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakecurate import schema as S
 from lakecurate.functions.columns import PHONE_PATTERN, has_shape, name_key
+from lakecurate.operators.history import latest_per_key
 from lakecurate.session import ensure_checkpoint_dir
 
 
@@ -74,3 +75,31 @@ def duplicate_customer_clusters(customers: DataFrame) -> DataFrame:
     labels = connected_components(link_memberships(customers))
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("tamanho"))
     return labels.join(sizes, "cluster_id").where(F.col("tamanho") >= 2).select(S.KEY, "cluster_id", "tamanho")
+
+
+def master_ids(registrations: DataFrame) -> DataFrame:
+    """The crosswalk of every ``cod_cliente`` to ``cod_mestre``, the smallest id of the same customer."""
+    named = registrations.withColumn(S.NAME, F.when(name_key(S.NAME) != "", F.col(S.NAME)))
+    labels = connected_components(link_memberships(named))
+    return (
+        registrations.select(S.KEY).distinct().join(labels, S.KEY, "left")
+        .select(S.KEY, F.coalesce("cluster_id", S.KEY).alias("cod_mestre"))
+    )
+
+
+def golden_records(registry: DataFrame, stores: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """One master record per customer: its registrations, its stores and its newest row.
+
+    ``crosswalk`` is that of :func:`master_ids` over both tables.  Newest is the greatest
+    update date; ties go to the smallest id, then to the central registry.
+    """
+    rows = registration_rows(registry, stores).join(crosswalk, S.KEY)
+    sizes = rows.groupBy("cod_mestre").agg(F.count(F.lit(1)).alias("num_registros"), F.countDistinct("loja").alias("num_lojas"))
+    newest = latest_per_key(rows, ["cod_mestre"], [S.UPDATED], tiebreak=[S.KEY, "loja", *[c for c in S.IMAGE_COLUMNS if c != S.UPDATED]])
+    return newest.join(sizes, "cod_mestre").select("cod_mestre", "num_registros", "num_lojas", *S.IMAGE_COLUMNS)
+
+
+def registration_rows(registry: DataFrame, stores: DataFrame) -> DataFrame:
+    """The rows of the central registry (``loja`` NULL) and of the stores."""
+    central = registry.select(*S.CUSTOMER_COLUMNS, F.lit(None).cast("string").alias("loja"))
+    return central.unionByName(stores.select(*S.CUSTOMER_COLUMNS, "loja"))

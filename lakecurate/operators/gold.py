@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lakecurate import schema as S
 from lakecurate.functions.columns import age_in_years, keep_if_shaped
 from lakecurate.operators.cdc import dedupe_events, greatest_event_per_key, live_rows, merge_events
+from lakecurate.operators.history import latest_per_key
 from lakecurate.operators.quality import SCORE, customer_rules, score_of, add_flags
 
 VIEW_COLUMNS = [
@@ -79,6 +80,21 @@ def gold_view_from_silver(silver: DataFrame, as_of: dt.date) -> DataFrame:
     return scored.withColumn(S.AGE, age_in_years(S.BIRTH, as_of)).select(*VIEW_COLUMNS)
 
 
+def customers_from_runs(silver_runs: DataFrame, as_of: dt.date) -> DataFrame:
+    """Gold customers of stored Silver alone: the current row over all runs, updates, age and score.
+
+    ``num_atualizacoes`` counts distinct update dates, so a run that was stored
+    again changes nothing.
+    """
+    current = latest_per_key(silver_runs, [S.KEY], [S.UPDATED, S.RUN_DATE])
+    updates = silver_runs.groupBy(F.col(S.KEY).alias("__key")).agg(F.countDistinct(S.UPDATED).alias("num_atualizacoes"))
+    rules = customer_rules(as_of)
+    scored = add_flags(current, rules).withColumn(SCORE, score_of([r.name for r in rules]))
+    aged = scored.withColumn(S.AGE, age_in_years(S.BIRTH, as_of))
+    kept = [c for c in S.LAYER_COLUMNS if c not in (S.STREET, S.HOUSE_NUMBER)]
+    return aged.join(updates, F.col(S.KEY).eqNullSafe(F.col("__key"))).select(*kept, "num_atualizacoes", S.AGE, SCORE)
+
+
 def _metric_aggs() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("num_clientes"),

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lakecurate import schema as S
 from lakecurate.operators import cdc, sketches
 from lakecurate.plans import jobs
-from lakecurate.plans.tables import changes, snapshot
+from lakecurate.plans.tables import changes, silver_runs, snapshot
 from lakecurate.session import fresh_path
+from lakecurate.sources.parquet import read_partitioned
 
 # Past instant (UTC) the source tables are rebuilt at.
 POINT_IN_TIME = dt.datetime(2024, 7, 1)
@@ -104,3 +105,26 @@ def cdc_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change-capture health: events per table, op and the key's prior state."""
     return cdc.transition_counts(snapshot(spark, tables_dir), changes(spark, tables_dir))
+
+
+def cdc_audit_trail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every captured change altered, column by column, from which value to which."""
+    return cdc.audit_trail(snapshot(spark, tables_dir), changes(spark, tables_dir))
+
+
+def customer_base_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live customers per source table and month: at the start, gained, lost and at the end."""
+    return cdc.monthly_movement(snapshot(spark, tables_dir), changes(spark, tables_dir))
+
+
+def silver_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers that are missing, left over or out of date in stored Silver."""
+    return cdc.reconcile(silver_runs(spark, tables_dir), snapshot(spark, tables_dir), changes(spark, tables_dir))
+
+
+def silver_delete_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored Silver without the customers deleted at the source."""
+    root = fresh_path(spark, "silver_deletes")
+    silver_runs(spark, tables_dir).write.partitionBy(S.RUN_DATE).parquet(f"{root}/silver")
+    jobs.remove_deleted(snapshot(spark, tables_dir), changes(spark, tables_dir), f"{root}/silver", f"{root}/log")
+    return read_partitioned(spark, f"{root}/silver")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakecurate.operators import access, cleanse, clusters, gold, sketches
 from lakecurate.plans import jobs
 from lakecurate.session import fresh_path
-from lakecurate.plans.tables import REFERENCE_DATE, changes, policy_columns, policy_rows, snapshot, versions
+from lakecurate.plans.tables import REFERENCE_DATE, changes, policy_columns, policy_rows, silver_runs, snapshot, store_registrations, versions
 
 GOLD_VIEW = "gold_clientes"
 GOLD_METRICS = "gold_clientes_metricas"
@@ -77,6 +77,24 @@ def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{GOLD_METRICS}")
 
 
+def gold_from_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rebuilt from the stored Silver runs alone; returns the customer table as stored."""
+    root = fresh_path(spark, "gold_from_silver")
+    jobs.gold_from_silver(silver_runs(spark, tables_dir), f"{root}/{GOLD_VIEW}", f"{root}/{GOLD_METRICS}", REFERENCE_DATE)
+    return spark.read.parquet(f"{root}/{GOLD_VIEW}")
+
+
+def customer_golden_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One master record per person or company over the central registry and the stores.
+
+    The crosswalk from every id to its master id is stored beside it.
+    """
+    registry, stores = snapshot(spark, tables_dir), store_registrations(spark, tables_dir)
+    path = f"{fresh_path(spark, 'golden_records')}/crosswalk"
+    clusters.master_ids(clusters.registration_rows(registry, stores)).write.parquet(path)
+    return clusters.golden_records(registry, stores, spark.read.parquet(path))
+
+
 def role_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every role's views of Bronze, Silver and Gold; returns one row per
     published view with its row count and columns."""

@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 from lakecurate import schema as S
 from lakecurate.functions.columns import age_in_years, utc_date, utc_instant, yyyymmdd
 from lakecurate.operators import access, cleanse, gold, history, quality
-from lakecurate.operators.cdc import snapshot_events
+from lakecurate.operators.cdc import deleted_customers, snapshot_events
 from lakecurate.session import fresh_path, resolve_as_of, resolve_instant
 from lakecurate.sources.catalog import register_partitions
-from lakecurate.sources.parquet import append_partitioned, overwrite_table, read_partitioned
+from lakecurate.sources.parquet import append_partitioned, overwrite_partitions, overwrite_table, read_partitioned
 from lakecurate.streaming.ledger import exists
 
 LANDING_PARTITIONS = ["dt_particao", S.SOURCE_TABLE]
@@ -109,6 +109,36 @@ def split_quarantine(
     quality.quarantine(report, rules, keep).write.mode("append").parquet(quarantine_path)
 
 
+def remove_deleted(snapshot: DataFrame, changes: DataFrame, silver_path: str, log_path: str) -> None:
+    """Take customers deleted at the source out of every stored Silver run.
+
+    Only runs that hold such customers are rewritten.  Their remaining rows are
+    stored aside first, so a run that stops midway can be repeated.  The removed
+    rows are counted per run and customer in the log at ``log_path`` before.
+    """
+    spark = snapshot.sparkSession
+    silver_rows = read_partitioned(spark, silver_path)
+    gone_path = fresh_path(spark, "deleted_customers")
+    deleted_customers(snapshot, changes).write.parquet(gone_path)
+    gone = spark.read.parquet(gone_path)
+    removed = silver_rows.join(gone, S.KEY, "left_semi").groupBy(S.RUN_DATE, S.KEY).agg(F.count(F.lit(1)).alias("num_linhas"))
+    removed_path = fresh_path(spark, "removed_rows")
+    removed.write.parquet(removed_path)
+    removed = spark.read.parquet(removed_path)
+    removed.write.mode("append").parquet(log_path)
+    # One value per run date.
+    runs = [r[0] for r in removed.select(S.RUN_DATE).distinct().collect()]
+    if not runs:
+        return
+    kept_path = fresh_path(spark, "silver_kept")
+    silver_rows.where(F.col(S.RUN_DATE).isin(runs)).join(gone, S.KEY, "left_anti").select(*S.LAYER_COLUMNS).write.parquet(kept_path)
+    kept = spark.read.schema(S.CURATED_SCHEMA).parquet(kept_path)
+    overwrite_partitions(kept, silver_path, cluster_by=[S.KEY])
+    # A run that lost all its rows is not among those just written.
+    for run in set(runs) - {r[0] for r in kept.select(S.RUN_DATE).distinct().collect()}:
+        overwrite_table(kept.where(F.lit(False)).drop(S.RUN_DATE), f"{silver_path}/{S.RUN_DATE}={run}")
+
+
 # Full load and change landing --------------------------------------------------
 
 
@@ -172,6 +202,15 @@ def gold_refresh(
     overwrite_table(gold.gold_metrics(spark.read.parquet(gold_view_path)), gold_metrics_path)
 
 
+def gold_from_silver(silver_runs: DataFrame, customers_path: str, metrics_path: str, as_of: dt.date | None = None) -> None:
+    """Rebuild both Gold tables from the stored Silver runs, replacing the previous ones.
+
+    The metrics are computed from the customer table as stored.
+    """
+    overwrite_table(gold.customers_from_runs(silver_runs, resolve_as_of(as_of)), customers_path)
+    overwrite_table(gold.gold_metrics(silver_runs.sparkSession.read.parquet(customers_path)), metrics_path)
+
+
 def publish_role_views(
     spark: SparkSession, table_paths: Mapping[str, str], policy_columns: DataFrame, policy_rows_path: str
 ) -> list[tuple[str, str, str]]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate import schema as S
-from lakecurate.operators import cleanse, history, quality
+from lakecurate.operators import cleanse, history, profile, quality
 from lakecurate.plans import jobs
 from lakecurate.plans.tables import REFERENCE_DATE, csv_lines, silver_runs, versions
 from lakecurate.session import fresh_path
@@ -89,16 +89,50 @@ def partition_overwrite_rerun(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_partitioned(spark, path)
 
 
+def _catalog_table(spark: SparkSession, name: str, path: str) -> str:
+    """A catalog table of its own name over the layer at ``path``."""
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    catalog.create_partitioned_table(spark, table, path, S.CURATED_SCHEMA, [S.RUN_DATE])
+    return table
+
+
+def _seen_through(spark: SparkSession, result: DataFrame, tables: list[str]) -> DataFrame:
+    """``result`` as stored, after which the catalog tables that it reads are dropped; their files stay."""
+    path = fresh_path(spark, "catalog_report")
+    result.write.parquet(path)
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def register_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver written by run date, exposed through a catalog table whose
     partitions are registered (twice: registering again adds nothing)."""
     path = fresh_path(spark, "silver_catalog")
     silver_runs(spark, tables_dir).write.partitionBy(S.RUN_DATE).parquet(path)
-    table = f"silver_clientes_{uuid.uuid4().hex[:12]}"
-    catalog.create_partitioned_table(spark, table, path, S.CURATED_SCHEMA, [S.RUN_DATE])
+    table = _catalog_table(spark, "silver_clientes", path)
     catalog.register_partitions(spark, table)
     catalog.register_partitions(spark, table)
-    return spark.table(table).groupBy(S.RUN_DATE).agg(F.count(F.lit(1)).alias("num_linhas"))
+    rows = spark.table(table).groupBy(S.RUN_DATE).agg(F.count(F.lit(1)).alias("num_linhas"))
+    return _seen_through(spark, rows, [table])
+
+
+def etl_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily ETL into catalog tables that already hold Silver: rows and customers per table and run."""
+    root = fresh_path(spark, "etl_catalog")
+    paths = {"tabela_cliente_landing": f"{root}/bronze", "tb_cliente": f"{root}/silver"}
+    silver_runs(spark, tables_dir).write.partitionBy(S.RUN_DATE).parquet(paths["tb_cliente"])
+    tables = {name: _catalog_table(spark, name, path) for name, path in paths.items()}
+    catalog.register_partitions(spark, tables["tb_cliente"])
+    raw = csv.parse_csv_lines(csv_lines(spark, tables_dir))
+    jobs.etl_job(raw, *paths.values(), REFERENCE_DATE, *tables.values())
+    runs = [
+        spark.table(table)
+        .groupBy(F.lit(name).alias("tabela"), S.RUN_DATE)
+        .agg(F.count(F.lit(1)).alias("num_linhas"), F.countDistinct(S.KEY).alias("num_clientes"))
+        for name, table in tables.items()
+    ]
+    return _seen_through(spark, runs[0].unionByName(runs[1]), list(tables.values()))
 
 
 # Silver audits and quality -------------------------------------------------------
@@ -109,6 +143,15 @@ def silver_cross_run_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.latest_per_key(silver_runs(spark, tables_dir), [S.KEY], [S.UPDATED, S.RUN_DATE])
 
 
+def registry_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, blanks, distinct values and commonest value of every column of the history and of Silver."""
+    sources = {"cadastro_versions": versions(spark, tables_dir), "cliente_silver": silver_runs(spark, tables_dir)}
+    history_profile, silver_profile = (
+        profile.column_profile(rows).select(F.lit(name).alias("tabela"), "*") for name, rows in sources.items()
+    )
+    return history_profile.unionByName(silver_profile)
+
+
 def silver_rerun_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(run, customer) pairs written more than once into one Silver run."""
     rows = silver_runs(spark, tables_dir)

@@ -36,6 +36,10 @@ def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "cliente_cdc")
 
 
+def store_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "cliente_lojas")
+
+
 def policy_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "perfil_colunas")
 

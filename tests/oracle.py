@@ -15,6 +15,7 @@ INPUT_TABLES = [
     "cliente_silver",
     "cliente_snapshot",
     "cliente_cdc",
+    "cliente_lojas",
     "perfil_colunas",
     "perfil_paises",
 ]
