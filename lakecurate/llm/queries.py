@@ -30,8 +30,8 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat a passage of an earlier one, with the passages taken out."""
-    texts = documents(spark, tables_dir)
-    return repeated_text.without_repeats(texts, repeated_text.repeated_passages(texts))
+    texts = repeated_text.texts_with_repeats(documents(spark, tables_dir))
+    return repeated_text.without_repeats(texts, repeated_text.passages_in(texts))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
