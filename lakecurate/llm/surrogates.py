@@ -149,6 +149,8 @@ def _account(value: str, key: bytes) -> str:
 
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# Not before a number of its own, which a phone number in front of it must leave whole.
+APART = rf"(?!{OCTET}(?:\.{OCTET}){{3}}|[3-6]\d{{3}}[ -]?\d{{4}}[ -]?\d{{4}}|\d{{3}}-\d\d-\d{{4}}|\d{{3}}[.-]\d{{3}}[.-]\d{{2,4}})"
 # Kind -> (pattern, surrogate).  The group named like the kind is replaced; earlier kinds win.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str]]] = {
     "email": (r"(?P<email>[\w.+-]*\w@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})", _email),
@@ -160,7 +162,7 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str]]] = {
     "account": (r"\b(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b", _account),
     "address": (rf"(?<![\d.])(?P<address>{OCTET}(?:\.{OCTET}){{3}})(?!\.?\d)", _address),
     "card": (r"(?<!\d)(?P<card>[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4})(?!\d)", _card),
-    "phone": (r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{2,4}\) ?\d{3,5}[ .-]\d{4}|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4})(?!\d)", _phone),
+    "phone": (rf"(?P<phone>\+(?=(?:[ .()-]{{0,3}}\d){{7}})\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d(?:(?:[.-]| {APART})?\d){{3,13}}(?<=\d\d)(?!\d)|" r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{2,4}\) ?\d{3,5}[ .-]\d{4}|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4})(?!\d)", _phone),
     "tax_number": (r"(?<![\d-])(?P<tax_number>\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2})(?![\d-])", _tax_number),
     "name": (
         r"\b(?:Mrs?|Ms|Miss|Dr|Sr|Sra|Herr|Frau|Mme|Monsieur|Madame|Señora?|Господин|Госпожа)\b\.? (?P<name>[^\W\d_a-zà-ÿа-яα-ω]\w+(?: [^\W\d_a-zà-ÿа-яα-ω]\w+)?)",
@@ -168,7 +170,7 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str]]] = {
     ),
 }
 # What every kind but names needs somewhere in the text, and what names need.
-SIGNS = re.compile(r"@|\d{3}|\d\.\d|(?i:password|passwd|pwd|secret|token|key)|AKIA|ASIA|(?:Mr|Mrs|Ms|Miss|Dr|Sra?|Herr|Frau|Mme|Monsieur|Madame|Señora?|Господин|Госпожа)\.? ")
+SIGNS = re.compile(r"@|\d{3}|\d\.\d|\+\d|[A-Z]{2}\d\d|(?i:password|passwd|pwd|secret|token|key)|AKIA|ASIA|(?:Mr|Mrs|Ms|Miss|Dr|Sra?|Herr|Frau|Mme|Monsieur|Madame|Señora?|Господин|Госпожа)\.? ")
 
 
 @lru_cache(maxsize=1)
