@@ -178,6 +178,24 @@ def _patterns() -> re.Pattern:
     return re.compile("|".join(pattern for pattern, _ in KINDS.values()))
 
 
+CAPITALISED = re.compile(r"\b[^\W\d_a-zà-ÿа-яα-ω]\w+")
+
+
+def entities(text: str) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of the personal data in ``text``, in order.
+
+    Where a name is told by its form of address, its parts also count wherever
+    else they stand as capitalised words.
+    """
+    found = [(match.lastgroup, *match.span(match.lastgroup)) for match in _patterns().finditer(text)]
+    parts = {part.lower() for kind, start, end in found if kind == "name" for part in re.findall(r"\w+", text[start:end])}
+    if parts:
+        gaps = zip([0, *(end for _, _, end in found)], [*(start for _, start, _ in found), len(text)])
+        words = [match for start, end in gaps for match in CAPITALISED.finditer(text, start, end)]
+        found += [("name", *match.span()) for match in words if match[0].lower() in parts]
+    return sorted(found, key=lambda entity: entity[1])
+
+
 @lru_cache(maxsize=100_000)
 def surrogate(kind: str, value: str, key: bytes) -> str:
     return KINDS[kind][1](value, key)
@@ -188,10 +206,8 @@ def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     if not SIGNS.search(text):
         return text, []
     made, found, at, moved = [], [], 0, 0
-    for match in _patterns().finditer(text):
-        kind = match.lastgroup
-        start, end = match.span(kind)
-        new = surrogate(kind, match[kind], key)
+    for kind, start, end in entities(text):
+        new = surrogate(kind, text[start:end], key)
         made += [text[at:start], new]
         found.append((kind, start + moved, len(new)))
         moved += len(new) - (end - start)
@@ -203,10 +219,11 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with ``text`` rewritten and ``entities`` (kind, start, length) added.
 
     Emails, phone and card numbers, IPv4 addresses, bank accounts, personal
-    numbers, credentials and names after a form of address are replaced.  The same
-    ``key`` gives the same surrogates in every run; keep it secret, as it also
-    undoes them.  A null text stays null and has no entities.  Repeated rows get
-    equal texts, and other columns pass through unread.
+    numbers, credentials and names are replaced; a name is known by a form of
+    address before it, and then replaced in the whole text.  The same ``key``
+    gives the same surrogates in every run; keep it secret, as it also undoes
+    them.  A null text stays null and has no entities.  Repeated rows get equal
+    texts, and other columns pass through unread.
     """
     secret = hashlib.sha256(key.encode()).digest()
     entity = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
