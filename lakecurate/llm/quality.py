@@ -33,7 +33,10 @@ RULES = {
 POLICIES = {
     "base": ("too_few_words", "repeated_passages"),
     "v1": ("too_few_words", "repeated_passages", "symbols_in_words", "repeated_lines", "odd_word_length"),
+    # Clean texts such as lists and verse repeat lines too, so that rule alone rejects nothing.
+    "v2": ("too_few_words", "repeated_passages", "symbols_in_words", "odd_word_length"),
 }
+CURRENT = "v2"
 
 
 def policy_mask(policy: str) -> int:
@@ -141,12 +144,12 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
     )
 
 
-def document_quality(documents: DataFrame, policy: str = "v1") -> DataFrame:
+def document_quality(documents: DataFrame, policy: str = CURRENT) -> DataFrame:
     """The ledger of ``documents`` with ``base_failed`` and the verdict ``kept`` under ``policy``."""
     return quality_ledger(documents).withColumns({"base_failed": ~passes("base"), "kept": passes("base") & passes(policy)})
 
 
-def accepted(documents: DataFrame, policy: str = "v1") -> DataFrame:
+def accepted(documents: DataFrame, policy: str = CURRENT) -> DataFrame:
     """The rows of ``documents`` that pass, with their own columns only."""
     packed = documents.select(F.struct("*").alias("row"), F.col("text"))
     return quality_ledger(packed, keep=("row",)).where(passes("base") & passes(policy)).select("row.*")
