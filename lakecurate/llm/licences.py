@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from lakecurate.llm.storage import text_or_empty
 
+UNDER = r"(?:licen[sc]ed|released|distributed|available|provided|published|governed) (?:under|by) (?:the |an? )?(?:terms (?:and conditions )?of (?:the |an? )?)?"
+VERSION = r",? ?(?:version |v(?:\. ?)?|- ?v?)?"
+GNU = r"lesser |affero |library "
+
 # Identifier -> the normalised sentence: lower case, single spaces, no comment signs.
 SENTENCES = {
     "spdx": r"spdx-license-identifier: (?P<spdx_name>[a-z0-9.+-]+(?: (?:or|and|with) [a-z0-9.+-]+)*)",
@@ -28,8 +32,8 @@ SENTENCES = {
     "permission": r"permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "permission_notice": r"the above copyright notice and this permission notice (?:\(including the next paragraph\) )?shall be included in all copies",
     "isc": r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee is hereby granted",
-    "gpl_version": r"(?:licensed|released|distributed|available) under the (?:terms of the )?gnu (?P<gpl_kind>lesser |affero )?general public licen[sc]e,? (?:version |v)(?P<gpl_number>[123](?:\.\d)?)",
-    "gpl_free": r"(?:is free software[:;] )?you can redistribute it and/or modify it under the terms of the gnu (?P<free_kind>lesser |affero )?general public licen[sc]e as published by the free software foundation[,;] (?:either )?version (?P<free_number>[123](?:\.\d)?)",
+    "gpl_version": r"(?:licensed|released|distributed|available) under the (?:terms of the )?gnu (?P<gpl_kind>lesser |affero |library )?general public licen[sc]e,? (?:version |v)(?P<gpl_number>[123](?:\.\d)?)",
+    "gpl_free": r"(?:is free software[:;] )?you can redistribute it and/or modify it under the terms of the gnu (?P<free_kind>lesser |affero |library )?general public licen[sc]e as published by the free software foundation[,;] (?:either )?version (?P<free_number>[123](?:\.\d)?)",
     "later": r"(?:or )?\(?at your option\)? any later version",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
@@ -39,6 +43,23 @@ SENTENCES = {
     "epl": r"terms of the eclipse public licen[sc]e,? (?:-? ?v(?:ersion )?)(?P<epl_number>[12]\.0)",
     "cc": r"licensed under (?:a |the )?(?:cc|creative commons)[ -](?P<cc_terms>by(?:-(?:nc|nd|sa))*|0|zero) ?(?P<cc_number>\d\.\d)?",
     "public_domain": r"this is free and unencumbered software released into the public domain",
+    "boost": r"permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "zlib": r"permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    "gpl_title": rf"gnu (?P<title_kind>{GNU})?general public license version (?P<title_number>[123](?:\.\d)?), (?:\d+ )?(?:february|june|november) \d{{4}}",
+    "apache2_title": r"apache license version 2\.0, january 2004",
+    "apache2_short": rf"{UNDER}apache(?: software)?(?:[ -]licen[sc]e)?{VERSION}2(?:\.0)?(?!\.?\d)",
+    "gpl_short": rf"{UNDER}(?:gnu )?(?:(?P<short_letter>[al])?gpl|(?P<short_kind>{GNU})?general public licen[sc]e)(?:{VERSION}(?P<short_number>[123](?:\.\d)?)(?![\d]))?(?P<short_later>\+|(?: |-)or(?: |-)(?:later|newer))?",
+    "bsd4_short": rf"{UNDER}(?:(?:4|four)[ -]clause bsd|original bsd|bsd[ -](?:4|four)[ -]clause)",
+    "bsd3_short": rf"{UNDER}(?:(?:3|three)[ -]clause bsd|(?:new|modified|revised) bsd|bsd[ -](?:3|three)[ -]clause)",
+    "bsd2_short": rf"{UNDER}(?:(?:2|two)[ -]clause bsd|(?:simplified |free)bsd|bsd[ -](?:2|two)[ -]clause)",
+    "bsd_short": rf"{UNDER}bsd(?:[ -]style)? licen[sc]e",
+    "mit_short": rf"{UNDER}(?:mit|expat)\b",
+    "isc_short": rf"{UNDER}isc licen[sc]e",
+    "mpl2_short": rf"{UNDER}(?:mpl|mozilla public licen[sc]e){VERSION}2(?:\.0)?(?!\.?\d)",
+    "epl_short": rf"{UNDER}(?:epl|eclipse public licen[sc]e){VERSION}(?P<short_epl>[12]\.0)",
+    "boost_short": rf"{UNDER}boost(?: software)? licen[sc]e",
+    "zlib_short": rf"{UNDER}zlib(?:/libpng)? licen[sc]e",
+    "unlicense_short": rf"{UNDER}unlicense",
 }
 
 # Sequences of identifiers -> licence; the first rule that fits at a place wins.
@@ -62,13 +83,34 @@ RULES: list[tuple[tuple[str, ...], str]] = [
     (("epl",), "epl-{epl_number}"),
     (("cc",), "cc-{cc_terms}-{cc_number}"),
     (("public_domain",), "unlicense"),
+    (("boost",), "bsl-1.0"),
+    (("zlib",), "zlib"),
+    (("gpl_title",), "{title_kind}gpl-{title_number}"),
+    (("apache2_title",), "apache-2.0"),
+    (("apache2_short", "apache2_comply", "apache2_copy", "apache2_basis"), "apache-2.0"),
+    (("apache2_short",), "apache-2.0"),
+    (("gpl_short", "later"), "{short_letter}{short_kind}gpl-{short_number}-or-later"),
+    (("gpl_short",), "{short_letter}{short_kind}gpl-{short_number}{short_later}"),
+    (("bsd4_short",), "bsd-4-clause"),
+    (("bsd3_short",), "bsd-3-clause"),
+    (("bsd2_short",), "bsd-2-clause"),
+    (("bsd_short",), "bsd"),
+    (("mit_short",), "mit"),
+    (("isc_short",), "isc"),
+    (("mpl2_short",), "mpl-2.0"),
+    (("epl_short",), "epl-{short_epl}"),
+    (("boost_short",), "bsl-1.0"),
+    (("zlib_short",), "zlib"),
+    (("unlicense_short",), "unlicense"),
 ]
-KINDS = {"lesser ": "l", "affero ": "a"}
+KINDS = {"lesser ": "l", "library ": "l", "affero ": "a"}
+# What a notice may leave out.
+UNTOLD = dict.fromkeys(("cc_number", "short_letter", "short_number", "short_later"), "")
 
 ANY_SENTENCE = re.compile("|".join(rf"\b(?P<{name}>{pattern})" for name, pattern in SENTENCES.items()))
 # Line breaks with the comment signs around them.
 WRAPPED = re.compile(r"[ \t]*\n[ \t]*(?:(?:[/*#;%]+|--|//|rem\b|dnl\b)[ \t]*)*|\s+")
-SIGNS = re.compile(r"licen[sc]e|licen[sc]ed|redistribut|permission|public domain", re.IGNORECASE)
+SIGNS = re.compile(r"licen[sc]|redistribut|permission|public domain|gpl|apache|bsd|mpl|epl|under (?:the )?(?:mit|expat|cc|creative)", re.IGNORECASE)
 
 
 def sentence_ids(text: str) -> list[tuple[str, dict[str, str], int]]:
@@ -107,9 +149,11 @@ def licences(text: str) -> list[dict]:
         if fits:
             rule, licence = max(fits, key=lambda fit: len(fit[0]))
             said = {k: v for _, named, _ in found[at : at + len(rule)] for k, v in named.items()}
-            for kind in ("gpl_kind", "free_kind"):
+            for kind in ("gpl_kind", "free_kind", "title_kind", "short_kind"):
                 said[kind] = KINDS.get(said.get(kind, ""), "")
-            told = licence.format_map({"cc_number": "", **said}).strip("-")
+            if "short_later" in said:
+                said["short_later"] = "-or-later"
+            told = licence.format_map({**UNTOLD, **said}).replace("--", "-").strip("-")
             made.append({"licence": told, "sentences": list(rule), "line": found[at][2]})
             at += len(rule)
         else:
