@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm import bpe, licences, lines, packing, quality, repeated_text, simhash, surrogates
+from lakecurate.llm import bpe, licences, lines, packing, quality, repeated_text, simhash, surrogates, token_counts
 from lakecurate.plans.tables import table
 
 # Keys surrogates when no other key is set; replace it where they must stay secret.
@@ -69,3 +69,8 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = lines.without_shared_lines(documents(spark, tables_dir))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of all documents, with those over 512 tokens marked."""
+    return token_counts.token_counts(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), limit=512)
