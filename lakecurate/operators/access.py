@@ -67,14 +67,13 @@ def publish_view(
 ) -> None:
     """Create or replace a catalog view of the table stored at ``path``; nothing is copied.
 
-    The role's countries are looked up when the view is read, so a changed scope
-    takes effect at once.
+    The role's countries, ``*`` included, are looked up when the view is read, so a
+    scope that is given or withdrawn takes effect at once.
     """
-    where = ""
-    if not _sees_everything(spark.read.parquet(policy_rows_path), role):
-        known = country in spark.read.parquet(path).columns
-        told = role.replace("\\", "\\\\").replace("'", "\\'")
-        scope = f"SELECT {_name(S.COUNTRY)} FROM parquet.{_name(policy_rows_path)} WHERE perfil = '{told}'"
-        where = f" WHERE {_name(country)} IN ({scope})" if known else " WHERE false"
+    told = role.replace("\\", "\\\\").replace("'", "\\'")
+    scope = f"SELECT {_name(S.COUNTRY)} FROM parquet.{_name(policy_rows_path)} WHERE perfil = '{told}'"
+    seen = f"EXISTS ({scope} AND {_name(S.COUNTRY)} = '{ALL_COUNTRIES}')"
+    if country in spark.read.parquet(path).columns:
+        seen += f" OR {_name(country)} IN ({scope})"
     shown = ", ".join(_name(c) for c in columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {_name(view)} AS SELECT {shown} FROM parquet.{_name(path)}{where}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_name(view)} AS SELECT {shown} FROM parquet.{_name(path)} WHERE {seen}")

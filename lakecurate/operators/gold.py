@@ -69,15 +69,16 @@ def gold_customer_view(snapshot: DataFrame | None, cdc: DataFrame, as_of: dt.dat
     return gold_view_from_silver(curate_state(current_state_with_versions(snapshot, cdc)), as_of)
 
 
-def gold_view_from_silver(silver: DataFrame, as_of: dt.date) -> DataFrame:
-    """Gold view of curated current rows that carry ``num_atualizacoes``.
-
-    The score is the eight-rule score of the quality report on this row,
-    street, city and update date included.
-    """
+def with_age_and_score(rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """Curated rows with their age and the eight-rule score of the quality report (and its flags)."""
     rules = customer_rules(as_of)
-    scored = add_flags(silver, rules).withColumn(SCORE, score_of([r.name for r in rules]))
-    return scored.withColumn(S.AGE, age_in_years(S.BIRTH, as_of)).select(*VIEW_COLUMNS)
+    scored = add_flags(rows, rules).withColumn(SCORE, score_of([r.name for r in rules]))
+    return scored.withColumn(S.AGE, age_in_years(S.BIRTH, as_of))
+
+
+def gold_view_from_silver(silver: DataFrame, as_of: dt.date) -> DataFrame:
+    """Gold view of curated current rows that carry ``num_atualizacoes``."""
+    return with_age_and_score(silver, as_of).select(*VIEW_COLUMNS)
 
 
 def customers_from_runs(silver_runs: DataFrame, as_of: dt.date) -> DataFrame:
@@ -88,9 +89,7 @@ def customers_from_runs(silver_runs: DataFrame, as_of: dt.date) -> DataFrame:
     """
     current = latest_per_key(silver_runs, [S.KEY], [S.UPDATED, S.RUN_DATE])
     updates = silver_runs.groupBy(F.col(S.KEY).alias("__key")).agg(F.countDistinct(S.UPDATED).alias("num_atualizacoes"))
-    rules = customer_rules(as_of)
-    scored = add_flags(current, rules).withColumn(SCORE, score_of([r.name for r in rules]))
-    aged = scored.withColumn(S.AGE, age_in_years(S.BIRTH, as_of))
+    aged = with_age_and_score(current, as_of)
     kept = [c for c in S.LAYER_COLUMNS if c not in (S.STREET, S.HOUSE_NUMBER)]
     return aged.join(updates, F.col(S.KEY).eqNullSafe(F.col("__key"))).select(*kept, "num_atualizacoes", S.AGE, SCORE)
 

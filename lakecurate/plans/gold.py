@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from lakecurate.operators import access, cleanse, clusters, gold, sketches
 from lakecurate.plans import jobs
 from lakecurate.session import fresh_path
+from lakecurate.streaming import gold_upkeep
 from lakecurate.plans.tables import REFERENCE_DATE, changes, policy_columns, policy_rows, silver_runs, snapshot, store_registrations, versions
 
 GOLD_VIEW = "gold_clientes"
@@ -77,6 +79,17 @@ def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{GOLD_METRICS}")
 
 
+def gold_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold kept current from each day's landed changes; returns the metrics that moved, per day.
+
+    The year's landing days are taken in three runs, each going on where the last one ended.
+    """
+    root = fresh_path(spark, "gold_incremental")
+    for until in (dt.date(2024, 4, 30), dt.date(2024, 8, 31), None):
+        gold_upkeep.gold_incremental_job(snapshot(spark, tables_dir), changes(spark, tables_dir), root, REFERENCE_DATE, until)
+    return gold_upkeep.metrics_history(spark, root)
+
+
 def gold_from_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rebuilt from the stored Silver runs alone; returns the customer table as stored."""
     root = fresh_path(spark, "gold_from_silver")
@@ -124,4 +137,7 @@ def role_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.array(*[F.lit(c) for c in view.columns]).alias("colunas"),
             )
         )
+    # The counts above hold on to what the views show; the views of this run are not left behind.
+    for _, _, name in published:
+        spark.sql(f"DROP VIEW IF EXISTS `{name}`")
     return reduce(DataFrame.unionByName, parts)

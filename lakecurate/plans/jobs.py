@@ -17,6 +17,7 @@ from lakecurate.operators import access, cleanse, gold, history, quality
 from lakecurate.operators.cdc import deleted_customers, snapshot_events
 from lakecurate.session import fresh_path, resolve_as_of, resolve_instant
 from lakecurate.sources.catalog import register_partitions
+from lakecurate.sources.compaction import compact_partitions
 from lakecurate.sources.parquet import append_partitioned, overwrite_partitions, overwrite_table, read_partitioned
 from lakecurate.streaming.ledger import exists
 
@@ -184,6 +185,11 @@ def land_changes(changes: DataFrame, bronze_path: str) -> None:
     append_partitioned(landed, bronze_path, LANDING_PARTITIONS, cluster_by=[S.CHANGE_SEQ])
 
 
+def compact_changes(spark: SparkSession, bronze_path: str) -> None:
+    """Merge the small files of the Bronze change area, partition by partition; its rows stay the same."""
+    compact_partitions(spark, bronze_path, LANDED_SCHEMA, LANDING_PARTITIONS)
+
+
 # Gold and role views -----------------------------------------------------------
 
 

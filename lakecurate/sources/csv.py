@@ -5,7 +5,7 @@ one.  Spark's CSV parser splits the fields as text, and one set of guarded
 conversions types them for every reader: an empty or unparsable field becomes NULL (``zz`` as an
 id, ``s/n`` as a house number, ``1,5`` as an amount, ``05/01/2024`` or
 ``2024-02-30`` as a date), dates are taken as ``yyyy-M-d`` optionally followed
-by a time of day, short rows are padded with NULLs, extra fields are dropped,
+by a space and a time of day, short rows are padded with NULLs, extra fields are dropped,
 and no row is ever dropped.
 
 Two entry points share that parser:
@@ -40,9 +40,10 @@ CSV_OPTIONS = {
 
 
 # What a field must look like before it is converted.
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# yyyy-M-d, then nothing or a space and a real time of day.
+DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 
 
 def typed_field(text: Column, kind: T.DataType) -> Column:

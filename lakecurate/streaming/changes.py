@@ -31,9 +31,9 @@ from pyspark.sql import types as T
 from lakecurate import schema as S
 from lakecurate.functions.columns import PHONE_PATTERN, has_shape, utc_hour_start
 from lakecurate.operators.cdc import EVENT_COLUMNS, dedupe_events
+from lakecurate.streaming.batches import read_batches, write_batch
 from lakecurate.streaming.ledger import EventLedger, read_if_present
-from lakecurate.streaming.state import FULL_LOAD, StateStore
-from lakecurate.streaming.versions import VersionedFolder
+from lakecurate.streaming.state import read_state, start_state, winning_events
 
 
 def change_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,66 +58,60 @@ class StateUpdater:
 
     def __init__(
         self,
-        spark: SparkSession,
-        state: StateStore,
+        state_path: str,
         ledger: EventLedger | None = None,
-        after_update: Callable[[SparkSession, DataFrame, int], None] | None = None,
+        after_update: Callable[[DataFrame, int], None] | None = None,
     ):
-        self.spark = spark
-        self.state = state
+        self.state_path = state_path
         self.ledger = ledger
         self.after_update = after_update
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         events = dedupe_events(batch).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS, "first_ingest_ts")
         if self.ledger is None:
-            self.state.add(events.withColumn("num_eventos", F.lit(0).cast("bigint")), batch_id)
-        else:
-            # Only events that no earlier batch applied count; a replay
-            # overwrites its own entry in the ledger.
-            events = events.persist()
-            fresh = self.ledger.unseen(events, batch_id).persist()
-            try:
-                self.ledger.record(fresh, batch_id)
-                self.state.add(fresh.withColumn("num_eventos", F.lit(1).cast("bigint")), batch_id)
-            finally:
-                fresh.unpersist()
-                events.unpersist()
-        if self.after_update is not None:
-            self.after_update(self.spark, self.state.read(batch_id), batch_id)
+            write_batch(winning_events(events.withColumn("num_eventos", F.lit(0).cast("bigint"))), self.state_path, batch_id)
+            return
+        # Only events that no earlier batch applied count; a replay
+        # overwrites its own entry in the ledger.
+        events = events.persist()
+        fresh = self.ledger.unseen(events, batch_id).persist()
+        try:
+            self.ledger.record(fresh, batch_id)
+            write_batch(winning_events(fresh.withColumn("num_eventos", F.lit(1).cast("bigint"))), self.state_path, batch_id)
+            if self.after_update is not None:
+                self.after_update(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+            events.unpersist()
 
 
 def run_current_state(
     spark: SparkSession,
     landing: str,
-    state_root: str,
+    state_path: str,
     checkpoint: str,
     snapshot: DataFrame | None = None,
     files_per_batch: int | None = None,
-    count_events: bool = False,
     ledger_root: str | None = None,
-    after_update: Callable[[SparkSession, DataFrame, int], None] | None = None,
-    compact_every: int = 16,
+    after_update: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
     """Fold every newly landed change file into the state, then stop.
 
     With a ``snapshot`` the state holds its rows from the start, also while no
-    change file has landed; ``after_update`` then runs for it as well.
+    change file has landed.  With a ledger each key's distinct events are counted,
+    and ``after_update`` gets the events that are new in a batch once they are stored.
     """
-    state = StateStore(spark, state_root, compact_every)
     if snapshot is not None:
-        state.start(snapshot)
-        if after_update is not None and state.stored_batches() == [FULL_LOAD]:
-            after_update(spark, state.read(), FULL_LOAD)
-    ledger = EventLedger(spark, ledger_root) if count_events else None
-    updater = StateUpdater(spark, state, ledger, after_update)
+        start_state(snapshot, state_path)
+    ledger = EventLedger(spark, ledger_root) if ledger_root else None
+    updater = StateUpdater(state_path, ledger, after_update)
     query = _start(change_stream(spark, landing, files_per_batch), updater, checkpoint)
     query.awaitTermination()
 
 
-def latest_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The state after the newest complete batch (tombstones included)."""
-    return StateStore(spark, state_root).read()
+def latest_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The state after the newest batch (tombstones included)."""
+    return read_state(spark, state_path)
 
 
 def live_from_state(state: DataFrame) -> DataFrame:
@@ -216,39 +210,24 @@ class HourlyCounter:
     """``foreachBatch`` handler adding each batch's new events to the hourly table.
 
     Copies are folded inside the batch by a hash aggregation with a map-side
-    step (so even a very often re-delivered event never sits in one task),
-    events counted by an earlier batch are dropped through the ledger, and
-    the batch's counts are added to the previous version of the (small,
-    calendar-bounded) hourly table.  Late events update their own window.
+    step (so even a very often re-delivered event never sits in one task), and
+    events counted by an earlier batch are dropped through the ledger.  The
+    batch's own counts are stored; :func:`hourly_table` adds them up, so late
+    events update their own window.
     """
 
     def __init__(self, spark: SparkSession, out_root: str, ledger_root: str):
-        self.spark = spark
-        self.table = VersionedFolder(spark, out_root)
+        self.out_root = out_root
         self.ledger = EventLedger(spark, ledger_root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         events = dedupe_events(batch, with_image=False).persist()
+        fresh = self.ledger.unseen(events, batch_id).persist()
         try:
-            fresh = self.ledger.unseen(events, batch_id).persist()
             self.ledger.record(fresh, batch_id)
-            version = self.table.latest_before(batch_id)
-            previous = (
-                self.table.read(version, HOURLY_SCHEMA)
-                if version is not None
-                else self.spark.createDataFrame([], HOURLY_SCHEMA)
-            )
-            merged = (
-                previous.unionByName(hourly_counts(fresh))
-                .groupBy("window_start", "window_end", S.SOURCE_TABLE)
-                .agg(
-                    F.sum("num_eventos").cast("bigint").alias("num_eventos"),
-                    F.sum("num_delecoes").cast("bigint").alias("num_delecoes"),
-                )
-            )
-            self.table.write(merged, batch_id)
-            fresh.unpersist()
+            write_batch(hourly_counts(fresh), self.out_root, batch_id)
         finally:
+            fresh.unpersist()
             events.unpersist()
 
 
@@ -260,19 +239,18 @@ def run_hourly_counts(
     files_per_batch: int | None = None,
     ledger_root: str | None = None,
 ) -> None:
-    """Keep the hourly table as versioned folders (one per batch); the ledger
-    defaults to ``<out_root>_ledger``."""
+    """Keep the hourly table; the ledger defaults to ``<out_root>_ledger``."""
     counter = HourlyCounter(spark, out_root, ledger_root or f"{out_root.rstrip('/')}_ledger")
     query = _start(change_stream(spark, landing, files_per_batch), counter, checkpoint)
     query.awaitTermination()
 
 
-def latest_version(spark: SparkSession, root: str) -> DataFrame:
-    folder = VersionedFolder(spark, root)
-    version = folder.latest_before(None)
-    if version is None:
-        raise FileNotFoundError(f"no complete version under {root}")
-    return folder.read(version)
+def hourly_table(spark: SparkSession, out_root: str) -> DataFrame:
+    """The hourly counts over all batches."""
+    counts = read_batches(spark, out_root, HOURLY_SCHEMA)
+    return counts.groupBy("window_start", "window_end", S.SOURCE_TABLE).agg(
+        F.sum("num_eventos").alias("num_eventos"), F.sum("num_delecoes").alias("num_delecoes")
+    )
 
 
 # Per-file quality ------------------------------------------------------------------

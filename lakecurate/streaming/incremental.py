@@ -1,29 +1,27 @@
 """Incremental Silver: keep the current customer state from newly landed change
-files only, then refresh Gold after every successful update.
+files only, then bring Gold up to date after every successful update.
 
 The state starts from the database full load (each row an insert at the load
-time).  Each micro-batch reads only files the checkpoint has not consumed
-and stores their winning events beside the earlier ones, never over what it
-reads (tombstones and per-key event counts kept, re-deliveries counted once
-through the applied-event ledger).  After the batch is stored, the Gold view
-and metrics are rebuilt.  A stop, restart or replayed batch therefore leaves the same Silver and
-Gold.
+time).  Each micro-batch reads only files the checkpoint has not consumed and
+stores their winning events as a partition of its own (tombstones and per-key
+event counts kept, re-deliveries counted once through the applied-event
+ledger).  The batch's new events then update the Gold rows of the customers they
+touch and the figures of those customers' groups.  A stop, restart or replayed
+batch leaves the same Silver and Gold.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate import schema as S
 from lakecurate.operators.gold import curate_state
-from lakecurate.plans.jobs import gold_refresh
 from lakecurate.session import resolve_as_of
 from lakecurate.streaming.changes import latest_state, run_current_state
-from lakecurate.streaming.state import StateStore
+from lakecurate.streaming.gold_upkeep import start_gold, update_gold
 
 SILVER_COLUMNS = (
     [S.SOURCE_TABLE, S.KEY, S.NAME, S.COUNTRY, S.CITY, S.STREET, S.HOUSE_NUMBER, S.PHONE]
@@ -31,12 +29,10 @@ SILVER_COLUMNS = (
 )
 
 
-def silver_rows(state: DataFrame, with_versions: bool = False) -> DataFrame:
+def silver_rows(state: DataFrame) -> DataFrame:
     """Curated live rows of a state: upper-cased name, validated phone."""
     live = state.where(F.col(S.OP) != S.OP_DELETE).withColumnRenamed(S.COMMIT_TS, "last_commit_ts")
-    curated = curate_state(live)
-    extra = [F.col("num_eventos").alias("num_atualizacoes")] if with_versions else []
-    return curated.select(*SILVER_COLUMNS, *extra)
+    return curate_state(live).select(*SILVER_COLUMNS)
 
 
 def incremental_silver_job(
@@ -49,18 +45,10 @@ def incremental_silver_job(
     as_of: dt.date | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Apply every newly landed change file to Silver, refreshing Gold after each batch."""
+    """Apply every newly landed change file to Silver, and its events to Gold after each batch."""
     day = resolve_as_of(as_of)
-
-    def refresh_gold(_spark: SparkSession, state: DataFrame, _batch_id: int) -> None:
-        if gold_root is not None:
-            gold_refresh(
-                silver_rows(state, with_versions=True),
-                f"{gold_root}/gold_clientes",
-                f"{gold_root}/gold_clientes_metricas",
-                day,
-            )
-
+    if gold_root is not None:
+        start_gold(snapshot, gold_root, day)
     run_current_state(
         spark,
         landing,
@@ -68,34 +56,11 @@ def incremental_silver_job(
         checkpoint,
         snapshot=snapshot,
         files_per_batch=files_per_batch,
-        count_events=True,
         ledger_root=f"{silver_root}/ledger",
-        after_update=refresh_gold,
+        after_update=None if gold_root is None else lambda events, batch_id: update_gold(events, gold_root, batch_id, day),
     )
 
 
 def current_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     """Silver after the newest complete batch."""
     return silver_rows(latest_state(spark, f"{silver_root}/state"))
-
-
-def state_versions(spark: SparkSession, silver_root: str) -> DataFrame:
-    """Audit of the Silver state after each stored batch: keys, live keys, tombstones.
-
-    ``lote`` -1 is the full load.  Lets an operator see how the upkeep advanced.
-    """
-    state = StateStore(spark, f"{silver_root}/state")
-    parts = [
-        state.read(batch_id).agg(
-            F.lit(batch_id).cast("bigint").alias("lote"),
-            F.count(F.lit(1)).alias("num_chaves"),
-            F.count_if(F.col(S.OP) != S.OP_DELETE).alias("num_vivas"),
-            F.count_if(F.col(S.OP) == S.OP_DELETE).alias("num_removidas"),
-            F.max(S.COMMIT_TS).alias("ultimo_commit_ts"),
-        )
-        for batch_id in state.stored_batches()
-    ]
-    if not parts:
-        schema = "lote bigint, num_chaves bigint, num_vivas bigint, num_removidas bigint, ultimo_commit_ts timestamp"
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, parts)

@@ -1,20 +1,18 @@
-"""Current rows of the source tables, stored so that a batch writes only its own keys.
+"""Current rows of the source tables: each batch adds its winning events, readers keep the greatest.
 
-The state is a full copy and, for every batch after it, that batch's winning
-event per key.  Readers fold these parts into one row per key; a new full copy
-every ``compact_every`` batches bounds how many parts there are.  No part is
-ever changed: a replayed batch writes its own part again from the same events.
+The full load is the first batch.  As the greatest event of a key doesn't depend
+on how its events were dealt into batches, nothing stored is ever changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecurate import schema as S
 from lakecurate.operators.cdc import snapshot_events
-from lakecurate.streaming.versions import VersionedFolder
+from lakecurate.streaming.batches import BATCH, complete_batches, read_batches, write_batch
 
 STATE_SCHEMA = T.StructType(
     [
@@ -28,7 +26,7 @@ STATE_SCHEMA = T.StructType(
     + [T.StructField("first_ingest_ts", T.TimestampType()), T.StructField("num_eventos", T.LongType())]
 )
 STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
-FULL_LOAD = -1  # the version of the state before the first batch
+FULL_LOAD = -1  # the batch of the full load
 
 
 def winning_events(events: DataFrame) -> DataFrame:
@@ -46,65 +44,60 @@ def winning_events(events: DataFrame) -> DataFrame:
     return merged.select(*told)
 
 
-def full_load_state(snapshot: DataFrame) -> DataFrame:
-    """The full load as the state before any change file: every row an insert event."""
+def full_load_events(snapshot: DataFrame) -> DataFrame:
+    """The full load as the events before any change file: every row an insert."""
     events = snapshot_events(snapshot).withColumns(
         {"first_ingest_ts": F.col(S.COMMIT_TS), "num_eventos": F.lit(1).cast("bigint")}
     )
     return events.select(*STATE_COLUMNS)
 
 
-class StateStore:
-    """The state under ``root``: full copies in ``completo``, winners per batch in ``lotes``."""
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
-        self.spark = spark
-        self.compact_every = compact_every
-        self.full = VersionedFolder(spark, f"{root.rstrip('/')}/completo", keep=2)
-        # What a replay of the newest full copy's batch still reads.
-        self.batches = VersionedFolder(spark, f"{root.rstrip('/')}/lotes", keep=2 * compact_every)
-
-    def start(self, snapshot: DataFrame) -> None:
-        """Store the full load as the first state, unless there is a state already."""
-        if not self.full.complete_versions():
-            self.full.write(full_load_state(snapshot), FULL_LOAD)
-
-    def add(self, events: DataFrame, batch_id: int) -> None:
-        """Store the winners among a batch's events, and a full copy when one is due."""
-        self.batches.write(winning_events(events), batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            self.full.write(self._folded(self.full.latest_before(batch_id), batch_id), batch_id)
-
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The state after ``batch_id`` (default: the newest), deleted keys included."""
-        return self._folded(self.full.latest_before(None if batch_id is None else batch_id + 1), batch_id)
-
-    def _folded(self, base: int | None, batch_id: int | None) -> DataFrame:
-        paths = [] if base is None else [self.full.path(base)]
-        for version in self.batches.complete_versions():
-            if (base is None or version > base) and (batch_id is None or version <= batch_id):
-                paths.append(self.batches.path(version))
-        if not paths:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        rows = self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
-        return rows if len(paths) == 1 else winning_events(rows)
-
-    def stored_batches(self) -> list[int]:
-        """The versions that :meth:`read` can still tell apart, oldest first."""
-        full = self.full.complete_versions()
-        return sorted({*full, *(v for v in self.batches.complete_versions() if not full or v > full[0])})
-
-    def superseded(self) -> list[str]:
-        """Folders that neither a reader nor a replay needs any more, for the storage's own clean-up.
-
-        A run removes only what it wrote itself, so restarts leave such folders behind.
-        """
-        kept = self.full.complete_versions()[-self.full.keep :]
-        if len(kept) < self.full.keep:
-            return []
-        return [
-            folder.path(version)
-            for folder, last in ((self.full, kept[0] - 1), (self.batches, kept[0]))
-            for version in folder.complete_versions()
-            if version <= last
-        ]
+def start_state(snapshot: DataFrame, path: str) -> bool:
+    """Store the full load as the first batch; False if there is a state already."""
+    if complete_batches(snapshot.sparkSession, path):
+        return False
+    write_batch(full_load_events(snapshot), path, FULL_LOAD)
+    return True
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """One row per key after all batches, deleted keys included."""
+    return winning_events(read_batches(spark, path, STATE_SCHEMA))
+
+
+def rewrite_state(spark: SparkSession, path: str, new_path: str) -> None:
+    """Store the state anew as a single batch, once reading many of them takes long.
+
+    The stream goes on from ``new_path`` with its checkpoint; the old folder stays as it is.
+    """
+    batches = complete_batches(spark, path)
+    if batches:
+        write_batch(read_state(spark, path), new_path, batches[-1])
+
+
+def state_after_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Keys, live keys, deleted keys and newest commit after each stored batch (``lote``).
+
+    One pass: per key, each batch's winner is set against the greatest before it,
+    and the differences are summed up over the batches.
+    """
+    rows = read_batches(spark, path, STATE_SCHEMA).select(*S.CDC_KEY, BATCH, F.struct(S.COMMIT_TS, S.CHANGE_SEQ, S.OP).alias("event"))
+    order = Window.partitionBy(*S.CDC_KEY).orderBy(BATCH)
+    so_far = rows.withColumn("after", F.max("event").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    steps = so_far.withColumn("before", F.lag("after").over(order))
+    alive = lambda event: F.coalesce(F.col(f"{event}.{S.OP}") != S.OP_DELETE, F.lit(False)).cast("long")
+    moved = steps.groupBy(BATCH).agg(
+        F.count_if(F.col("before").isNull()).alias("chaves"),
+        F.sum(alive("after") - alive("before")).alias("vivas"),
+        F.max(f"after.{S.COMMIT_TS}").alias("ultimo"),
+    )
+    # One row per batch is left.
+    total = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, 0)
+    keys, live = F.sum("chaves").over(total), F.sum("vivas").over(total)
+    return moved.select(
+        BATCH,
+        keys.alias("num_chaves"),
+        live.alias("num_vivas"),
+        (keys - live).alias("num_removidas"),
+        F.max("ultimo").over(total).alias("ultimo_commit_ts"),
+    )

@@ -13,7 +13,7 @@ from lakecurate.sources import csv as lake_csv
 
 INTEGER = re.compile(r"[+-]?[0-9]+")
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
-DATE = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?")
+DATE = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( (?:[01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?")
 
 
 def parse_date(text):

@@ -60,6 +60,18 @@ def test_views_read_the_stored_table_and_skip_empty_grants(spark, customers, pol
     assert (seen["all"].columns, seen["all"].count(), seen["noscope"].count()) == (["vl_renda"], 2, 0)
 
 
+def test_a_changed_scope_takes_effect_at_the_next_read(spark, customers, policy, tmp_path):
+    path, countries = str(tmp_path / "t"), str(tmp_path / "countries")
+    customers([customer_row(1, country="Brasil"), customer_row(2, country="Chile"), customer_row(3, country=None)]).write.parquet(path)
+    columns, rows = policy
+    rows.write.parquet(countries)
+    jobs.publish_role_views(spark, {"t": path}, columns, countries)
+    assert spark.table("all_t").count() == 3 and spark.table("ops_t").count() == 1
+    changed = spark.createDataFrame([("all", "Chile"), ("ops", "*")], rows.schema)
+    changed.write.mode("overwrite").parquet(countries)
+    assert spark.table("all_t").count() == 1 and spark.table("ops_t").count() == 3
+
+
 def union_find_clusters(rows):
     parent = {}
 
@@ -157,9 +169,11 @@ def test_role_view_job_publishes_exactly_the_granted_views(spark, data_root):
     from lakecurate.plans import registry
 
     tables_dir = f"{data_root}/sf0.001"
+    left = {t.name for t in spark.catalog.listTables()}
     inventory = {(r["perfil"], r["tabela"]): r for r in gold_plans.role_view_job(spark, tables_dir).collect()}
     grants = spark.read.parquet(f"{tables_dir}/perfil_colunas.parquet").select("perfil", "tabela").distinct().collect()
     assert set(inventory) == {(g[0], g[1]) for g in grants}
+    assert {t.name for t in spark.catalog.listTables()} <= left
     assert inventory[("tecnico", "bronze_clientes")]["num_linhas"] == registry.bronze_layer(spark, tables_dir).count()
     assert inventory[("operacoes_sul", "gold_clientes")]["num_linhas"] == gold_plans.role_view(spark, tables_dir).count()
     assert inventory[("marketing", "gold_clientes_metricas")]["num_linhas"] == gold_plans.gold_metrics(spark, tables_dir).count()

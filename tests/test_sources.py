@@ -3,10 +3,11 @@
 import datetime as dt
 import uuid
 
+import pytest
 
 from lakecurate import schema as S
 from lakecurate.operators import cleanse
-from lakecurate.sources import catalog, csv
+from lakecurate.sources import catalog, compaction, csv
 from lakecurate.schema import CUSTOMER_SCHEMA
 from lakecurate.sources.parquet import append_partitioned, overwrite_partitions, read_partitioned
 from made_up_rows import customer_row
@@ -128,3 +129,50 @@ def test_values_in_another_form_are_null_and_reported(spark):
     assert [row[field] for row, (field, _) in zip(others, cases[1:])] == [None] * len(others)
     report = {r["num_linha"]: r["campos_invalidos"] for r in csv.csv_reject_report(table).collect()}
     assert report == {i + 2: [field] for i, (field, _) in enumerate(cases) if field}
+
+
+def test_only_the_declared_date_form_is_read(spark):
+    # Made-up dates: the first three are in the declared form.
+    dates = ["2024-1-5", "2024-01-05 9:30", "2024-01-05 23:59:59.5", "2024-01-05T10:00:00", "2024-01-05 10:00Z", "2024-01-05 99:99", "2024-01-05 ", "2024-02-30"]
+    lines = [("a.csv", i + 2, f"1,Ana,Brasil,SP,Rua A,1,x,{date},,PF,1") for i, date in enumerate(dates)]
+    table = spark.createDataFrame(lines, "arquivo string, num_linha int, linha string")
+    assert [r[S.BIRTH] for r in csv.parse_csv_lines(table).collect()] == [dt.date(2024, 1, 5)] * 3 + [None] * 5
+    assert {r["num_linha"]: r["campos_invalidos"] for r in csv.csv_reject_report(table).collect()} == {n: [S.BIRTH] for n in range(5, 10)}
+
+
+def files_of(root):
+    return sorted(str(p.relative_to(root)) for p in root.glob("d=*/t=*/*.parquet"))
+
+
+@pytest.mark.parametrize("stops_after", [None, 0, 1, 3, 6])
+def test_compaction_keeps_every_row_also_when_interrupted(spark, tmp_path, monkeypatch, stops_after):
+    rows = [(i % 7, day, table) for i in range(60) for day, table in (("20240101", "a"), ("20240102", "a"), ("20240102", "b"))]
+    df, root = spark.createDataFrame(rows, "n int, d string, t string"), tmp_path / "bronze"
+    for i in range(4):
+        df.where(f"n % 4 = {i} AND (t = 'a' OR n = 0)").coalesce(1).write.mode("append").partitionBy("d", "t").parquet(str(root))
+    told = sorted(map(tuple, spark.read.schema(df.schema).parquet(str(root)).collect()))
+    single = [f for f in files_of(root) if "t=b" in f]
+    if stops_after is not None:
+        moves, move = [], compaction._Files.move
+
+        def lost(self, path, folder):
+            if len(moves) >= stops_after:
+                raise OSError("made up for the test: the run is lost here")
+            moves.append(path)
+            move(self, path, folder)
+
+        with monkeypatch.context() as broken:
+            broken.setattr(compaction._Files, "move", lost)
+            with pytest.raises(OSError):
+                compaction.compact_partitions(spark, str(root), df.schema, ["d", "t"])
+        # More rows land before the job runs again.
+        late = spark.createDataFrame([(99, "20240101", "a")], df.schema)
+        late.write.mode("append").partitionBy("d", "t").parquet(str(root))
+        told = sorted([*told, (99, "20240101", "a")])
+    for _ in range(2):
+        compaction.compact_partitions(spark, str(root), df.schema, ["d", "t"])
+        assert sorted(map(tuple, spark.read.schema(df.schema).parquet(str(root)).collect())) == told
+    found = files_of(root)
+    assert len(found) == 3 and set(single) < set(found)
+    compaction.compact_partitions(spark, str(root), df.schema, ["d", "t"])
+    assert files_of(root) == found

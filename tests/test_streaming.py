@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
 
 from lakecurate import schema as S
-from lakecurate.operators import cdc
+from lakecurate.operators import cdc, gold
 from lakecurate.streaming import changes as stream
-from lakecurate.streaming import csv_ingest
+from lakecurate.streaming import csv_ingest, gold_upkeep, incremental, state
+from lakecurate.streaming.batches import complete_batches, read_batches, write_batch
 from made_up_rows import change_row
 
 WAVES = [
@@ -41,20 +43,20 @@ def sorted_rows(df):
 
 
 def test_current_state_survives_restarts_and_replays(spark, tmp_path):
-    landing, state, ck = str(tmp_path / "land"), str(tmp_path / "state"), str(tmp_path / "ck")
+    landing, path, ck = str(tmp_path / "land"), str(tmp_path / "state"), str(tmp_path / "ck")
     for i in range(len(WAVES)):
         land(spark, landing, i)
-        stream.run_current_state(spark, landing, state, ck, files_per_batch=1)
+        stream.run_current_state(spark, landing, path, ck, files_per_batch=1)
     expected = sorted_rows(cdc.live_state(spark.createDataFrame(all_rows(), S.CDC_SCHEMA)))
-    assert sorted_rows(stream.live_from_state(stream.latest_state(spark, state))) == expected
+    assert sorted_rows(stream.live_from_state(stream.latest_state(spark, path))) == expected
     # Forget the last commit: the next start replays that batch.
     commits = tmp_path / "ck" / "commits"
     last = max(int(p) for p in os.listdir(commits) if p.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
-    stream.run_current_state(spark, landing, state, ck, files_per_batch=1)
-    assert sorted_rows(stream.live_from_state(stream.latest_state(spark, state))) == expected
-    assert {r[S.KEY] for r in stream.live_from_state(stream.latest_state(spark, state)).collect()} == {1, 3}
+    stream.run_current_state(spark, landing, path, ck, files_per_batch=1)
+    assert sorted_rows(stream.live_from_state(stream.latest_state(spark, path))) == expected
+    assert {r[S.KEY] for r in stream.live_from_state(stream.latest_state(spark, path)).collect()} == {1, 3}
 
 
 def test_event_counts_ignore_redeliveries(spark, tmp_path):
@@ -63,70 +65,104 @@ def test_event_counts_ignore_redeliveries(spark, tmp_path):
         land(spark, landing, i)
         stream.run_current_state(
             spark, landing, str(tmp_path / "state"), str(tmp_path / "ck"), files_per_batch=1,
-            count_events=True, ledger_root=str(tmp_path / "ledger"),
+            ledger_root=str(tmp_path / "ledger"),
         )
     counts = {r[S.KEY]: r["num_eventos"] for r in stream.latest_state(spark, str(tmp_path / "state")).collect()}
     assert counts == {1: 2, 2: 3, 3: 1}
 
 
-def test_state_keeps_its_rows_over_compactions_and_replays(spark, tmp_path):
-    from lakecurate.streaming.state import StateStore
-
-    landing, state, ck = str(tmp_path / "land"), str(tmp_path / "state"), str(tmp_path / "ck")
-    for i in range(len(WAVES)):
+def test_a_batch_stores_only_its_own_keys_and_the_state_can_be_rewritten(spark, tmp_path):
+    landing, path, moved, ck = (str(tmp_path / name) for name in ("land", "state", "moved", "ck"))
+    for i in range(2):
         land(spark, landing, i)
-        stream.run_current_state(spark, landing, state, ck, compact_every=1)
+        stream.run_current_state(spark, landing, path, ck)
+    first = sorted((tmp_path / "state" / "lote=0").iterdir())
+    state.rewrite_state(spark, path, moved)
+    land(spark, landing, 2)
+    stream.run_current_state(spark, landing, moved, ck)
+    rows = read_batches(spark, moved, state.STATE_SCHEMA).collect()
+    assert {n: sorted(r[S.KEY] for r in rows if r["lote"] == n) for n in (1, 2)} == {1: [1, 2], 2: [2, 3]}
+    assert sorted((tmp_path / "state" / "lote=0").iterdir()) == first
     expected = sorted_rows(cdc.live_state(spark.createDataFrame(all_rows(), S.CDC_SCHEMA)))
-    store = StateStore(spark, state, compact_every=1)
-    assert store.full.complete_versions() == [0, 1, 2]
-    assert sorted_rows(stream.live_from_state(store.read())) == expected
-    # A replay of the newest batch reads only what clean-up keeps.
-    assert [path.split("/")[-2:] for path in store.superseded()] == [
-        ["completo", "v=000000000000"], ["lotes", "v=000000000000"], ["lotes", "v=000000000001"]
-    ]
-    last = spark.createDataFrame(WAVES[2], S.CDC_SCHEMA)
-    stream.StateUpdater(spark, store)(last, 2)
-    assert sorted_rows(stream.live_from_state(store.read())) == expected
-
-
-def test_a_batch_writes_only_its_own_keys(spark, tmp_path):
-    from lakecurate.streaming.state import StateStore
-
-    landing, state = str(tmp_path / "land"), str(tmp_path / "state")
+    assert sorted_rows(stream.live_from_state(stream.latest_state(spark, moved))) == expected
+
+
+def test_state_after_each_batch(spark, tmp_path):
+    landing, path = str(tmp_path / "land"), str(tmp_path / "state")
     for i in range(len(WAVES)):
         land(spark, landing, i)
-        stream.run_current_state(spark, landing, state, str(tmp_path / "ck"))
-    batches = StateStore(spark, state).batches
-    assert [sorted(r[S.KEY] for r in batches.read(v).collect()) for v in batches.complete_versions()] == [[1, 2], [1, 2], [2, 3]]
+        stream.run_current_state(spark, landing, path, str(tmp_path / "ck"))
+    rows = state.state_after_batches(spark, path).orderBy("lote").collect()
+    assert [tuple(r)[:4] for r in rows] == [(0, 2, 2, 0), (1, 2, 1, 1), (2, 3, 2, 1)]
+    assert rows[2]["ultimo_commit_ts"] == dt.datetime(2024, 1, 3)
 
 
-def test_silver_and_gold_follow_the_full_load_and_each_batch(spark, tmp_path):
-    from lakecurate.operators import gold
-    from lakecurate.streaming import incremental
-
+def full_load(spark, keys):
     image = change_row(0, "I", "2023-12-31 00:00:00", 0)[7:]
     columns = ["source_table string", *(f"{f.name} {f.dataType.simpleString()}" for f in S.CUSTOMER_SCHEMA), "snapshot_ts timestamp"]
-    full_load = spark.createDataFrame(
-        [("clientes_pf", key, *image, dt.datetime(2023, 12, 31)) for key in (1, 9)], ", ".join(columns)
-    )
-    landing, root, day = tmp_path / "land", str(tmp_path / "lake"), dt.date(2025, 1, 1)
+    return spark.createDataFrame([("clientes_pf", key, *image, dt.datetime(2023, 12, 31)) for key in keys], ", ".join(columns))
+
+
+def rebuilt_gold(snapshot, landed, day):
+    view = gold.gold_customer_view(snapshot, landed, day)
+    return sorted_rows(view), sorted_rows(gold.gold_metrics(view))
+
+
+def stored_gold(spark, root):
+    return sorted_rows(gold_upkeep.current_customers(spark, root)), sorted_rows(gold_upkeep.current_metrics(spark, root))
+
+
+def test_silver_and_gold_follow_the_full_load_and_each_batch(spark, tmp_path):
+    snapshot, landing, root, day = full_load(spark, (1, 9)), tmp_path / "land", str(tmp_path / "lake"), dt.date(2025, 1, 1)
     landing.mkdir()
 
     def run():
         incremental.incremental_silver_job(
-            spark, str(landing), f"{root}/silver", str(tmp_path / "ck"), full_load, gold_root=f"{root}/gold", as_of=day
-        )
-        return (
-            {r[S.KEY] for r in incremental.current_silver(spark, f"{root}/silver").collect()},
-            sorted_rows(spark.read.parquet(f"{root}/gold/gold_clientes")),
+            spark, str(landing), f"{root}/silver", str(tmp_path / "ck"), snapshot, gold_root=f"{root}/gold", as_of=day
         )
+        return {r[S.KEY] for r in incremental.current_silver(spark, f"{root}/silver").collect()}
 
-    nothing = spark.createDataFrame([], S.CDC_SCHEMA)
-    assert run() == ({1, 9}, sorted_rows(gold.gold_customer_view(full_load, nothing, day)))
-    for i in range(len(WAVES)):
+    assert run() == {1, 9}
+    assert stored_gold(spark, f"{root}/gold") == rebuilt_gold(snapshot, spark.createDataFrame([], S.CDC_SCHEMA), day)
+    for i, live in enumerate([{1, 2, 9}, {1, 9}, {1, 3, 9}]):
         land(spark, str(landing), i)
         landed = spark.createDataFrame([r for wave in WAVES[: i + 1] for r in wave], S.CDC_SCHEMA)
-        assert run()[1] == sorted_rows(gold.gold_customer_view(full_load, landed, day))
+        assert run() == live
+        assert stored_gold(spark, f"{root}/gold") == rebuilt_gold(snapshot, landed, day)
+
+
+def test_a_day_rewrites_only_the_gold_rows_it_touches(spark, tmp_path):
+    snapshot, root, day = full_load(spark, (1, 8, 9)), str(tmp_path / "gold"), dt.date(2025, 1, 1)
+    moved = [list(change_row(10, "U", "2024-01-05 00:00:00", 9, name="BIA")), list(change_row(11, "D", "2024-01-06 00:00:00", 8))]
+    moved[0][8] = "Chile"  # from one group to another
+    log = spark.createDataFrame([*all_rows(), *map(tuple, moved)], S.CDC_SCHEMA)
+    for until in (dt.date(2024, 1, 4), dt.date(2024, 1, 5), None, None):
+        gold_upkeep.gold_incremental_job(snapshot, log, root, day, until)
+    batches = read_batches(spark, f"{root}/gold_clientes", gold_upkeep.CUSTOMER_SCHEMA).collect()
+    runs = sorted({r["lote"] for r in batches})
+    assert [sorted(r[S.KEY] for r in batches if r["lote"] == run) for run in runs] == [[1, 8, 9], [1, 2, 3], [9], [8]]
+    assert stored_gold(spark, root) == rebuilt_gold(snapshot, log, day)
+    counts = {(r["dia"].day, r[S.COUNTRY]): r["num_clientes"] for r in gold_upkeep.metrics_history(spark, root).collect()}
+    assert counts == {(1, "Brasil"): 4, (2, "Brasil"): 3, (3, "Brasil"): 4, (5, "Brasil"): 3, (5, "Chile"): 1, (6, "Brasil"): 2}
+
+
+def test_gold_by_day_is_the_same_for_any_runs_and_after_an_interruption(spark, tmp_path, monkeypatch):
+    snapshot, day = full_load(spark, (1, 2)), dt.date(2025, 1, 1)
+    log = spark.createDataFrame(all_rows(), S.CDC_SCHEMA)
+    at_once, by_day = str(tmp_path / "a"), str(tmp_path / "b")
+    gold_upkeep.gold_incremental_job(snapshot, log, at_once, day)
+    gold_upkeep.gold_incremental_job(snapshot, log, by_day, day, dt.date(2024, 1, 1))
+
+    def fail(*_):
+        raise RuntimeError("made up for the test: lost between the two Gold tables")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(gold_upkeep, "group_history", fail)
+        with pytest.raises(RuntimeError):
+            gold_upkeep.gold_incremental_job(snapshot, log, by_day, day, dt.date(2024, 1, 2))
+    gold_upkeep.gold_incremental_job(snapshot, log, by_day, day)
+    assert stored_gold(spark, by_day) == stored_gold(spark, at_once) == rebuilt_gold(snapshot, log, day)
+    assert sorted_rows(gold_upkeep.metrics_history(spark, by_day)) == sorted_rows(gold_upkeep.metrics_history(spark, at_once))
 
 
 def test_dedupe_passes_the_first_landed_copy_once(spark, tmp_path):
@@ -144,7 +180,7 @@ def test_hourly_counts_include_late_events_once(spark, tmp_path):
     for i in range(len(WAVES)):
         land(spark, landing, i)
         stream.run_hourly_counts(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"), files_per_batch=1)
-    got = {(r["window_start"], r[S.SOURCE_TABLE]): (r["num_eventos"], r["num_delecoes"]) for r in stream.latest_version(spark, str(tmp_path / "out")).collect()}
+    got = {(r["window_start"], r[S.SOURCE_TABLE]): (r["num_eventos"], r["num_delecoes"]) for r in stream.hourly_table(spark, str(tmp_path / "out")).collect()}
     assert got[(dt.datetime(2024, 1, 1, 2), "clientes_pf")] == (1, 0)
     assert got[(dt.datetime(2024, 1, 1, 3), "clientes_pf")] == (1, 0)
     assert got[(dt.datetime(2024, 1, 2, 0), "clientes_pf")] == (1, 1)
@@ -189,17 +225,12 @@ def test_ledger_returns_unseen_events_and_prunes_ranges(spark, tmp_path):
     assert opened and all("/faixa=2/" in file for file in opened)
 
 
-def test_versioned_folder_keeps_complete_versions_and_prunes_its_own(spark, tmp_path):
-    from lakecurate.streaming.versions import VersionedFolder
-
-    root = str(tmp_path / "state")
-    earlier_run = VersionedFolder(spark, root, keep=2)
-    earlier_run.write(spark.range(1), 0)
-    run = VersionedFolder(spark, root, keep=2)
-    for version in (3, 4, 5):
-        run.write(spark.range(version), version)
-    # a partial write (no _SUCCESS marker) is not a complete version
-    (tmp_path / "state" / "v=000000000009").mkdir()
-    assert run.complete_versions() == [0, 4, 5]
-    assert run.latest_before(5) == 4 and run.latest_before(None) == 5
-    assert run.read(5).count() == 5
+def test_only_batches_written_to_their_end_count(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), spark.range(1).schema
+    assert read_batches(spark, path, schema).count() == 0
+    for batch in (10, 2):
+        write_batch(spark.range(batch), path, batch)
+    write_batch(spark.range(3), path, 2)  # the same batch again
+    (tmp_path / "t" / "lote=11").mkdir()
+    assert complete_batches(spark, path) == [2, 10]
+    assert read_batches(spark, path, schema, before=10).count() == 3
