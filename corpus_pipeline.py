@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakecurate.llm import lines, packing, quality, simhash, surrogates
 from lakecurate.llm.queries import surrogate_key, tokenizer_file
-from lakecurate.llm.storage import written
+from lakecurate.sources.parquet import stored
 from lakecurate.plans.tables import table
 
 
@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts surrogates in place of personal data."""
-    return _as_documents(surrogates.with_surrogates(docs, surrogate_key()), docs)
+    return _as_documents(surrogates.with_surrogates(docs, surrogate_key(), spans=None), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of the documents table in ``sf_dir``."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -10,7 +10,7 @@ shared by a very large number of customers never needs one task to hold it,
 and the label of a component converges to its smallest customer id.  After
 propagating, every node also takes its label's label (pointer jumping), which
 halves long chains each round instead of advancing one hop.  Every round's
-labels are checkpointed to cut the lineage.
+labels are stored to cut the lineage.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakecurate import schema as S
 from lakecurate.functions.columns import PHONE_PATTERN, has_shape, name_key
 from lakecurate.operators.history import latest_per_key
-from lakecurate.session import ensure_checkpoint_dir
+from lakecurate.sources.parquet import stored
 
 
 def link_memberships(customers: DataFrame) -> DataFrame:
@@ -40,30 +40,26 @@ def link_memberships(customers: DataFrame) -> DataFrame:
 
 def connected_components(members: DataFrame, node: str = S.KEY, group: str = "grupo") -> DataFrame:
     """(node, label) with label = the smallest node id of the node's component."""
-    spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
-    members = members.select(node, group).checkpoint()
-    labels = members.select(node).distinct().withColumn("__label", F.col(node)).checkpoint()
+    members = stored(members.select(node, group), "memberships")
+    labels = stored(members.select(node).distinct().withColumn("__label", F.col(node)), "labels")
     while True:
-        group_label = (
-            members.join(labels, node).groupBy(group).agg(F.min("__label").alias("__glabel"))
-        )
+        # Stored before it meets the members again: their rows then stay spread over many tasks, however large a group is.
+        group_label = stored(members.join(labels, node).groupBy(group).agg(F.min("__label").alias("__glabel")), "group_labels")
         proposed = members.join(group_label, group).groupBy(node).agg(F.min("__glabel").alias("__new"))
         hooked = labels.join(proposed, node, "left").select(
             node, "__label", F.least("__label", F.coalesce("__new", "__label")).alias("__hooked")
         )
         # Pointer jumping: adopt the current label of the node named by the new label.
         parents = labels.select(F.col(node).alias("__parent"), F.col("__label").alias("__parent_label"))
-        updated = (
-            hooked.join(parents, hooked["__hooked"] == parents["__parent"], "left")
-            .select(
+        updated = stored(
+            hooked.join(parents, hooked["__hooked"] == parents["__parent"], "left").select(
                 node,
                 "__label",
                 F.least("__hooked", F.coalesce("__parent_label", "__hooked")).alias("__label_new"),
-            )
-            .checkpoint()
+            ),
+            "labels",
         )
-        changed = updated.where(F.col("__label_new") != F.col("__label")).limit(1).count()
+        changed = not updated.where(F.col("__label_new") != F.col("__label")).isEmpty()
         labels = updated.select(node, F.col("__label_new").alias("__label"))
         if not changed:
             break

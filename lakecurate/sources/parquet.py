@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakecurate.schema import CURATED_SCHEMA, RUN_DATE
+from lakecurate.session import fresh_path
 
 
 def _clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
@@ -76,3 +77,14 @@ def read_partitioned(
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace everything at ``path`` with ``df`` (a published table's new version)."""
     df.write.mode("overwrite").parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back.
+
+    Later steps never recompute it and know its size, so a join broadcasts it only if
+    it is small, and adaptive execution can split a key that very many rows share.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -25,7 +25,8 @@ from lakecurate.functions.columns import utc_date
 from lakecurate.operators.cdc import EVENT_COLUMNS, dedupe_events
 from lakecurate.operators.gold import METRIC_COLUMNS, VIEW_COLUMNS, curate_state, with_age_and_score
 from lakecurate.operators.quality import SCORE
-from lakecurate.session import fresh_path, resolve_as_of
+from lakecurate.session import resolve_as_of
+from lakecurate.sources.parquet import stored
 from lakecurate.streaming.batches import BATCH, complete_batches, read_batches, write_batch
 from lakecurate.streaming.ledger import EventLedger
 from lakecurate.streaming.state import FULL_LOAD, full_load_events
@@ -138,20 +139,13 @@ def update_gold(events: DataFrame, gold_root: str, batch_id: int, as_of: dt.date
     spark, new = events.sparkSession, batch_id if finished is None else finished + 1
     known = read_batches(spark, f"{gold_root}/{CUSTOMERS}", CUSTOMER_SCHEMA, before=new)
     keys = events.select(*S.CDC_KEY).distinct()
-    steps = _stored(customer_steps(daily_winners(events, as_of), keys, known), "gold_steps")
+    steps = stored(customer_steps(daily_winners(events, as_of), keys, known), "gold_steps")
     current = steps.where("last").select(*S.CDC_KEY, "num_atualizacoes", "after.*").select(*CUSTOMER_SCHEMA.names)
     write_batch(current, f"{gold_root}/{CUSTOMERS}", batch_id)
     groups = read_batches(spark, f"{gold_root}/{METRICS}", METRICS_SCHEMA, before=new)
     write_batch(group_history(group_changes(steps), groups), f"{gold_root}/{METRICS}", batch_id)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back: later steps know its size and never recompute it."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def start_gold(snapshot: DataFrame, gold_root: str, as_of: dt.date) -> None:
     """Gold of the full load, unless there is any Gold already."""
     if not complete_batches(snapshot.sparkSession, f"{gold_root}/{METRICS}"):
@@ -180,7 +174,7 @@ def gold_incremental_job(
     ledger = EventLedger(spark, f"{gold_root}/{LEDGER}")
     events = dedupe_events(new).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS, "first_ingest_ts")
     # What a run after `done` recorded was not finished.
-    fresh = _stored(ledger.unseen(_stored(events, "landed_events"), done + 1), "new_events")
+    fresh = stored(ledger.unseen(stored(events, "landed_events"), done + 1), "new_events")
     ledger.record(fresh, batch_id)
     update_gold(fresh, gold_root, batch_id, day, finished=done)
 
