@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 from lakecurate.llm import bpe, licences, lines, packing, quality, repeated_text, simhash, surrogates, token_counts
 from lakecurate.plans.tables import table
 
-# Keys surrogates when no other key is set; replace it where they must stay secret.
-SURROGATE_KEY = "lakecurate"
-
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -20,8 +18,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def surrogate_key() -> str:
-    """The key that the environment variable SURROGATE_KEY sets."""
-    return os.environ.get("SURROGATE_KEY", SURROGATE_KEY)
+    """The key that the environment variable SURROGATE_KEY sets; without it a random one, new in every run."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +64,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines each document loses to others, and a digest of what stays."""
-    kept = lines.without_shared_lines(documents(spark, tables_dir))
+    kept = lines.without_shared_lines(documents(spark, tables_dir).select("doc_id", "text"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 

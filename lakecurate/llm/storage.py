@@ -1,19 +1,20 @@
-"""Intermediate tables and columns that several text operators use."""
+"""Columns that several text operators use."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from lakecurate.session import fresh_path
-
+from collections.abc import Iterable
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that later steps never recompute it."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def text_or_empty(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
+
+
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with underscores behind it as long as a column is called so (in any case of letters)."""
+    names = {column.lower() for column in taken}
+    while name.lower() in names:
+        name += "_"
+    return name

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecurate.llm.storage import text_or_empty
+from lakecurate.llm.storage import free_name, text_or_empty
 
 ROUNDS = 6
 
@@ -55,29 +56,60 @@ def successors(value: int, bound: int, key: bytes, tweak: str) -> Iterator[int]:
 # Letters that replace each other: vowels and consonants of a script.
 LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 CLASSES = {letter: letters for letters in (*LETTERS, "0123456789") for letter in letters}
+# Signs that replace each other where a value has nothing else.
+SIGNS_ALONE = "!#$%&*+-./:<=>?@^_|~"
+BLOCK = 48  # characters that change together
+
+
+@lru_cache(maxsize=None)
+def class_of(character: str) -> str:
+    """The characters that may stand for ``character``; empty if it stays.
+
+    Letters and digits outside the lists above share a class with those of their
+    kind near them in Unicode, so they keep their script.
+    """
+    if character in CLASSES:
+        return CLASSES[character]
+    kind, start = unicodedata.category(character), ord(character) & ~127
+    if kind not in ("Lu", "Ll", "Lt", "Lo", "Nd"):
+        return ""
+    near = [chr(code) for code in range(start, start + 128)]
+    plain = lambda c: len(c.upper()) == 1 and (kind != "Ll" or c.upper().lower() == c)
+    found = "".join(c for c in near if unicodedata.category(c) == kind and c not in CLASSES and plain(c))
+    return found if character in found and len(found) > 1 else ""
 
 
 def same_format(value: str, key: bytes, kind: str, fixed: Callable[[int], bool], valid: Callable[[str], bool]) -> str:
-    """A surrogate of ``value`` with each character in its class; places that are ``fixed`` keep theirs."""
+    """A surrogate of ``value`` with each character in its class; places that are ``fixed`` keep theirs.
+
+    A long value changes block by block, each in a way that depends on all before it.
+    """
     lower = value.lower() if len(value.lower()) == len(value) else value
-    places = [(i, CLASSES[c]) for i, c in enumerate(lower) if c in CLASSES and not fixed(i)]
-    bound, number = 1, 0
-    for i, letters in places:
-        number = number * len(letters) + letters.index(lower[i])
-        bound *= len(letters)
-    if bound < 2:
-        return value
-    moving = {i for i, _ in places}
-    tweak = kind + "|" + "".join(str(len(CLASSES[c])) + CLASSES[c][0] if i in moving else c for i, c in enumerate(lower))
-    for rest in successors(number, bound, key, tweak):
-        made = list(lower)
-        for i, letters in reversed(places):
-            rest, at = divmod(rest, len(letters))
-            made[i] = letters[at]
-        new = "".join(made)
-        if valid(new):
-            return "".join(n.upper() if v != w else n for n, v, w in zip(new, value, lower))
-    return value
+    classes = [class_of(c) for c in lower]
+    places = [i for i, letters in enumerate(classes) if letters and not fixed(i)] or [i for i, letters in enumerate(classes) if letters]
+    if not places:
+        classes = [SIGNS_ALONE if c in SIGNS_ALONE else "" for c in lower]
+        places = [i for i, letters in enumerate(classes) if letters]
+    if not places:  # nothing of a kind that could change
+        return hashlib.blake2b(value.encode(), key=key, digest_size=16).hexdigest()
+    moving = set(places)
+    shape = "".join(f"{len(classes[i])}{classes[i][0]}" if i in moving else c for i, c in enumerate(lower))
+    tweak = hashlib.blake2b(f"{kind}|{shape}".encode()).hexdigest()
+    made = list(lower)
+    for at in range(0, len(places), BLOCK):
+        block = places[at : at + BLOCK]
+        bound, number = 1, 0
+        for i in block:
+            number = number * len(classes[i]) + classes[i].index(lower[i])
+            bound *= len(classes[i])
+        for rest in successors(number, bound, key, tweak):
+            for i in reversed(block):
+                rest, letter = divmod(rest, len(classes[i]))
+                made[i] = classes[i][letter]
+            if valid("".join(made) if len(places) <= BLOCK else ""):
+                break
+        tweak = hashlib.blake2b(f"{tweak}|{''.join(lower[i] for i in block)}".encode()).hexdigest()
+    return "".join(n.upper() if v != w else n for n, v, w in zip(made, value, lower))
 
 
 def checksum_holds(number: str) -> bool:
@@ -153,7 +185,7 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 APART = rf"(?!{OCTET}(?:\.{OCTET}){{3}}|[3-6]\d{{3}}[ -]?\d{{4}}[ -]?\d{{4}}|\d{{3}}-\d\d-\d{{4}}|\d{{3}}[.-]\d{{3}}[.-]\d{{2,4}})"
 # Kind -> (pattern, surrogate).  The group named like the kind is replaced; earlier kinds win.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str]]] = {
-    "email": (r"(?P<email>[\w.+-]*\w@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})", _email),
+    "email": (r"(?<![\w.+-])(?P<email>[\w.+-]++(?<=\w)@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})", _email),
     "secret": (
         r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b\s*[=:]\s*[\"']?)(?P<secret>[^\s\"',;]{6,})",
         _secret,
@@ -197,10 +229,14 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 
 
 @lru_cache(maxsize=100_000)
-def surrogate(kind: str, value: str, key: bytes) -> str:
+def _remembered(kind: str, value: str, key: bytes) -> str:
     return KINDS[kind][1](value, key)
 
 
+def surrogate(kind: str, value: str, key: bytes) -> str:
+    return _remembered(kind, value, key) if len(value) < 100 else KINDS[kind][1](value, key)
+
+
 def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """``text`` with surrogates, and (kind, start, length) of each in the new text."""
     if not SIGNS.search(text):
@@ -215,15 +251,17 @@ def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     return "".join([*made, text[at:]]), found
 
 
-def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
-    """``documents`` with ``text`` rewritten and ``entities`` (kind, start, length) added.
+def with_surrogates(documents: DataFrame, key: str, spans: str | None = "entities") -> DataFrame:
+    """``documents`` with ``text`` rewritten and a column ``spans`` of the surrogates' (kind, start, length) added.
 
     Emails, phone and card numbers, IPv4 addresses, bank accounts, personal
     numbers, credentials and names are replaced; a name is known by a form of
     address before it, and then replaced in the whole text.  The same ``key``
     gives the same surrogates in every run; keep it secret, as it also undoes
-    them.  A null text stays null and has no entities.  Repeated rows get equal
-    texts, and other columns pass through unread.
+    them.  A null text stays null and has no entities.  Texts and values of any
+    length are read whole, in time that grows with their length.  Repeated rows get
+    equal texts, an empty table gives none, and other columns pass through unread: if
+    one is named like ``spans``, the new one gets underscores behind its name.
     """
     secret = hashlib.sha256(key.encode()).digest()
     entity = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
@@ -231,10 +269,11 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     @F.arrow_udf("struct<text: string, entities: array<struct<kind: string, start: int, length: int>>>")
     def rewrite(texts: pa.Array) -> pa.Array:
         rows = [replaced(text, secret) for text in texts.to_pylist()]
-        spans = [[{"kind": k, "start": s, "length": n} for k, s, n in found] for _, found in rows]
-        return pa.StructArray.from_arrays([pa.array([t for t, _ in rows], pa.string()), pa.array(spans, entity)], ["text", "entities"])
-
-    done = documents.withColumn("__done", rewrite(text_or_empty()))
-    return done.withColumns(
-        {"text": F.when(F.col("text").isNotNull(), F.col("__done.text")), "entities": F.col("__done.entities")}
-    ).drop("__done")
+        found = [[{"kind": k, "start": s, "length": n} for k, s, n in entities] for _, entities in rows]
+        return pa.StructArray.from_arrays([pa.array([t for t, _ in rows], pa.string()), pa.array(found, entity)], ["text", "entities"])
+
+    done = free_name("done", documents.columns)
+    changed = documents.withColumn(done, rewrite(text_or_empty())).withColumn("text", F.when(F.col("text").isNotNull(), F.col(f"{done}.text")))
+    if spans is not None:
+        changed = changed.withColumn(free_name(spans, documents.columns), F.col(f"{done}.entities"))
+    return changed.drop(done)
