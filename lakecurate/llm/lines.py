@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lakecurate.llm.storage import text_or_empty, written
+from lakecurate.llm.storage import free_name, text_or_empty
+from lakecurate.sources.parquet import stored
 
 
 def line_key(line: bytes) -> bytes:
@@ -98,19 +99,21 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 40, min_documents: int =
     out.  ``doc_id`` names a text: repeated rows count once and get one bitmap.
     """
     spread = line_digests(documents, min_chars).repartitionByRange("h1", "h2", F.desc("doc_id"))
-    marked = written(
+    marked = stored(
         spread.sortWithinPartitions("h1", "h2", F.desc("doc_id"), "line").mapInArrow(
             _mark(min_documents), "h1 long, h2 long, doc_id long, line int, open boolean"
         ),
         "line-marks",
     )
     unsure = marked.where("open")
-    shared = (
+    # Stored, so that a line of very many documents stays spread over many tasks in the join below.
+    shared = stored(
         unsure.groupBy("h1", "h2", "doc_id")
         .agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2")
         .agg(F.count("one").alias("documents"), F.max("doc_id").alias("holder"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= min_documents),
+        "shared-lines",
     )
     late = unsure.join(shared, ["h1", "h2"]).where("doc_id <> holder")
     dropped = marked.where("NOT open").select("doc_id", "line").unionByName(late.select("doc_id", "line"))
@@ -137,7 +140,8 @@ def kept_text(text: pd.Series, keep: pd.Series) -> pd.Series:
 def without_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
     """``documents`` with ``text`` rewritten, and ``n_lines`` (before) and ``n_dropped`` added.
 
-    A null or empty text has one empty line and stays as it is.
+    A null or empty text has one empty line and stays as it is.  Where ``documents`` has
+    a column of such a name, the new one gets underscores behind its name.
     """
     bitmaps = keep_bitmaps(documents, min_chars, min_documents).select(
         F.col("doc_id").alias("__id"), F.col("n_dropped").alias("__dropped"), F.col("keep").alias("__keep")
@@ -146,8 +150,8 @@ def without_shared_lines(documents: DataFrame, min_chars: int = 40, min_document
     joined = documents.join(bitmaps, documents["doc_id"] == F.col("__id"), "left")
     return joined.withColumns(
         {
-            "n_lines": (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
-            "n_dropped": F.coalesce("__dropped", F.lit(0)).cast("long"),
+            free_name("n_lines", documents.columns): (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
+            free_name("n_dropped", documents.columns): F.coalesce("__dropped", F.lit(0)).cast("long"),
             "text": F.coalesce(kept_text(F.when(F.col("__keep").isNotNull(), F.col("text")), "__keep"), "text"),
         }
     ).drop("__id", "__dropped", "__keep")

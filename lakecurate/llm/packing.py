@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecurate.llm.byte_level import byte_level_encoder
-from lakecurate.llm.storage import text_or_empty, written
+from lakecurate.llm.storage import text_or_empty
+from lakecurate.sources.parquet import stored
 
 SEQUENCE_TOKENS = 1024
 PADDING_SHARE = 128  # a sequence may lack one token in so many
@@ -173,7 +174,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENC
     a ``doc_id`` too; no documents give no pieces.
     """
     spark = documents.sparkSession
-    pieces = written(tokenized_pieces(documents, tokenizer, capacity), "pieces")
+    pieces = stored(tokenized_pieces(documents, tokenizer, capacity), "pieces")
     # One row per length: at most `capacity` of them.
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows, tokens = layout(shortest_pack_first(histogram, capacity), capacity, capacity // PADDING_SHARE)

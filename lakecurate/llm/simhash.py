@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecurate.llm.storage import text_or_empty, written
+from lakecurate.llm.storage import free_name, text_or_empty
+from lakecurate.sources.parquet import stored
 from lakecurate.operators.clusters import connected_components
 
 MAX_BITS = 4
@@ -189,7 +190,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, bits: int = MA
     """
     if not 0 <= bits <= MAX_BITS:
         raise ValueError(f"the keys find links of at most {MAX_BITS} bits")
-    prints = written(fingerprints(documents, shingle_words), "simhash")
+    prints = stored(fingerprints(documents, shingle_words), "simhash")
     distinct = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
     labels = connected_components(fingerprint_links(distinct, bits), node="simhash", group="root")
     groups = distinct.join(labels, "simhash", "left").withColumn("group", F.coalesce("cluster_id", "simhash"))
@@ -203,7 +204,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, bits: int = MA
 def one_of_each(documents: DataFrame, shingle_words: int = 4, bits: int = MAX_BITS) -> DataFrame:
     """``documents`` without the near copies of a document with a smaller id.
 
-    Exact repeats of a kept row stay one row; rows without an id stay as they are.
+    Of rows that repeat an id and a text one stays.  Different texts under one id
+    stay or go each by itself, and rows without an id stay as they are.
     """
-    extra = near_duplicates(documents, shingle_words, bits).where("doc_id <> component_id").select("doc_id")
-    return documents.join(extra.distinct(), "doc_id", "left_anti")
+    extra = near_duplicates(documents, shingle_words, bits).where("doc_id <> component_id").select("doc_id", "fingerprint").distinct()
+    counts = documents.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    # Usually none, so their size is settled before anything is shuffled for them.
+    again = stored(counts.where("n > 1").select("doc_id"), "repeated-ids")
+    once = documents.join(extra.select("doc_id").unionByName(again).distinct(), "doc_id", "left_anti")
+
+    @F.arrow_udf("string")
+    def printed(texts: pa.Array) -> pa.Array:
+        return pa.array([f"{fingerprint(text, shingle_words):016x}" for text in texts.to_pylist()], pa.string())
+
+    mark = free_name("fingerprint", documents.columns)
+    several = documents.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn(mark, printed(text_or_empty()))
+    kept = several.join(extra.withColumnRenamed("fingerprint", mark), ["doc_id", mark], "left_anti").drop(mark)
+    return once.select(documents.columns).unionByName(kept.select(documents.columns))
