@@ -1,11 +1,15 @@
 """Passages that stand in more than one place, removed wherever they come later.
 
-A passage is any run of at least ``MIN_WORDS`` words, wherever it starts and ends.
-Each run of that length has a mark: the smallest digest among the shorter runs
-inside it, so equal runs have equal marks, and neighbours mostly share one.  Only
-runs whose mark stands in several places are then compared as a whole, by digest
-over the corpus.  The earliest occurrence of each, by document and position,
-stays; overlapping later ones join to one passage.
+Texts are cut into normalised units: the sentences of their lines, long ones cut
+once more at words chosen by their hash.  The units' digests are grouped over the
+corpus, and a unit in several places proposes a repeat there.  A repeat may start
+and end inside a unit, so both of its ends are then settled word by word: every
+run of ``MIN_WORDS`` words around a proposed unit is compared by digest with all
+others.  The earliest occurrence of each run, by document and position, stays;
+overlapping later ones join to one passage, whose offsets in the text are kept.
+
+Each run has one unit as its *mark*, the one with the smallest digest of those
+inside it, so equal runs have equal marks, and neighbours mostly share one.
 """
 
 from __future__ import annotations
@@ -19,24 +23,33 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.storage import text_or_empty, written
+from lakecurate.llm.storage import text_or_empty
+from lakecurate.sources.parquet import stored
 
 MIN_WORDS = 50
 WORD = re.compile(r"\S+")
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
+NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+SENTENCE_ENDS = frozenset(".!?:;…。！？")
+
+
+def powers(factor: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, factor, np.uint64))
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    for shift in (32, 29):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(FACTOR)
+    return values ^ (values >> np.uint64(32))
 
 
 def run_digests(words: np.ndarray, size: int) -> np.ndarray:
     """A digest of every ``size`` neighbours in ``words``, from differences of one running sum."""
     if len(words) < size:
         return np.empty(0, np.uint64)
-    powers = np.cumprod(np.full(len(words), FACTOR, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
-    found = (sums[size:] - sums[:-size]) * np.cumprod(np.full(len(words) - size + 1, INVERSE, np.uint64))
-    for shift in (32, 29):
-        found = (found ^ (found >> np.uint64(shift))) * np.uint64(FACTOR)
-    return found ^ (found >> np.uint64(32))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(FACTOR, len(words)))])
+    return mixed((sums[size:] - sums[:-size]) * powers(INVERSE, len(words) - size + 1))
 
 
 def smallest(values: np.ndarray, size: int) -> np.ndarray:
@@ -48,22 +61,43 @@ def smallest(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - size + width], values[size - width :])
 
 
+def unit_digests(words: list[str], hashes: np.ndarray, longest: int) -> np.ndarray:
+    """The digest of the unit that starts at each word; the greatest number where none of at most ``longest`` words does."""
+    ends = np.fromiter((word[-1] in SENTENCE_ENDS for word in words), bool, len(words)) | (hashes >> np.uint64(61) == 0)
+    found = np.full(len(words), NONE)
+    # Units lie between two ends; what comes before the first or after the last one is part of a unit at most.
+    starts = np.flatnonzero(ends) + 1
+    starts, sizes = starts[:-1], np.diff(starts)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(FACTOR, len(words)))])
+    told = (sums[starts + sizes] - sums[starts]) * powers(INVERSE, len(words) + 1)[starts]
+    short = sizes <= longest
+    found[starts[short]] = mixed(told[short] + sizes[short].astype(np.uint64))
+    return found
+
+
 def runs_and_marks(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Digest and mark of every run of ``min_words`` words, without regard to case and spacing."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
-    runs = run_digests(words, min_words)
-    short = _short(min_words)
-    marks = smallest(run_digests(words, short), min_words - short + 1) if len(runs) else runs
+    words = text.lower().split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    runs = run_digests(hashes, min_words)
+    if not len(runs):
+        return runs.view(np.int64), runs.view(np.int64)
+    longest = _longest_unit(min_words)
+    # A unit counts from a run's second word on, as the word before it tells where it starts.
+    marks = smallest(unit_digests(words, hashes, longest)[1:], min_words - longest)[: len(runs)]
+    bare = marks == NONE
+    if bare.any():  # runs without a whole unit: any stretch of a unit's length may be the mark
+        marks[bare] = smallest(run_digests(hashes, longest), min_words - longest + 1)[bare]
     return runs.view(np.int64), marks.view(np.int64)
 
 
-def _short(min_words: int) -> int:
+def _longest_unit(min_words: int) -> int:
     return max(1, 2 * min_words // 5)
 
 
 def texts_with_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id`` and ``text`` of all documents that may share a passage, with the ``marks`` that stand in several places."""
-    reach = min_words - _short(min_words) + 1
+    reach = min_words - _longest_unit(min_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,9 +119,9 @@ def texts_with_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> Data
     marks = texts.mapInArrow(run, "mark long, doc_id long, places int")
     # Stored, so that the join below has a plain shuffle on both sides: only then
     # does adaptive execution split a mark that very many documents share.
-    several = written(marks.groupBy("mark").agg(F.sum("places").alias("n")).where("n > 1").select("mark"), "repeated-marks")
+    several = stored(marks.groupBy("mark").agg(F.sum("places").alias("n")).where("n > 1").select("mark"), "repeated-marks")
     shared = marks.join(several, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
-    return written(texts.join(shared, "doc_id"), "texts-with-repeats")
+    return stored(texts.join(shared, "doc_id"), "texts-with-repeats")
 
 
 def passages_in(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -107,7 +141,7 @@ def passages_in(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct("doc_id", "word")
     firsts = runs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     # Stored for the same reason as the marks.
-    firsts = written(firsts.select("digest", "first"), "repeated-runs")
+    firsts = stored(firsts.select("digest", "first"), "repeated-runs")
     # Within one document, a run that overlaps its first occurrence is no copy of it.
     later = runs.join(firsts, "digest").where(f"doc_id > first.doc_id OR word >= first.word + {min_words}")
     order = Window.partitionBy("doc_id").orderBy("word")
