@@ -6,11 +6,14 @@ from the merge list: a merge is undone from the right only by an earlier merge
 of its last part, which in turn depends on still earlier ones.  The longest such
 chain is the *lookahead*.  The encoder holds a window somewhat longer than it,
 gives out the tokens that end before the lookahead and goes on behind them, so a
-word of any length takes the same memory.
+word of any length takes the same memory.  Ids leave in blocks, and the decoder
+turns each block into bytes and these into text, holding back only the bytes of an
+unfinished character.
 """
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import json
 import re
@@ -28,7 +31,8 @@ from lakecurate.llm.byte_level import byte_characters
 from lakecurate.llm.storage import text_or_empty
 
 CACHED_WORDS = 300_000
-SHORT = 64
+CACHED_LENGTH = 64  # longer words hardly repeat
+BLOCK = 65_536  # ids
 # ASCII separators that str.split() takes for whitespace and the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -117,10 +121,8 @@ class StreamingEncoder:
     def _piece(self, piece: str) -> bytes:
         ids = self._parts.get(piece)
         if ids is None:
-            symbols = self._symbols(piece)
-            tokens = self._merged(list(symbols)) if len(piece) < SHORT else self.tokens(symbols)
-            ids = np.array([self.vocabulary[t] for t in tokens if t in self.vocabulary], "<u4").tobytes()
-            if len(piece) < SHORT:
+            ids = np.fromiter((self.vocabulary[t] for t in self.tokens(self._symbols(piece)) if t in self.vocabulary), "<u4").tobytes()
+            if len(piece) < CACHED_LENGTH:
                 self._parts[piece] = ids
         return ids
 
@@ -134,70 +136,101 @@ class StreamingEncoder:
                 if len(self._parts) > CACHED_WORDS:
                     self._parts.clear()
                 ids = self._word(word)
-                if len(word) < SHORT:
+                if len(word) < CACHED_LENGTH:
                     known[word] = ids
             yield ids
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text``, as little-endian unsigned 32-bit integers."""
+    def _parts_of(self, text: str) -> Iterator[bytes]:
         if self._specials is None or not self._specials.search(text):
-            return b"".join(self._plain(text))
-        made = []
+            yield from self._plain(text)
+            return
         for part in self._specials.split(text):
-            made += [np.array([self.special[part]], "<u4").tobytes()] if part in self.special else self._plain(part)
-        return b"".join(made)
+            if part in self.special:
+                yield np.array([self.special[part]], "<u4").tobytes()
+            else:
+                yield from self._plain(part)
+
+    def encode(self, text: str, block: int = BLOCK) -> Iterator[bytes]:
+        """Ids of ``text``, as little-endian unsigned 32-bit integers, in blocks of about ``block``."""
+        held, size = [], 0
+        for ids in self._parts_of(text):
+            held.append(ids)
+            size += len(ids)
+            if size >= 4 * block:
+                yield b"".join(held)
+                held, size = [], 0
+        yield b"".join(held)
 
 
 class StreamingDecoder:
     """Turns ids back into text, a block at a time.
 
-    The state is whether a token came before: tokens stand apart by one space, as
-    the file names no decoder that would join them.
+    A file with a byte-level decoder joins its tokens' bytes, which may part a
+    character; one without a decoder sets its tokens apart by spaces.  The state is
+    the bytes of an unfinished character and whether a token came before.
     """
 
-    def __init__(self, tokens: list[bytes]):
+    def __init__(self, tokens: list[bytes], between: bytes = b" "):
         self._tokens = tokens
+        self._between = between
         self._begun = False
+        self._characters = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def push(self, ids: np.ndarray) -> bytes:
-        """The text, in UTF-8, that ``ids`` add."""
-        shown = b" ".join([self._tokens[i] for i in ids.tolist()])
-        added = b" " + shown if self._begun and len(ids) else shown
+    def push(self, ids: np.ndarray) -> str:
+        """The text that ``ids`` complete."""
+        shown = self._between.join([self._tokens[i] for i in ids.tolist()])
+        added = self._between + shown if self._begun and len(ids) else shown
         self._begun = self._begun or len(ids) > 0
-        return added
+        return self._characters.decode(added)
 
+    def finish(self) -> str:
+        """What is left of a character that the last id did not complete."""
+        return self._characters.decode(b"", final=True)
 
-@lru_cache(maxsize=2)
-def load(path: str) -> tuple[StreamingEncoder, list[bytes]]:
-    """The encoder of a file and its tokens in UTF-8 by id, loaded once per process."""
-    encoder = StreamingEncoder(path)
-    every = encoder.vocabulary | encoder.special
+
+def decoder_of(path: str) -> tuple[list[bytes], bytes]:
+    """What a tokenizer file's decoder needs: the bytes of its tokens by id, and what stands between two."""
+    with open(path, encoding="utf-8") as file:
+        told = json.load(file)
+    special = {t["content"]: t["id"] for t in told["added_tokens"]}
+    by_bytes = (told["decoder"] or {}).get("type") == "ByteLevel"
+    byte = byte_characters()
+    every = told["model"]["vocab"] | special
     tokens = [b""] * (max(every.values()) + 1)
     for token, i in every.items():
-        tokens[i] = token.encode()
-    return encoder, tokens
+        tokens[i] = bytes(byte[c] for c in token) if by_bytes and token not in special else token.encode()
+    return tokens, b"" if by_bytes else b" "
+
+
+@lru_cache(maxsize=2)
+def load(path: str) -> tuple[StreamingEncoder, tuple[list[bytes], bytes]]:
+    """The encoder of a file and what its decoder needs, loaded once per process."""
+    return StreamingEncoder(path), decoder_of(path)
 
 
-def encode_and_decode(documents: DataFrame, tokenizer: str, block: int = 65_536) -> DataFrame:
+def encode_and_decode(documents: DataFrame, tokenizer: str, block: int = BLOCK) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens`` and SHA-256 digests of its ids and of their decoded text.
 
     ``ids_sha256`` is of the ids as little-endian unsigned 32-bit integers, and
-    ``decoded_sha256`` of the text in UTF-8.  Null and empty texts have no ids.
-    Repeated rows give repeated results.
+    ``decoded_sha256`` of the text in UTF-8.  Null and empty texts have no ids, and
+    texts of any length are read whole.  Repeated rows give repeated results, and an
+    empty table none.
     """
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tokens = load(tokenizer)
+        encoder, told = load(tokenizer)
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []
             for text in batch.column(1).to_pylist():
-                ids = encoder.encode(text)
-                decoder, shown = StreamingDecoder(tokens), hashlib.sha256()
-                for at in range(0, len(ids), 4 * block):
-                    shown.update(decoder.push(np.frombuffer(ids[at : at + 4 * block], "<u4")))
-                counts.append(len(ids) // 4)
-                ids_digests.append(hashlib.sha256(ids).hexdigest())
+                decoder, seen, shown, count = StreamingDecoder(*told), hashlib.sha256(), hashlib.sha256(), 0
+                for ids in encoder.encode(text, block):
+                    seen.update(ids)
+                    shown.update(decoder.push(np.frombuffer(ids, "<u4")).encode())
+                    count += len(ids) // 4
+                shown.update(decoder.finish().encode())
+                counts.append(count)
+                ids_digests.append(seen.hexdigest())
                 text_digests.append(shown.hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],

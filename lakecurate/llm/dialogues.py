@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecurate.llm.storage import text_or_empty, written
+from lakecurate.llm.storage import text_or_empty
+from lakecurate.sources.parquet import stored
 
 # A state is the initial of the last message, "" before the first.  After each, a message of one role can be put in.
 STATES = ("", "s", "u", "a")
@@ -195,7 +196,7 @@ def repaired_turns(conversations: DataFrame) -> DataFrame:
         text_or_empty("text").alias("text"),
     ).withColumn("digest", F.sha2("text", 256))
     # Stored, so that its size is known before the join: it is only broadcast if small.
-    again = written(repeated_messages(rows), "repeated-messages").select(
+    again = stored(repeated_messages(rows), "repeated-messages").select(
         F.col("conv_id").alias("__conv"), F.col("role").alias("__role"), F.col("digest").alias("__digest"), "first_turn"
     )
     same = rows["conv_id"].eqNullSafe(again["__conv"]) & (rows["role"] == again["__role"]) & (rows["digest"] == again["__digest"])

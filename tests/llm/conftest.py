@@ -3,17 +3,9 @@ import random
 
 import pytest
 
-# Texts, chats and personal data in this folder are made up for the tests.
-SYLLABLES = ["ba", "ke", "lo", "mi", "nu", "ra", "so", "te", "vi", "zu", "é", "ß", "an", "or"]
-
-
-def sentence(rng: random.Random, words: int) -> str:
-    made = ["".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(words)]
-    return " ".join(made).capitalize() + "."
+from made_up_texts import paragraph
 
-
-def paragraph(rng: random.Random, sentences: int) -> str:
-    return " ".join(sentence(rng, rng.randint(4, 14)) for _ in range(sentences))
+# Texts, chats and personal data in this folder are made up for the tests.
 
 
 @pytest.fixture(scope="session")
