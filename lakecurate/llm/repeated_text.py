@@ -61,17 +61,20 @@ def smallest(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - size + width], values[size - width :])
 
 
-def unit_digests(words: list[str], hashes: np.ndarray, longest: int) -> np.ndarray:
-    """The digest of the unit that starts at each word; the greatest number where none of at most ``longest`` words does."""
-    ends = np.fromiter((word[-1] in SENTENCE_ENDS for word in words), bool, len(words)) | (hashes >> np.uint64(61) == 0)
+def unit_digests(words: list[str], hashes: np.ndarray, shortest: int, longest: int) -> np.ndarray:
+    """The digest of the unit that starts at each word; the greatest number where none of ``shortest`` to ``longest`` words does.
+
+    Shorter units stand in very many texts by chance, so they propose nothing.
+    """
+    ends = np.fromiter((word[-1] in SENTENCE_ENDS for word in words), bool, len(words)) | (hashes >> np.uint64(60) == 0)
     found = np.full(len(words), NONE)
     # Units lie between two ends; what comes before the first or after the last one is part of a unit at most.
     starts = np.flatnonzero(ends) + 1
     starts, sizes = starts[:-1], np.diff(starts)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(FACTOR, len(words)))])
     told = (sums[starts + sizes] - sums[starts]) * powers(INVERSE, len(words) + 1)[starts]
-    short = sizes <= longest
-    found[starts[short]] = mixed(told[short] + sizes[short].astype(np.uint64))
+    fit = (sizes >= shortest) & (sizes <= longest)
+    found[starts[fit]] = mixed(told[fit] + sizes[fit].astype(np.uint64))
     return found
 
 
@@ -84,7 +87,7 @@ def runs_and_marks(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
         return runs.view(np.int64), runs.view(np.int64)
     longest = _longest_unit(min_words)
     # A unit counts from a run's second word on, as the word before it tells where it starts.
-    marks = smallest(unit_digests(words, hashes, longest)[1:], min_words - longest)[: len(runs)]
+    marks = smallest(unit_digests(words, hashes, longest // 2, longest)[1:], min_words - longest)[: len(runs)]
     bare = marks == NONE
     if bare.any():  # runs without a whole unit: any stretch of a unit's length may be the mark
         marks[bare] = smallest(run_digests(hashes, longest), min_words - longest + 1)[bare]
