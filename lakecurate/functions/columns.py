@@ -7,6 +7,7 @@ generation and never ship rows to Python.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,3 +89,27 @@ def yyyymmdd(day: str | Column) -> Column:
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in (fractional) seconds."""
     return (F.unix_micros(col(end)) - F.unix_micros(col(start))) / F.lit(1_000_000.0)
+
+
+def _without_marks() -> tuple[str, str]:
+    """Accented Latin letters and their base letters, in step; the combining marks have no partner, so they go."""
+    letters = {chr(c): unicodedata.normalize("NFD", chr(c)) for c in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))}
+    accented = {letter: parts[0] for letter, parts in letters.items() if len(parts) > 1 and parts[0].isascii()}
+    return "".join(accented) + "".join(map(chr, range(0x300, 0x370))), "".join(accented.values())
+
+
+def without_accents(c: str | Column) -> Column:
+    """Latin letters without their accents and cedillas: ``São`` becomes ``Sao``."""
+    return F.translate(col(c), *_without_marks())
+
+
+def phone_from_digits(c: str | Column) -> Column:
+    """A phone in the standard shape, read by its digits alone however it is spelled.
+
+    Full-width digits count, and so does a number led by the country code 55.
+    NULL unless eleven digits remain.
+    """
+    digits = F.regexp_replace(F.translate(col(c), "０１２３４５６７８９", "0123456789"), "[^0-9]", "")
+    national = F.regexp_replace(digits, r"^55([0-9]{11})\z", "$1")
+    shaped = F.regexp_replace(national, r"^([0-9]{2})([0-9]{5})([0-9]{4})\z", "($1)$2-$3")
+    return keep_if_shaped(shaped)

@@ -13,6 +13,8 @@ projection.  Countries stay in their table and restrict rows by a semi join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +79,31 @@ def publish_view(
         seen += f" OR {_name(country)} IN ({scope})"
     shown = ", ".join(_name(c) for c in columns)
     spark.sql(f"CREATE OR REPLACE VIEW {_name(view)} AS SELECT {shown} FROM parquet.{_name(path)} WHERE {seen}")
+
+
+def access_review(tables: dict[str, DataFrame], policy_columns: DataFrame, policy_rows: DataFrame) -> DataFrame:
+    """Customers that each role sees with a value, per table and granted column, beside all customers.
+
+    Grants on other tables or on columns that a table lacks give no row.  Every table
+    is first reduced to one row per customer and country, which is then matched with
+    the scopes under its own country and under ``*``.
+    """
+    grants = policy_columns.select("perfil", "tabela", "coluna").distinct()
+    scopes = policy_rows.select("perfil", F.col(S.COUNTRY).alias("__scope")).distinct()
+    reviews = []
+    for table, df in tables.items():
+        filled = [F.max(F.col(c).isNotNull()).alias(f"has_{c}") for c in df.columns]
+        customers = df.groupBy(F.col(S.KEY).alias("__key"), F.col(S.COUNTRY).alias("__country")).agg(*filled)
+        scope = F.explode(F.array_distinct(F.array("__country", F.lit(ALL_COUNTRIES)))).alias("__scope")
+        seen = customers.select("*", scope).join(scopes, "__scope").groupBy("perfil", "__key")
+        seen = seen.agg(*[F.max(f"has_{c}").alias(c) for c in df.columns]).where(F.col("__key").isNotNull())
+        per_role = seen.groupBy("perfil").agg(*[F.count_if(F.col(c)).alias(c) for c in df.columns])
+        counted = per_role.unpivot("perfil", df.columns, "coluna", "num_clientes")
+        total = df.agg(F.countDistinct(S.KEY).alias("total_clientes"))
+        reviews.append(
+            grants.where((F.col("tabela") == table) & F.col("coluna").isin(*df.columns))
+            .join(counted, ["perfil", "coluna"], "left")
+            .join(total.withColumn("tabela", F.lit(table)), "tabela")
+            .select("perfil", "tabela", "coluna", F.coalesce("num_clientes", F.lit(0).cast("bigint")).alias("num_clientes"), "total_clientes")
+        )
+    return reduce(DataFrame.unionByName, reviews)

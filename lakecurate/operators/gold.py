@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from lakecurate.functions.columns import age_in_years, keep_if_shaped
 from lakecurate.operators.cdc import dedupe_events, greatest_event_per_key, live_rows, merge_events
 from lakecurate.operators.history import latest_per_key
 from lakecurate.operators.quality import SCORE, customer_rules, score_of, add_flags
+from lakecurate.sources.parquet import stored
 
 VIEW_COLUMNS = [
     S.SOURCE_TABLE,
@@ -124,3 +126,32 @@ def age_band_distribution(view: DataFrame, width: int = 10) -> DataFrame:
     """Customers per ``width``-year age band (negative ages give negative bands)."""
     band = (F.floor(F.col(S.AGE) / width) * width).cast("bigint")
     return view.groupBy(band.alias("faixa")).agg(F.count(F.lit(1)).alias("num_clientes"))
+
+
+def publishable_groups(view: DataFrame, smallest: int = 10) -> DataFrame:
+    """Customer figures in as much detail as groups of ``smallest`` customers or more allow.
+
+    Customers are grouped by country, city, person type and ten-year age band.  Those
+    of smaller groups are grouped again with one value less, down to one group of all
+    that are left (``nivel`` 1 to 5), which is withheld if it is still too small.  No
+    customer counts twice.  Later levels add up the figures of the groups before
+    them, so customers are read once.
+    """
+    band = (F.floor(F.col(S.AGE) / 10) * 10).cast("bigint").alias("faixa_idade")
+    by = [S.COUNTRY, S.CITY, S.PERSON_TYPE, "faixa_idade"]
+    figures = ["num_clientes", "com_renda", "soma_renda"]
+    finest = view.select("*", band).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("num_clientes"), F.count(S.INCOME).alias("com_renda"), F.sum(S.INCOME).alias("soma_renda")
+    )
+    left = stored(finest, "marketing_groups")
+    types = dict(left.dtypes)
+    levels = []
+    for level, dropped in enumerate([None, S.CITY, "faixa_idade", S.PERSON_TYPE, S.COUNTRY], start=1):
+        if dropped:
+            by = [c for c in by if c != dropped]
+            left = left.groupBy(*by).agg(*[F.sum(c).alias(c) for c in figures])
+        shown = [F.col(c) if c in by else F.lit(None).cast(types[c]).alias(c) for c in (S.COUNTRY, S.CITY, S.PERSON_TYPE, "faixa_idade")]
+        mean = F.when(F.col("com_renda") >= smallest, F.col("soma_renda") / F.col("com_renda")).alias("renda_media")
+        levels.append(left.where(F.col("num_clientes") >= smallest).select(F.lit(level).alias("nivel"), *shown, "num_clientes", mean))
+        left = left.where(F.col("num_clientes") < smallest)
+    return reduce(DataFrame.unionByName, levels)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecurate import schema as S
-from lakecurate.functions.columns import age_in_years, date_lit, trimmed_upper, name_key
+from lakecurate.functions.columns import age_in_years, date_lit, name_key, phone_from_digits, trimmed_upper
 
 _ORDERABLE = (
     T.StringType,
@@ -256,3 +256,23 @@ def income_by_person_type(df: DataFrame, person_type: str = S.PERSON_TYPE, incom
         F.max(income).alias("renda_max"),
         F.avg(income).alias("renda_media"),
     )
+
+
+def contact_list(versions: DataFrame) -> DataFrame:
+    """Every usable phone of a customer, whatever spelling and version gave it.
+
+    ``atual`` marks the phones with the customer's newest date; several can share
+    it, and phones without any date are current only if no phone has one.  The
+    newest date is joined back, not taken over a window, so that the phones of a
+    customer with very many of them stay spread over tasks.
+    """
+    phones = (
+        versions.select(S.KEY, phone_from_digits(S.PHONE_RAW).alias(S.PHONE), S.UPDATED)
+        .where(F.col(S.PHONE).isNotNull())
+        .groupBy(S.KEY, S.PHONE)
+        .agg(F.count(F.lit(1)).alias("num_versoes"), F.min(S.UPDATED).alias("dt_primeira"), F.max(S.UPDATED).alias("dt_ultima"))
+    )
+    newest = phones.groupBy(F.col(S.KEY).alias("__key")).agg(F.max("dt_ultima").alias("__newest"))
+    return phones.join(newest, F.col(S.KEY).eqNullSafe(F.col("__key"))).select(
+        *phones.columns, F.col("dt_ultima").eqNullSafe(F.col("__newest")).alias("atual")
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakecurate.operators import access, cleanse, clusters, gold, sketches
 from lakecurate.plans import jobs
 from lakecurate.session import fresh_path
+from lakecurate.sources.parquet import overwrite_table, stored
 from lakecurate.streaming import gold_upkeep
 from lakecurate.plans.tables import REFERENCE_DATE, changes, policy_columns, policy_rows, silver_runs, snapshot, store_registrations, versions
 
@@ -141,3 +142,20 @@ def role_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _, _, name in published:
         spark.sql(f"DROP VIEW IF EXISTS `{name}`")
     return reduce(DataFrame.unionByName, parts)
+
+
+def access_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers each role can see through every column granted to it."""
+    layers = {
+        "bronze_clientes": cleanse.bronze(versions(spark, tables_dir), REFERENCE_DATE),
+        "silver_clientes": silver_runs(spark, tables_dir),
+        GOLD_VIEW: stored(gold_customer_view(spark, tables_dir), "gold_customers"),
+    }
+    return access.access_review(layers, policy_columns(spark, tables_dir), policy_rows(spark, tables_dir))
+
+
+def marketing_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer figures for marketing without a group small enough to expose a person, as stored in Gold."""
+    path = f"{fresh_path(spark, 'marketing')}/extract"
+    overwrite_table(gold.publishable_groups(gold_customer_view(spark, tables_dir)), path)
+    return spark.read.parquet(path)

@@ -13,12 +13,12 @@ from pyspark.sql import types as T
 
 from lakecurate import schema as S
 from lakecurate.functions.columns import age_in_years, utc_date, utc_instant, yyyymmdd
-from lakecurate.operators import access, cleanse, gold, history, quality
+from lakecurate.operators import access, cleanse, gold, history, quality, standard
 from lakecurate.operators.cdc import deleted_customers, snapshot_events
 from lakecurate.session import fresh_path, resolve_as_of, resolve_instant
 from lakecurate.sources.catalog import register_partitions
 from lakecurate.sources.compaction import compact_partitions
-from lakecurate.sources.parquet import append_partitioned, overwrite_partitions, overwrite_table, read_partitioned
+from lakecurate.sources.parquet import append_partitioned, overwrite_partitions, overwrite_table, read_partitioned, stored
 from lakecurate.streaming.ledger import exists
 
 LANDING_PARTITIONS = ["dt_particao", S.SOURCE_TABLE]
@@ -140,6 +140,23 @@ def remove_deleted(snapshot: DataFrame, changes: DataFrame, silver_path: str, lo
         overwrite_table(kept.where(F.lit(False)).drop(S.RUN_DATE), f"{silver_path}/{S.RUN_DATE}={run}")
 
 
+def standardise_silver(policy_rows: DataFrame, silver_path: str, review_path: str) -> None:
+    """Bring every stored Silver run up to one standard.
+
+    Runs that meet it already are not rewritten.  The new rows are stored aside
+    first, so a run that stops midway can be repeated, and repeating a finished one
+    changes nothing.  Rows whose country no role scope names replace the contents of
+    ``review_path``.
+    """
+    rows = stored(standard.standardised(read_partitioned(policy_rows.sparkSession, silver_path), policy_rows), "silver_standard")
+    overwrite_table(rows.where(standard.UNKNOWN_COUNTRY).select(*S.LAYER_COLUMNS), review_path)
+    # One value per run date.
+    runs = [r[0] for r in rows.where(standard.REWRITTEN).select(S.RUN_DATE).distinct().collect()]
+    if runs:
+        kept = rows.where(F.col(S.RUN_DATE).isin(runs)).select(*S.LAYER_COLUMNS)
+        overwrite_partitions(kept, silver_path, cluster_by=[S.KEY])
+
+
 # Full load and change landing --------------------------------------------------
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate import schema as S
-from lakecurate.operators import cleanse, history, profile, quality
+from lakecurate.operators import cleanse, drift, history, profile, quality
 from lakecurate.plans import jobs
-from lakecurate.plans.tables import REFERENCE_DATE, csv_lines, silver_runs, versions
+from lakecurate.plans.tables import REFERENCE_DATE, csv_lines, policy_rows, silver_runs, versions
 from lakecurate.session import fresh_path
 from lakecurate.sources import catalog, csv
 from lakecurate.sources.parquet import append_partitioned, overwrite_partitions, read_partitioned
@@ -216,3 +216,15 @@ def dq_metrics_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         jobs.dq_metrics_sink(jobs.quality_job(spark, silver_path, REFERENCE_DATE), gold_path)
     return spark.read.parquet(gold_path)
+
+
+def silver_standardise_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored Silver after all its runs were brought up to one standard."""
+    silver_path = _stored_silver(spark, tables_dir)
+    jobs.standardise_silver(policy_rows(spark, tables_dir), silver_path, fresh_path(spark, "unknown_countries"))
+    return read_partitioned(spark, silver_path)
+
+
+def silver_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the content of each Silver run is from that of the run before."""
+    return drift.run_drift(silver_runs(spark, tables_dir))

@@ -167,3 +167,8 @@ def dq_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality summary of the raw history, where the phone-shape rule can fail."""
     rules = quality.customer_rules(REFERENCE_DATE, phone=S.PHONE_RAW)
     return quality.quality_summary(quality.quality_report(versions(spark, tables_dir), rules))
+
+
+def customer_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every phone a customer can be reached under, with the versions that give it."""
+    return history.contact_list(versions(spark, tables_dir))
