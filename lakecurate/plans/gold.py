@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.operators import access, cleanse, clusters, gold, sketches
+from lakecurate.operators import access, cdc, cleanse, clusters, gold, matching, sketches
 from lakecurate.plans import jobs
 from lakecurate.session import fresh_path
 from lakecurate.sources.parquet import overwrite_table, stored
@@ -109,6 +109,12 @@ def customer_golden_record_job(spark: SparkSession, tables_dir: str) -> DataFram
     return clusters.golden_records(registry, stores, spark.read.parquet(path))
 
 
+def store_registration_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry customers behind each store registration, also where a name was mistyped."""
+    registry = cdc.merge(snapshot(spark, tables_dir), changes(spark, tables_dir))
+    return matching.match_registrations(store_registrations(spark, tables_dir), registry)
+
+
 def role_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every role's views of Bronze, Silver and Gold; returns one row per
     published view with its row count and columns."""
