@@ -227,11 +227,11 @@ def late_arrivals(cdc: DataFrame) -> DataFrame:
         .withColumn("__minute", F.date_trunc("minute", S.COMMIT_TS))
         .where(F.col("__minute").isNotNull())
     )
-    later_in_minute = Window.partitionBy(*keys, "__minute").orderBy(S.COMMIT_TS, S.CHANGE_SEQ).rowsBetween(
-        1, Window.unboundedFollowing
-    )
+    # Both windows run from the newest event back, so each row adds one landing to a running minimum.
+    newer = (Window.unboundedPreceding, -1)
+    later_in_minute = Window.partitionBy(*keys, "__minute").orderBy(F.desc(S.COMMIT_TS), F.desc(S.CHANGE_SEQ)).rowsBetween(*newer)
     events = events.withColumn("__later_same_minute", F.min("first_ingest_ts").over(later_in_minute))
-    later_minutes = Window.partitionBy(*keys).orderBy("__minute").rowsBetween(1, Window.unboundedFollowing)
+    later_minutes = Window.partitionBy(*keys).orderBy(F.desc("__minute")).rowsBetween(*newer)
     per_minute = (
         events.groupBy(*keys, "__minute")
         .agg(F.min("first_ingest_ts").alias("__minute_first"))

@@ -100,6 +100,13 @@ def test_late_arrivals_match_brute_force(change_log):
     assert got == expected
 
 
+def test_late_arrivals_never_reread_the_rest_of_a_key_for_each_event(change_log, capsys):
+    # A frame that ends at the last row is added up anew for every row of it.
+    cdc.late_arrivals(change_log([change_row(1, "U", "2024-01-01 00:00:00", 7)])).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_prior_states_match_brute_force(change_log):
     rng = random.Random(19)
     log = []
