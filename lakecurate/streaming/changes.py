@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 
 from lakecurate import schema as S
 from lakecurate.functions.columns import PHONE_PATTERN, has_shape, utc_hour_start
-from lakecurate.operators.cdc import EVENT_COLUMNS, dedupe_events
-from lakecurate.streaming.batches import read_batches, write_batch
+from lakecurate.operators.cdc import EVENT_COLUMNS, LANDING_COLUMNS, dedupe_events
+from lakecurate.streaming.batches import BATCH, read_batches, write_batch
 from lakecurate.streaming.ledger import EventLedger, read_if_present
 from lakecurate.streaming.state import read_state, start_state, winning_events
 
@@ -50,6 +50,16 @@ def _start(stream: DataFrame, handler, checkpoint: str, mode: str = "append", on
     return writer.start()
 
 
+def first_copies(batch: DataFrame) -> DataFrame:
+    """Each event of a batch once: the copy that landed first, all columns unchanged.
+
+    The rows stay dealt out by ``change_seq``, so that looking them up in the
+    event ledger moves only the ledger's numbers.
+    """
+    first = Window.partitionBy(S.CHANGE_SEQ).orderBy(*LANDING_COLUMNS, *S.IMAGE_COLUMNS)
+    return batch.withColumn("__r", F.row_number().over(first)).where(F.col("__r") == 1).drop("__r")
+
+
 # Current state ---------------------------------------------------------------
 
 
@@ -139,21 +149,9 @@ class DedupeWriter:
         self.ledger = EventLedger(spark, ledger_root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        first = Window.partitionBy(S.CHANGE_SEQ).orderBy(S.INGEST_TS, S.LANDING_FILE)
-        earliest = batch.withColumn("__r", F.row_number().over(first)).where(F.col("__r") == 1).drop("__r").persist()
-        fresh = self.ledger.unseen(earliest, batch_id).persist()
-        try:
-            (
-                fresh.withColumn("lote", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("lote")
-                .parquet(self.out_root)
-            )
-            self.ledger.record(fresh, batch_id)
-        finally:
-            fresh.unpersist()
-            earliest.unpersist()
+        write_batch(self.ledger.unseen(first_copies(batch), batch_id, landed=batch), self.out_root, batch_id)
+        emitted = self.spark.read.schema(S.CDC_SCHEMA).parquet(f"{self.out_root}/{BATCH}={batch_id}")
+        self.ledger.record(emitted, batch_id)
 
 
 DEDUPE_SCHEMA = T.StructType(list(S.CDC_SCHEMA.fields) + [T.StructField("lote", T.LongType())])

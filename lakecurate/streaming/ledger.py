@@ -47,9 +47,14 @@ class EventLedger:
     def _range(self) -> F.Column:
         return F.floor(F.col(S.CHANGE_SEQ) / self.range_width).cast("bigint")
 
-    def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """``events`` whose ``change_seq`` no earlier batch recorded."""
-        ranges = [r[0] for r in events.select(self._range().alias("faixa")).distinct().collect()]
+    def unseen(self, events: DataFrame, batch_id: int, landed: DataFrame | None = None) -> DataFrame:
+        """``events`` whose ``change_seq`` no earlier batch recorded.
+
+        ``landed`` may give the rows that ``events`` were made from, so that their
+        ranges are read from there and ``events`` aren't computed for it.
+        """
+        numbers = events if landed is None else landed
+        ranges = [r[0] for r in numbers.select(self._range().alias("faixa")).distinct().collect()]
         folders = [f for f in (f"{self.root}/faixa={r}" for r in ranges) if exists(self.spark, f)]
         if not folders:
             return events
@@ -58,9 +63,13 @@ class EventLedger:
         return events.join(seen.select(S.CHANGE_SEQ), S.CHANGE_SEQ, "left_anti")
 
     def record(self, events: DataFrame, batch_id: int) -> None:
-        """Record ``events`` as applied by ``batch_id`` (replacing a replay's entry)."""
+        """Record ``events`` as applied by ``batch_id`` (replacing a replay's entry).
+
+        Each range gets one file, however many tasks ``events`` are spread over.
+        """
         (
             events.select(S.CHANGE_SEQ, self._range().alias("faixa"), F.lit(batch_id).cast("bigint").alias("lote"))
+            .repartition("faixa")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("faixa", "lote")

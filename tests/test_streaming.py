@@ -210,6 +210,25 @@ def test_csv_ingest_is_exactly_once_across_restarts(spark, tmp_path):
     assert {r[S.NAME] for r in rows} == {"ANA"} and {r[S.RUN_DATE] for r in rows} == {"20250101"}
 
 
+def test_ledger_keeps_one_file_for_each_range_of_a_batch(spark, tmp_path):
+    from lakecurate.streaming.ledger import EventLedger
+
+    ledger = EventLedger(spark, str(tmp_path / "ledger"), range_width=10)
+    ledger.record(spark.range(0, 30, numPartitions=6).withColumnRenamed("id", S.CHANGE_SEQ), 0)
+    assert [len(list((tmp_path / "ledger" / f"faixa={r}" / "lote=0").glob("*.parquet"))) for r in range(3)] == [1, 1, 1]
+
+
+def test_dedupe_deals_out_whole_rows_once(spark, tmp_path, capsys):
+    from lakecurate.streaming.ledger import EventLedger
+
+    ledger, log = EventLedger(spark, str(tmp_path / "ledger")), spark.createDataFrame(all_rows(), S.CDC_SCHEMA)
+    ledger.record(log.limit(2), 0)
+    with_image = stream.first_copies(log)
+    ledger.unseen(with_image.hint("merge"), 1, landed=log).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2  # the rows and the ledger's numbers
+
+
 def test_ledger_returns_unseen_events_and_prunes_ranges(spark, tmp_path):
     from lakecurate.streaming.ledger import EventLedger
 
