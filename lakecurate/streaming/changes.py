@@ -219,14 +219,14 @@ class HourlyCounter:
         self.ledger = EventLedger(spark, ledger_root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        events = dedupe_events(batch, with_image=False).persist()
-        fresh = self.ledger.unseen(events, batch_id).persist()
+        events = dedupe_events(batch, with_image=False)
+        fresh = self.ledger.unseen(events, batch_id, landed=batch).persist()
         try:
-            self.ledger.record(fresh, batch_id)
             write_batch(hourly_counts(fresh), self.out_root, batch_id)
+            # Last, as writing to the ledger makes Spark drop what it keeps of `fresh`, which was read from it.
+            self.ledger.record(fresh, batch_id)
         finally:
             fresh.unpersist()
-            events.unpersist()
 
 
 def run_hourly_counts(

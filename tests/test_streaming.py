@@ -210,6 +210,46 @@ def test_csv_ingest_is_exactly_once_across_restarts(spark, tmp_path):
     assert {r[S.NAME] for r in rows} == {"ANA"} and {r[S.RUN_DATE] for r in rows} == {"20250101"}
 
 
+def results_when_recorded(spark, monkeypatch, *folders):
+    """For each entry in the event ledger: how many batches each of ``folders`` held by then."""
+    from lakecurate.streaming.ledger import EventLedger
+
+    seen, record = [], EventLedger.record
+
+    def noted(ledger, events, batch_id):
+        seen.append([len(complete_batches(spark, str(f))) for f in folders])
+        record(ledger, events, batch_id)
+
+    monkeypatch.setattr(EventLedger, "record", noted)
+    return seen
+
+
+def test_hourly_counts_use_the_kept_events_before_the_ledger_changes(spark, tmp_path, monkeypatch):
+    seen = results_when_recorded(spark, monkeypatch, tmp_path / "out")
+    for i in range(2):
+        land(spark, str(tmp_path / "land"), i)
+        stream.run_hourly_counts(spark, str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert seen == [[1], [2]]
+
+
+def test_silver_and_gold_use_the_kept_events_before_the_ledger_changes(spark, tmp_path, monkeypatch):
+    root = tmp_path / "lake"
+    seen = results_when_recorded(spark, monkeypatch, root / "silver" / "state", root / "gold" / "gold_clientes_metricas")
+    land(spark, str(tmp_path / "land"), 0)
+    incremental.incremental_silver_job(
+        spark, str(tmp_path / "land"), f"{root}/silver", str(tmp_path / "ck"), full_load(spark, (1, 9)), f"{root}/gold", dt.date(2025, 1, 1)
+    )
+    assert seen == [[2, 2]]  # the full load and the batch
+
+
+def test_gold_by_day_stores_new_events_once(spark, tmp_path, monkeypatch):
+    names, stored = [], gold_upkeep.stored
+    monkeypatch.setattr(gold_upkeep, "stored", lambda df, name: names.append(name) or stored(df, name))
+    log = spark.createDataFrame(all_rows(), S.CDC_SCHEMA)
+    gold_upkeep.gold_incremental_job(full_load(spark, (1, 2)), log, str(tmp_path / "gold"), dt.date(2025, 1, 1))
+    assert names == ["gold_steps", "new_events", "gold_steps"]
+
+
 def test_ledger_keeps_one_file_for_each_range_of_a_batch(spark, tmp_path):
     from lakecurate.streaming.ledger import EventLedger
 
