@@ -77,22 +77,22 @@ class StateUpdater:
         self.after_update = after_update
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        events = dedupe_events(batch).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS, "first_ingest_ts")
+        first = F.col(S.INGEST_TS).alias("first_ingest_ts")
+        events = first_copies(batch).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS, first)
         if self.ledger is None:
             write_batch(winning_events(events.withColumn("num_eventos", F.lit(0).cast("bigint"))), self.state_path, batch_id)
             return
         # Only events that no earlier batch applied count; a replay
         # overwrites its own entry in the ledger.
-        events = events.persist()
-        fresh = self.ledger.unseen(events, batch_id).persist()
+        fresh = self.ledger.unseen(events, batch_id, landed=batch).persist()
         try:
-            self.ledger.record(fresh, batch_id)
             write_batch(winning_events(fresh.withColumn("num_eventos", F.lit(1).cast("bigint"))), self.state_path, batch_id)
             if self.after_update is not None:
                 self.after_update(fresh, batch_id)
+            # Last, as writing to the ledger makes Spark drop what it keeps of `fresh`, which was read from it.
+            self.ledger.record(fresh, batch_id)
         finally:
             fresh.unpersist()
-            events.unpersist()
 
 
 def run_current_state(
