@@ -22,12 +22,13 @@ from pyspark.sql import types as T
 
 from lakecurate import schema as S
 from lakecurate.functions.columns import utc_date
-from lakecurate.operators.cdc import EVENT_COLUMNS, dedupe_events
+from lakecurate.operators.cdc import EVENT_COLUMNS
 from lakecurate.operators.gold import METRIC_COLUMNS, VIEW_COLUMNS, curate_state, with_age_and_score
 from lakecurate.operators.quality import SCORE
 from lakecurate.session import resolve_as_of
 from lakecurate.sources.parquet import stored
 from lakecurate.streaming.batches import BATCH, complete_batches, read_batches, write_batch
+from lakecurate.streaming.changes import first_copies
 from lakecurate.streaming.ledger import EventLedger
 from lakecurate.streaming.state import FULL_LOAD, full_load_events
 
@@ -49,6 +50,8 @@ _OWN_TYPES = {"num_atualizacoes": T.LongType(), S.AGE: T.LongType(), SCORE: T.In
 _TYPES = {f.name: f.dataType for f in S.CUSTOMER_SCHEMA.fields} | _OWN_TYPES
 CUSTOMER_SCHEMA = T.StructType([*(T.StructField(c, _TYPES[c]) for c in VIEW_COLUMNS), *EVENT_ORDER.fields])
 ROW_COLUMNS = [c for c in VIEW_COLUMNS if c not in (*S.CDC_KEY, "num_atualizacoes")]
+# What a group's figures need of a Gold row.
+FIGURE_COLUMNS = [S.COMMIT_TS, S.CHANGE_SEQ, S.OP, *GROUP, S.AGE, S.INCOME, SCORE]
 
 SUMS = {
     "num_clientes": T.LongType(),
@@ -86,7 +89,10 @@ def newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 
 def customer_steps(winners: DataFrame, keys: DataFrame, stored: DataFrame) -> DataFrame:
-    """The Gold row of each of the batch's ``keys`` before and after each of its days."""
+    """Each of the batch's ``keys`` after each of its days: what groups need of its Gold row ``before`` and ``now``.
+
+    Only the ``last`` day has the whole row (``after``), which is the one to be kept.
+    """
     mine = stored.join(keys, S.CDC_KEY, "left_semi")
     before = newest(mine, S.CDC_KEY, [BATCH]).select(
         *S.CDC_KEY, F.lit(None).cast("date").alias(DAY), "num_atualizacoes", F.struct(*EVENT_ORDER.names, *ROW_COLUMNS).alias("row")
@@ -96,15 +102,16 @@ def customer_steps(winners: DataFrame, keys: DataFrame, stored: DataFrame) -> Da
     after = before.unionByName(winners).select(
         *S.CDC_KEY, DAY, F.sum("num_atualizacoes").over(so_far).alias("num_atualizacoes"), F.max("row").over(so_far).alias("after")
     )
-    steps = after.withColumns({"before": F.lag("after").over(order), "last": F.lead(DAY).over(order).isNull()})
-    return steps.where(F.col(DAY).isNotNull())
+    now = after.withColumn("now", F.struct(*(F.col(f"after.{c}").alias(c) for c in FIGURE_COLUMNS)))
+    steps = now.withColumns({"before": F.lag("now").over(order), "last": F.lead(DAY).over(order).isNull()})
+    return steps.where(F.col(DAY).isNotNull()).withColumn("after", F.when(F.col("last"), F.col("after")))
 
 
 def group_changes(steps: DataFrame) -> DataFrame:
     """Per day and group: what its sums gained or lost, for every group that held a customer whose greatest event changed."""
     event = lambda side: F.struct(*(F.col(f"{side}.{c}") for c in (S.COMMIT_TS, S.CHANGE_SEQ)))
-    changed = steps.where(F.col("before").isNull() | (event("before") != event("after")))
-    sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("after").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")))
+    changed = steps.where(F.col("before").isNull() | (event("before") != event("now")))
+    sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")))
     rows = changed.select(DAY, F.explode(sides).alias("side")).select(DAY, "side.sign", "side.row.*").where(F.col(S.OP) != S.OP_DELETE)
     sign, income = F.col("sign"), F.col(S.INCOME).try_cast(INCOME_TYPE)
     gained = {
@@ -172,9 +179,9 @@ def gold_incremental_job(
         return
     batch_id = _day_number(last)
     ledger = EventLedger(spark, f"{gold_root}/{LEDGER}")
-    events = dedupe_events(new).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS, "first_ingest_ts")
+    events = first_copies(new).select(*EVENT_COLUMNS, *S.IMAGE_COLUMNS, F.col(S.INGEST_TS).alias("first_ingest_ts"))
     # What a run after `done` recorded was not finished.
-    fresh = stored(ledger.unseen(stored(events, "landed_events"), done + 1), "new_events")
+    fresh = stored(ledger.unseen(events, done + 1, landed=new), "new_events")
     ledger.record(fresh, batch_id)
     update_gold(fresh, gold_root, batch_id, day, finished=done)
 
